@@ -1,12 +1,12 @@
 """Event-time parsing for the three log families.
 
-Each accepted layout is recognised by a regex over the whole text (English
-day and month names in any case, one- or two-digit fields, repeated blanks),
-rewritten to ``yyyy-MM-dd HH:mm:ss.SSSSSS`` and handed to
-``try_to_timestamp``, which rejects impossible dates (Feb 30, hour 24,
-second 60) with NULL.  The zone of an access line is ignored: the result is
-the wall time as written, a ``timestamp_ntz``.  Weekday names are checked for
-shape only and need not agree with the date.
+Each accepted layout is one anchored regex over the whole text (English day
+and month names in any case, one- or two-digit fields, repeated blanks).  A
+fitting text is rewritten by that regex into a canonical form and read by
+``try_to_timestamp``, whose strict resolver turns impossible dates (Feb 30,
+hour 24, second 60) into NULL.  Weekday names are checked for shape only and
+need not agree with the date.  The zone of an access line is ignored: the
+result is the wall time as written, a ``timestamp_ntz``.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logsmith.functions.text import WS, match_groups
+from logsmith.functions.text import WS
 
 # English three-letter month abbreviations, in calendar order.
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
@@ -25,110 +25,74 @@ _MON = "(" + "|".join(MONTHS) + ")"
 _WDY = "(?:" + "|".join(WEEKDAYS) + ")"
 _D2 = "([0-9]{1,2})"
 _SP = f"{WS}+"
+_FRAC = r"(\.[0-9]{1,6})"
 
-_ISO_FMT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# 'Wdy Mon d HH:MM:SS[.ffffff] yyyy'
+_SYSLOG = f"^(?i){_WDY}{_SP}{_MON}{_SP}{_D2}{_SP}{_D2}:{_D2}:{_D2}{_FRAC}?{_SP}([0-9]{{4}})$"
+_SYSLOG_NO_FRAC = f"^(?i){_WDY}{_SP}{_MON}{_SP}{_D2}{_SP}{_D2}:{_D2}:{_D2}{_SP}([0-9]{{4}})$"
+# 'yyyy-mm-dd HH:MM:SS[.ffffff]'
+_ISO = f"^([0-9]{{4}})-{_D2}-{_D2}{_SP}{_D2}:{_D2}:{_D2}{_FRAC}?$"
+_ISO_NO_FRAC = f"^([0-9]{{4}})-{_D2}-{_D2}{_SP}{_D2}:{_D2}:{_D2}$"
+# 'dd/Mon/yyyy:HH:MM:SS'
+_SLASH = f"^(?i){_D2}/{_MON}/([0-9]{{4}}):{_D2}:{_D2}:{_D2}$"
 
+_NAMED_FMT = "yyyy-MMM-d H:m:s[.SSSSSS]"
+_NUMERIC_FMT = "yyyy-M-d H:m:s[.SSSSSS]"
 
-def _month_number(name: Column) -> Column:
-    """1..12 for a month abbreviation in any case, NULL otherwise."""
-    expr = F.lit(None).cast("int")
-    for i, m in reversed(list(enumerate(MONTHS, start=1))):
-        expr = F.when(F.lower(name) == m, F.lit(i)).otherwise(expr)
-    return expr
 
+def _read(text: Column, pattern: str, canonical: str, fmt: str) -> Column:
+    rewritten = F.regexp_replace(text, pattern, canonical)
+    return F.when(text.rlike(pattern), F.try_to_timestamp(rewritten, F.lit(fmt)).cast("timestamp_ntz"))
 
-def _iso(year: Column, month: Column, day: Column, hh: Column, mm: Column, ss: Column,
-         frac: Column | None = None) -> Column:
-    """Timestamp from text fields; NULL when the fields form no valid instant."""
-    def pad2(c: Column) -> Column:
-        return F.lpad(c, 2, "0")
-
-    fraction = F.rpad(frac, 6, "0") if frac is not None else F.lit("000000")
-    text = F.concat_ws(
-        "",
-        year, F.lit("-"), pad2(month.cast("string")), F.lit("-"), pad2(day), F.lit(" "),
-        pad2(hh), F.lit(":"), pad2(mm), F.lit(":"), pad2(ss), F.lit("."), fraction,
-    )
-    return F.try_to_timestamp(text, F.lit(_ISO_FMT)).cast("timestamp_ntz")
-
-
-def _layout(text: Column, pattern: str, n: int, build) -> Column:
-    g = match_groups(text, pattern + "$", n)
-    return F.when(g.isNotNull(), build(lambda i: g[i - 1]))
 
+def _syslog(text: Column, fraction: bool = True) -> Column:
+    if fraction:
+        return _read(text, _SYSLOG, "$7-$1-$2 $3:$4:$5$6", _NAMED_FMT)
+    return _read(text, _SYSLOG_NO_FRAC, "$6-$1-$2 $3:$4:$5", _NAMED_FMT)
 
-def _wdy_mon_d_time_year(text: Column, with_fraction: bool) -> Column:
-    """'Wdy Mon d HH:MM:SS[.ffffff] yyyy'."""
-    frac = r"\.([0-9]{1,6})" if with_fraction else ""
-    pat = (f"(?i){_WDY}{_SP}{_MON}{_SP}{_D2}{_SP}{_D2}:{_D2}:{_D2}{frac}{_SP}([0-9]{{4}})")
-    n = 7 if with_fraction else 6
 
-    def build(g):
-        year = g(7) if with_fraction else g(6)
-        return _iso(year, _month_number(g(1)), g(2), g(3), g(4), g(5), g(6) if with_fraction else None)
+def _iso(text: Column, fraction: bool = True) -> Column:
+    if fraction:
+        return _read(text, _ISO, "$1-$2-$3 $4:$5:$6$7", _NUMERIC_FMT)
+    return _read(text, _ISO_NO_FRAC, "$1-$2-$3 $4:$5:$6", _NUMERIC_FMT)
 
-    return _layout(text, pat, n, build)
 
+def _slash(text: Column) -> Column:
+    return _read(text, _SLASH, "$3-$2-$1 $4:$5:$6", _NAMED_FMT)
 
-def _iso_layout(text: Column, with_fraction: bool) -> Column:
-    """'yyyy-mm-dd HH:MM:SS[.ffffff]'."""
-    frac = r"\.([0-9]{1,6})" if with_fraction else ""
-    pat = f"([0-9]{{4}})-{_D2}-{_D2}{_SP}{_D2}:{_D2}:{_D2}{frac}"
-    n = 7 if with_fraction else 6
-    return _layout(text, pat, n, lambda g: _iso(g(1), g(2), g(3), g(4), g(5), g(6),
-                                                  g(7) if with_fraction else None))
 
+def parse_error_time(text: Column) -> Column:
+    """Error-log time: 'Wdy Mon d H:M:S[.f] yyyy' or 'yyyy-mm-dd H:M:S[.f]'.
 
-def _slash_layout(text: Column) -> Column:
-    """'dd/Mon/yyyy:HH:MM:SS'."""
-    pat = f"(?i){_D2}/{_MON}/([0-9]{{4}}):{_D2}:{_D2}:{_D2}"
-    return _layout(text, pat, 6, lambda g: _iso(g(3), _month_number(g(2)), g(1), g(4), g(5), g(6)))
+    A text without a blank gives NULL.
+    """
+    return F.when(text.rlike(WS), F.coalesce(_syslog(text), _iso(text)))
 
 
-def parse_error_time(text: Column) -> Column:
-    """Error-log time: first fitting layout of four; NULL without a blank."""
-    has_blank = text.rlike(WS)
-    parsed = F.coalesce(
-        _wdy_mon_d_time_year(text, True),
-        _wdy_mon_d_time_year(text, False),
-        _iso_layout(text, True),
-        _iso_layout(text, False),
-    )
-    return F.when(has_blank, parsed)
+def parse_ftp_time(text: Column) -> Column:
+    """vsftpd / xferlog time: three layouts, tried in order, no fractions."""
+    return F.coalesce(_syslog(text, fraction=False), _iso(text, fraction=False), _slash(text))
 
 
-def parse_ftp_time(text: Column) -> Column:
-    """vsftpd/xferlog time: first fitting layout of three."""
-    return F.coalesce(
-        _wdy_mon_d_time_year(text, False),
-        _iso_layout(text, False),
-        _slash_layout(text),
-    )
+# Access dates read leniently when the strict layout fails: 'd/<word>/yyyy'.
+_LOOSE_DATE = "^([0-9]+)/([^/]*)/([0-9]+)$"
 
 
 def parse_access_time(date_part: Column, time_part: Column) -> Column:
     """Access-log time from 'd/Mon/yyyy' and 'H:M:S' (zone ignored).
 
-    A month that is no English abbreviation (in any case) is read as January,
-    as the lenient manual reading of such lines does; invalid dates give NULL.
+    When the strict reading fails, a month that is not exactly one of
+    Jan..Dec is read as January; an invalid date still gives NULL.
     """
-    strict = _slash_layout(F.concat_ws(":", date_part, time_part))
-    parts = F.split(date_part, "/", -1)
-    hms = F.split(time_part, ":", -1)
+    strict = _slash(F.concat_ws(":", date_part, time_part))
     exact = F.create_map(*[x for i, m in enumerate(MONTHS, 1) for x in (F.lit(m.capitalize()), F.lit(i))])
-    month = F.coalesce(exact[parts[1]], F.lit(1))
-
-    def num(c: Column) -> Column:
-        return c.try_cast("int")
-
-    year = num(parts[2])
-    fields = [year, num(parts[0]), num(hms[0]), num(hms[1]), num(hms[2])]
-    ok = (F.size(parts) == 3) & year.between(1, 9999)
-    for f in fields:
-        ok = ok & f.isNotNull()
-    manual = F.when(
-        ok,
-        _iso(F.lpad(year.cast("string"), 4, "0"), month, num(parts[0]).cast("string"),
-             num(hms[0]).cast("string"), num(hms[1]).cast("string"), num(hms[2]).cast("string")),
+    day = F.regexp_extract(date_part, _LOOSE_DATE, 1).try_cast("int")
+    month = F.coalesce(exact[F.regexp_extract(date_part, _LOOSE_DATE, 2)], F.lit(1))
+    year = F.regexp_extract(date_part, _LOOSE_DATE, 3).try_cast("int")
+    hms = F.split(time_part, ":", -1)
+    loose = F.when(
+        date_part.rlike(_LOOSE_DATE) & (F.size(hms) == 3),
+        F.try_make_timestamp_ntz(year, month, day, hms[0].try_cast("int"), hms[1].try_cast("int"),
+                                 hms[2].try_cast("int")),
     )
-    return F.coalesce(strict, manual)
+    return F.coalesce(strict, loose)

@@ -8,6 +8,8 @@ folder when the setting is absent (as on a laptop).
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -33,17 +35,24 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 
 def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The cluster's shared checkpoint folder, else ``fallback``.
+    """The cluster's shared checkpoint folder, set up for ``checkpoint()``.
 
-    Raises when neither is known: checkpoints must live on storage every
-    executor can reach.
+    Uses ``spark.checkpoint.dir`` (or a folder already set on the context).
+    Only when neither exists does it fall back: to ``fallback`` if given,
+    else, in local mode only, to a new folder on this machine (a local run
+    has no other machine to share with).  On a cluster without the setting
+    it raises: checkpoints must live on storage every executor can reach.
     """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and fallback:
+        configured = fallback
+    if not configured and sc.master.startswith("local"):
+        configured = tempfile.mkdtemp(prefix="logsmith-checkpoint-", dir="/tmp")
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    if fallback:
-        spark.sparkContext.setCheckpointDir(fallback)
-        return fallback
-    raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
+        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir() or configured
