@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Size units, binary (powers of 1024) and decimal (powers of 1000).
 BINARY_UNITS = ["B", "KiB", "MiB", "GiB", "TiB", "PiB", "EiB", "ZiB", "YiB"]
@@ -27,13 +28,13 @@ def _human(sizes: pd.Series, base: int, units: list[str]) -> pd.Series:
     return pd.Series(np.where(bad, "0 B", text), index=sizes.index)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def size_binary(sizes: pd.Series) -> pd.Series:
     """'1.50 KiB' style text; NULL or negative sizes give '0 B'."""
     return _human(sizes, 1024, BINARY_UNITS)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def size_decimal(sizes: pd.Series) -> pd.Series:
     """'1.50 KB' style text; NULL or negative sizes give '0 B'."""
     return _human(sizes, 1000, DECIMAL_UNITS)

@@ -19,7 +19,7 @@ def text_access(spark: SparkSession, root: str, text: str = "admin") -> DataFram
     return _text(spark, root, "access", text)
 
 
-def text_error(spark: SparkSession, root: str, text: str = "denied") -> DataFrame:
+def text_error(spark: SparkSession, root: str, text: str = "refused") -> DataFrame:
     """Error records matching a free-text search over 5 columns."""
     return _text(spark, root, "error", text)
 

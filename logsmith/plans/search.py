@@ -72,7 +72,7 @@ def search_dates(spark: SparkSession, root: str, table: str = "access", term: st
 
 
 def search_field(spark: SparkSession, root: str, table: str = "access", field: str = "path",
-                 value: str = "admin", page: int = 1) -> DataFrame:
+                 value: str = "login", page: int = 1) -> DataFrame:
     """Paged search on one named column (LIKE wildcards kept), newest first."""
     if field not in RECORD_COLUMNS[table]:
         raise ValueError(f"{field!r} is not a column of the {table} table")

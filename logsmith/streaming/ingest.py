@@ -1 +1,96 @@
-"""Placeholder replaced below."""
+"""Streaming ingest of log lines into the four event tables.
+
+Lines arrive as Parquet files of ``file_id, line_offset, line`` (in any
+order, some twice).  Each micro-batch, inside ``foreachBatch``:
+
+1. stages its lines under ``_staged/batch_id=<id>`` with partition
+   overwrite, so a batch replayed after a failure replaces itself;
+2. takes the admitted files it touched, reads all their staged lines so far,
+   decides each file's format on its first 20 lines by offset, parses them
+   and rewrites those files' partitions of the event tables (dynamic
+   partition overwrite on ``event_date, file_id``).
+
+Progress lives in the query's checkpoint folder; stopping and resuming any
+number of times converges to what the batch ingest writes for the same
+lines.  A file's rows are recomputed from all of its staged lines whenever
+new lines of it arrive, so late lines before the 20th change the decision
+as they would in a batch run.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from logsmith.operators import detect as D
+from logsmith.plans.ingest import EVENT_TABLES, _event_columns, parse_by_type, summary
+from logsmith.session import checkpoint_dir
+from logsmith.sources.tables import LINE_TABLES, uploads
+
+LINE_SCHEMA = "file_id bigint, line_offset bigint, line string"
+STAGED = "_staged"
+
+
+def line_stream(spark: SparkSession, folder: str, names: list[str], files_per_trigger: int = 1) -> DataFrame:
+    """File stream of raw lines: Parquet files in ``folder`` named ``names``."""
+    glob = "{" + ",".join(f"{n}.parquet" for n in names) + "}"
+    return (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+            .option("pathGlobFilter", glob).parquet(folder))
+
+
+def batch_writer(spark: SparkSession, root: str, warehouse: str):
+    """The ``foreachBatch`` function that stages and loads one micro-batch."""
+    staged_path = os.path.join(warehouse, STAGED)
+    admitted = D.admission(uploads(spark, root)).filter("admitted").select("file_id")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(staged_path))
+        touched = batch.select("file_id").distinct().join(admitted, "file_id", "left_semi")
+        staged = spark.read.parquet(staged_path).select("file_id", "line_offset", "line")
+        lines = staged.join(touched, "file_id", "left_semi")
+        types = D.detect_formats(lines, uploads(spark, root)).checkpoint(eager=True)
+        for log_type, table in EVENT_TABLES.items():
+            rows = _event_columns(parse_by_type(lines, types, log_type))
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("event_date", "file_id").parquet(os.path.join(warehouse, table)))
+
+    return write
+
+
+def run_stream(spark: SparkSession, root: str, warehouse: str, available_now: bool = True,
+               files_per_trigger: int = 1):
+    """Start (or resume) the ingest stream; returns the StreamingQuery."""
+    checkpoint_dir(spark)
+    writer = (line_stream(spark, root, list(LINE_TABLES.values()), files_per_trigger).writeStream
+              .foreachBatch(batch_writer(spark, root, warehouse))
+              .option("checkpointLocation", os.path.join(warehouse, "_checkpoint")))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def stream_summary(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
+    """Per admitted file with staged lines: type, line and row counts."""
+    staged = spark.read.parquet(os.path.join(warehouse, STAGED)).select("file_id", "line_offset", "line")
+    admitted = D.admission(uploads(spark, root)).filter("admitted").select("file_id")
+    files = staged.select("file_id").distinct().join(admitted, "file_id", "left_semi")
+    types = D.detect_formats(staged.join(files, "file_id", "left_semi"), uploads(spark, root))
+    return summary(spark, root, warehouse, types, types)
+
+
+def ingest_stream(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Run the line stream until all available lines are in, then summarise.
+
+    Without ``warehouse`` a new folder under the session's shared checkpoint
+    folder holds the tables, the staged lines and the stream checkpoint.
+    """
+    if warehouse is None:
+        warehouse = os.path.join(checkpoint_dir(spark), f"logsmith-stream-{uuid.uuid4().hex}")
+    query = run_stream(spark, root, warehouse)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return stream_summary(spark, root, warehouse)
