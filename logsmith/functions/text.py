@@ -31,6 +31,18 @@ REPLACEMENT_CHAR = "�"
 _SEP = "\u0001"
 
 
+def evaluate_once(df, name: str, expr: Column):
+    """Add ``expr`` as column ``name``, evaluated once per row.
+
+    Catalyst inlines an aliased expression into every filter and projection
+    that uses it; for a regex over a whole line that repeats the costliest
+    work of a parse.  A one-element ``explode`` is a generator, which the
+    optimizer neither inlines nor pushes filters through, so the value is
+    computed once and then reused.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def clean_line(col: Column | str) -> Column:
     """Drop every U+FFFD, then strip surrounding white space."""
     c = F.col(col) if isinstance(col, str) else col

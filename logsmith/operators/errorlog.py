@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsmith.functions.text import WS, match_groups
+from logsmith.functions.text import WS, evaluate_once, match_groups
 from logsmith.functions.timestamps import parse_error_time
 
 _WORD = r"[\p{L}\p{N}_]"
@@ -64,27 +64,24 @@ def without_client_tags(text: Column) -> Column:
     return F.regexp_replace(text, CLIENT_TAG_WITH_BLANK, "")
 
 
-def parse_strict(df: DataFrame) -> DataFrame:
-    m = df.withColumn("_g", error_groups(F.col("line"))).filter(F.col("_g").isNotNull())
-
+def _strict(g: Column) -> dict[str, Column]:
     def grp(i: int) -> Column:
-        return F.col("_g")[i - 1]
+        return g[i - 1]
 
     msg = grp(6)
     src, num = file_and_line(msg)
     client = client_of(msg)
-    return m.select(
-        "file_id", "line_offset",
-        parse_error_time(grp(1)).alias("ts"),
-        grp(2).alias("module"), grp(3).alias("level"),
-        F.coalesce(F.when(grp(4) != "", grp(4).try_cast("bigint")), F.lit(0).cast("bigint")).alias("pid"),
-        grp(5).alias("tid"),
-        message_code(msg).alias("error_code"),
-        F.when(client.isNotNull(), without_client_tags(msg)).otherwise(msg).alias("message"),
-        src.alias("source_file"), num.alias("source_line"),
-        F.coalesce(client, F.lit("")).alias("client"),
-        F.lit("pattern").alias("parse_path"),
-    )
+    return {
+        "ts": parse_error_time(grp(1)),
+        "module": grp(2), "level": grp(3),
+        "pid": F.coalesce(F.when(grp(4) != "", grp(4).try_cast("bigint")), F.lit(0).cast("bigint")),
+        "tid": grp(5),
+        "error_code": message_code(msg),
+        "message": F.when(client.isNotNull(), without_client_tags(msg)).otherwise(msg),
+        "source_file": src, "source_line": num,
+        "client": F.coalesce(client, F.lit("")),
+        "parse_path": F.lit("pattern"),
+    }
 
 
 def _loose_file(line: Column) -> tuple[Column, Column]:
@@ -101,36 +98,42 @@ def _loose_file(line: Column) -> tuple[Column, Column]:
     return src, num
 
 
-def parse_loose(df: DataFrame) -> DataFrame:
-    miss = df.filter(error_groups(F.col("line")).isNull())
-    line = F.col("line")
+def _loose(line: Column) -> dict[str, Column]:
     brackets = F.regexp_extract_all(line, F.lit(r"\[([^\n]*?)\]"), 1)
     second = F.try_element_at(brackets, F.lit(2))
     has_ml = second.contains(":")
     tag_client = client_of(line)
     ip = F.regexp_extract(line, IPV4, 0)
     src, num = _loose_file(line)
-    return miss.select(
-        "file_id", "line_offset",
-        parse_error_time(F.try_element_at(brackets, F.lit(1))).alias("ts"),
-        F.when(has_ml, F.substring_index(second, ":", 1)).otherwise("").alias("module"),
-        F.when(has_ml, second.substr(F.instr(second, ":") + 1, F.lit(1 << 30))).otherwise("unknown").alias("level"),
-        F.lit(0).cast("bigint").alias("pid"),
-        F.lit("").alias("tid"),
-        F.lit("").alias("error_code"),
-        F.when(tag_client.isNotNull(), without_client_tags(line)).otherwise(line).alias("message"),
-        src.alias("source_file"), num.alias("source_line"),
-        F.coalesce(tag_client, ip).alias("client"),
-        F.lit("fallback").alias("parse_path"),
-    )
+    return {
+        "ts": parse_error_time(F.try_element_at(brackets, F.lit(1))),
+        "module": F.when(has_ml, F.substring_index(second, ":", 1)).otherwise(""),
+        "level": F.when(has_ml, second.substr(F.instr(second, ":") + 1, F.lit(1 << 30))).otherwise("unknown"),
+        "pid": F.lit(0).cast("bigint"),
+        "tid": F.lit(""),
+        "error_code": F.lit(""),
+        "message": F.when(tag_client.isNotNull(), without_client_tags(line)).otherwise(line),
+        "source_file": src, "source_line": num,
+        "client": F.coalesce(tag_client, ip),
+        "parse_path": F.lit("fallback"),
+    }
 
 
 def parse_error_lines(df: DataFrame) -> DataFrame:
-    """All parsed rows of cleaned, de-duplicated error lines."""
-    return parse_strict(df).unionByName(parse_loose(df))
+    """Parsed rows of cleaned, de-duplicated error lines (none dropped)."""
+    g = evaluate_once(df, "_g", error_groups(F.col("line")))
+    hit = F.col("_g").isNotNull()
+    strict, loose = _strict(F.col("_g")), _loose(F.col("line"))
+    cols = [F.when(hit, strict[c]).otherwise(loose[c]).alias(c) for c in OUTPUT[2:]]
+    return g.select("file_id", "line_offset", *cols)
+
+
+def parse_loose(df: DataFrame) -> DataFrame:
+    """Loose rows only: lines missing the bracketed pattern."""
+    return parse_error_lines(df).filter(F.col("parse_path") == "fallback")
 
 
 def matching(df: DataFrame) -> DataFrame:
     """Lines matching the bracketed pattern with their message group."""
-    g = df.withColumn("_g", error_groups(F.col("line"))).filter(F.col("_g").isNotNull())
+    g = evaluate_once(df, "_g", error_groups(F.col("line"))).filter(F.col("_g").isNotNull())
     return g.select("file_id", "line_offset", F.col("_g")[0].alias("_date"), F.col("_g")[5].alias("_msg"))

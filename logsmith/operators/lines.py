@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsmith.functions.text import clean_line
+from logsmith.functions.text import clean_line, evaluate_once
 
 # Bytes of a file covered by one block (offsets are byte positions).
 BLOCK_BYTES = 16 * 1024 * 1024
@@ -27,8 +27,8 @@ BLOCK = "_block"
 
 def cleaned(df: DataFrame) -> DataFrame:
     """Clean each line (drop U+FFFD, strip white space) and drop empty ones."""
-    out = df.withColumn("line", clean_line(F.col("line")))
-    return out.filter(F.col("line") != "")
+    out = evaluate_once(df.withColumnRenamed("line", "_raw"), "line", clean_line(F.col("_raw")))
+    return out.drop("_raw").filter(F.col("line") != "")
 
 
 def _within_block() -> Window:

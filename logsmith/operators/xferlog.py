@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsmith.functions.text import NWS, match_groups, tokens
+from logsmith.functions.text import NWS, evaluate_once, match_groups, tokens
 from logsmith.functions.timestamps import parse_ftp_time
 
 _W = r"[\p{L}\p{N}_]"
@@ -39,55 +39,67 @@ def _direction(c: Column) -> Column:
     return F.when(F.lower(c) == "i", "IN").otherwise("OUT")
 
 
-def parse_layout1(df: DataFrame) -> DataFrame:
-    m = df.withColumn("_g", match_groups(F.col("line"), LAYOUT1, 13)).filter(F.col("_g").isNotNull())
+def _layout1(g: Column) -> dict[str, Column]:
+    def grp(i: int) -> Column:
+        return g[i - 1]
 
-    def g(i: int) -> Column:
-        return F.col("_g")[i - 1]
+    return {
+        "ts": parse_ftp_time(grp(1)), "duration_s": _int_or_zero(grp(2)),
+        "server": grp(3), "remote_host": grp(3), "size_bytes": _int_or_zero(grp(4)),
+        "file_path": grp(5), "transfer_type": F.upper(grp(6)), "special_action": grp(7),
+        "direction": _direction(grp(8)), "username": grp(10), "service": grp(11),
+        "auth_method": grp(12), "auth_user": grp(10), "parse_path": F.lit("pattern"),
+    }
 
-    return m.select(
-        "file_id", "line_offset", parse_ftp_time(g(1)).alias("ts"), _int_or_zero(g(2)).alias("duration_s"),
-        g(3).alias("server"), g(3).alias("remote_host"), _int_or_zero(g(4)).alias("size_bytes"),
-        g(5).alias("file_path"), F.upper(g(6)).alias("transfer_type"), g(7).alias("special_action"),
-        _direction(g(8)).alias("direction"), g(10).alias("username"), g(11).alias("service"),
-        g(12).alias("auth_method"), g(10).alias("auth_user"), F.lit("pattern").alias("parse_path"),
-    )
 
+def _layout2(g: Column) -> dict[str, Column]:
+    def grp(i: int) -> Column:
+        return g[i - 1]
 
-def parse_layout2(df: DataFrame) -> DataFrame:
-    rest = df.filter(match_groups(F.col("line"), LAYOUT1, 13).isNull())
-    m = rest.withColumn("_g", match_groups(F.col("line"), LAYOUT2, 13)).filter(F.col("_g").isNotNull())
-
-    def g(i: int) -> Column:
-        return F.col("_g")[i - 1]
-
-    return m.select(
-        "file_id", "line_offset", parse_ftp_time(g(1)).alias("ts"), _int_or_zero(g(2)).alias("duration_s"),
-        g(3).alias("server"), g(4).alias("remote_host"), _int_or_zero(g(5)).alias("size_bytes"),
-        g(6).alias("file_path"), g(7).alias("transfer_type"), g(8).alias("special_action"),
-        g(9).alias("direction"), g(10).alias("username"), g(11).alias("service"),
-        g(12).alias("auth_method"), g(13).alias("auth_user"), F.lit("alt").alias("parse_path"),
-    )
+    return {
+        "ts": parse_ftp_time(grp(1)), "duration_s": _int_or_zero(grp(2)),
+        "server": grp(3), "remote_host": grp(4), "size_bytes": _int_or_zero(grp(5)),
+        "file_path": grp(6), "transfer_type": grp(7), "special_action": grp(8),
+        "direction": grp(9), "username": grp(10), "service": grp(11),
+        "auth_method": grp(12), "auth_user": grp(13), "parse_path": F.lit("alt"),
+    }
 
 
-def parse_tokens(df: DataFrame) -> DataFrame:
-    rest = df.filter(match_groups(F.col("line"), LAYOUT1, 13).isNull()
-                     & match_groups(F.col("line"), LAYOUT2, 13).isNull())
-    t = rest.withColumn("_t", tokens(F.col("line"))).filter(F.size("_t") >= 12)
-    tok = F.col("_t")
+def _tokens(tok: Column) -> dict[str, Column]:
     user = F.coalesce(F.try_element_at(tok, F.lit(13)), F.lit("unknown"))
-    return t.select(
-        "file_id", "line_offset",
-        parse_ftp_time(F.array_join(F.slice(tok, 1, 5), " ")).alias("ts"),
-        _int_or_zero(tok[5]).alias("duration_s"), tok[6].alias("server"), tok[6].alias("remote_host"),
-        _int_or_zero(tok[7]).alias("size_bytes"), tok[8].alias("file_path"),
-        F.upper(tok[9]).alias("transfer_type"), tok[10].alias("special_action"),
-        _direction(tok[11]).alias("direction"), user.alias("username"),
-        F.coalesce(F.try_element_at(tok, F.lit(14)), F.lit("ftp")).alias("service"),
-        F.lit("password").alias("auth_method"), user.alias("auth_user"), F.lit("tokens").alias("parse_path"),
-    )
+    return {
+        "ts": parse_ftp_time(F.array_join(F.slice(tok, 1, 5), " ")), "duration_s": _int_or_zero(tok[5]),
+        "server": tok[6], "remote_host": tok[6], "size_bytes": _int_or_zero(tok[7]),
+        "file_path": tok[8], "transfer_type": F.upper(tok[9]), "special_action": tok[10],
+        "direction": _direction(tok[11]), "username": user,
+        "service": F.coalesce(F.try_element_at(tok, F.lit(14)), F.lit("ftp")),
+        "auth_method": F.lit("password"), "auth_user": user, "parse_path": F.lit("tokens"),
+    }
 
 
 def parse_xfer_lines(df: DataFrame) -> DataFrame:
-    """All parsed rows of cleaned, de-duplicated xferlog lines."""
-    return parse_layout1(df).unionByName(parse_layout2(df)).unionByName(parse_tokens(df))
+    """Parsed rows of cleaned, de-duplicated xferlog lines.
+
+    Each layout's regex runs once per line and only where the earlier
+    layouts missed; lines fitting no reading yield nothing.
+    """
+    line = F.col("line")
+    g = evaluate_once(df, "_g1", match_groups(line, LAYOUT1, 13))
+    one = F.col("_g1").isNotNull()
+    g = evaluate_once(g, "_g2", F.when(~one, match_groups(line, LAYOUT2, 13)))
+    two = F.col("_g2").isNotNull()
+    g = g.withColumn("_t", F.when(~one & ~two, tokens(line)))
+    keep = one | two | (F.size("_t") >= 12)
+    a, b, c = _layout1(F.col("_g1")), _layout2(F.col("_g2")), _tokens(F.col("_t"))
+    cols = [F.when(one, a[k]).when(two, b[k]).otherwise(c[k]).alias(k) for k in OUTPUT[2:]]
+    return g.filter(keep).select("file_id", "line_offset", *cols)
+
+
+def parse_layout2(df: DataFrame) -> DataFrame:
+    """Rows of the second layout only."""
+    return parse_xfer_lines(df).filter(F.col("parse_path") == "alt")
+
+
+def parse_tokens(df: DataFrame) -> DataFrame:
+    """Rows of the positional reading only."""
+    return parse_xfer_lines(df).filter(F.col("parse_path") == "tokens")
