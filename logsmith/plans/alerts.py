@@ -101,3 +101,47 @@ def alert_severity(spark: SparkSession, root: str) -> DataFrame:
     err = records(spark, root, "error", ["level"]).select(
         F.lit("error").alias("source"), "record_id", error_severity(F.col("level")).alias("severity"))
     return reduce(DataFrame.unionByName, [http, err])
+
+
+# ---------------------------------------------------------------- reference SQL
+# Independent DuckDB statements for the default parameters, used by tests.
+
+_NEWEST = "ORDER BY ts DESC NULLS LAST, record_id DESC"
+ALERT_HTTP_SQL = (
+    f"SELECT record_id, ts, ip, method, path, status, (row_number() OVER ({_NEWEST}))::INTEGER AS rank "
+    "FROM (SELECT DISTINCT record_id, ts, ip, method, path, status FROM access_records WHERE status >= 400)"
+)
+ALERT_ERROR_ALL_SQL = (
+    "SELECT record_id, ts, level, message, source_file, source_line, client, "
+    f"(row_number() OVER ({_NEWEST}))::INTEGER AS rank FROM (SELECT DISTINCT record_id, ts, level, message, "
+    "source_file, source_line, client FROM error_records)"
+)
+ALERT_FTP_V1_SQL = (
+    "SELECT DISTINCT record_id, ts, username, ip, action, details FROM ftp_records "
+    "WHERE details ILIKE '%fail%' OR details ILIKE '%error%'"
+)
+ALERT_XFER_SQL = (
+    "SELECT DISTINCT record_id, ts, username, remote_host, file_path, special_action FROM transfer_records "
+    "WHERE special_action ILIKE '%error%' OR special_action ILIKE '%fail%'"
+)
+_FTP_WORDS_SQL = "'" + "|".join(FTP_ALERT_WORDS) + "'"
+ALERT_FTP_SQL = (
+    "SELECT DISTINCT record_id, ts, username, ip, action, file_path, details FROM ftp_records "
+    f"WHERE coalesce(regexp_matches(lower(action), {_FTP_WORDS_SQL}), false) "
+    f"OR coalesce(regexp_matches(lower(details), {_FTP_WORDS_SQL}), false)"
+)
+ALERT_ERROR_SQL = (
+    "SELECT DISTINCT record_id, ts, level, message, source_file, source_line, client FROM error_records"
+)
+_ERROR_SEVERITY_SQL = "CASE WHEN level IN ('error', 'crit') THEN 'danger' ELSE 'warning' END"
+ALERT_FEED_SQL = (
+    "SELECT 'ftp' AS source, record_id, ts, username AS who, action AS what, details AS detail, "
+    f"NULL::VARCHAR AS severity FROM ({ALERT_FTP_SQL}) UNION ALL "
+    "SELECT 'error', record_id, ts, client, level, message, "
+    f"{_ERROR_SEVERITY_SQL} FROM ({ALERT_ERROR_SQL})"
+)
+ALERT_SEVERITY_SQL = (
+    "SELECT 'access' AS source, record_id, CASE WHEN status >= 500 THEN 'danger' ELSE 'warning' END AS severity "
+    "FROM (SELECT DISTINCT record_id, status FROM access_records WHERE status >= 400) UNION ALL "
+    f"SELECT 'error', record_id, {_ERROR_SEVERITY_SQL} FROM (SELECT DISTINCT record_id, level FROM error_records)"
+)

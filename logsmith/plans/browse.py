@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsmith.functions.display import direction_label, size_binary, size_decimal, status_class, ts_text
-from logsmith.plans.filters import text_condition, window_condition
+from logsmith.plans.filters import TEXT_COLUMNS, text_condition, window_condition
 from logsmith.sources.tables import records
 
 
@@ -91,3 +91,42 @@ def xfer_direction_label(spark: SparkSession, root: str) -> DataFrame:
     """Upload / download label of each transfer."""
     df = records(spark, root, "transfer", ["direction"])
     return df.select("record_id", "direction", direction_label(F.col("direction")).alias("label"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Independent DuckDB statements for the default parameters, used by tests.
+
+
+def _text_sql(table: str, columns: list[str], text: str) -> str:
+    conds = " OR ".join(f"CAST({c} AS VARCHAR) ILIKE '%{text}%'" for c in columns)
+    return f"SELECT DISTINCT record_id FROM {table} WHERE {conds}"
+
+
+def _window_sql(low: str, high: str) -> str:
+    return (f"SELECT DISTINCT record_id, ts FROM access_records "
+            f"WHERE ts BETWEEN TIMESTAMP '{low}' AND TIMESTAMP '{high}'")
+
+
+TEXT_ACCESS_SQL = _text_sql("access_records", TEXT_COLUMNS["access"], "admin")
+TEXT_ERROR_SQL = _text_sql("error_records", TEXT_COLUMNS["error"], "refused")
+TEXT_FTP_SQL = _text_sql("ftp_records", TEXT_COLUMNS["ftp"], "fail")
+TEXT_XFER_SQL = _text_sql("transfer_records", TEXT_COLUMNS["transfer"], "deploy")
+WIN_DAY_SQL = _window_sql("2026-04-15 00:00:00", "2026-04-15 23:59:59")
+WIN_WEEK_SQL = _window_sql("2026-04-13 00:00:00", "2026-04-19 23:59:59")
+WIN_MONTH_REPORT_SQL = _window_sql("2026-01-01 00:00:00", "2026-12-31 23:59:59")
+WIN_MONTH_ALERT_SQL = _window_sql("2026-04-01 00:00:00", "2026-04-30 23:59:59")
+WIN_RANGE_SQL = _window_sql("2026-04-01 00:00:00", "2026-04-07 23:59:59")
+WIN_ALL_SQL = "SELECT DISTINCT record_id, ts FROM access_records"
+FMT_TS_SQL = (
+    "SELECT record_id, coalesce(strftime(ts, '%Y-%m-%d %H:%M:%S'), 'N/A') AS ts_text "
+    "FROM (SELECT DISTINCT record_id, ts FROM access_records)"
+)
+STATUS_CLASS_SQL = (
+    "SELECT record_id, status, CASE WHEN status IS NULL THEN NULL WHEN status < 300 THEN 'success' "
+    "WHEN status < 400 THEN 'info' WHEN status < 500 THEN 'warning' ELSE 'danger' END AS class "
+    "FROM (SELECT DISTINCT record_id, status FROM access_records)"
+)
+XFER_DIRECTION_LABEL_SQL = (
+    "SELECT record_id, direction, CASE WHEN direction IS NULL THEN NULL WHEN direction = 'IN' THEN 'upload' "
+    "ELSE 'download' END AS label FROM (SELECT DISTINCT record_id, direction FROM transfer_records)"
+)

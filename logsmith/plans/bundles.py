@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsmith.operators import panels as P
+from logsmith.plans import reports as _R
 from logsmith.plans.filters import report_condition
 from logsmith.sources.tables import records
 
@@ -228,3 +229,85 @@ def report_bundle_xfer(spark: SparkSession, root: str, text: str = "", mode: str
                        start=None, end=None, as_of=None) -> DataFrame:
     """All transfer report panels under one filter."""
     return report_bundle(spark, root, "transfer", text, mode, start, end, as_of)
+
+
+# ---------------------------------------------------------------- reference SQL
+# The bundles for text '' and window 'all' are the single-panel statements
+# put side by side; built here from those independent DuckDB statements.
+
+
+def _bundle_sql(parts: list[str]) -> str:
+    body = " UNION ALL ".join(f"({p})" for p in parts)
+    return f"SELECT * FROM ({body}) AS t(panel, label, n, rank, share, value)"
+
+
+def _as_count(panel: str, sql: str, label: str) -> str:
+    return (f"SELECT '{panel}' AS panel, CAST({label} AS VARCHAR) AS label, n, NULL::INTEGER AS rank, "
+            f"NULL::DOUBLE AS share, NULL::DOUBLE AS value FROM ({sql})")
+
+
+def _as_share(panel: str, sql: str, label: str) -> str:
+    return (f"SELECT '{panel}', CAST({label} AS VARCHAR), n, NULL::INTEGER, share, NULL::DOUBLE FROM ({sql})")
+
+
+def _as_top(panel: str, sql: str, label: str) -> str:
+    return f"SELECT '{panel}', CAST({label} AS VARCHAR), n, rank, NULL::DOUBLE, NULL::DOUBLE FROM ({sql})"
+
+
+def _as_sizes(panel: str, sql: str) -> str:
+    return f"SELECT '{panel}', size_range, n, ordinal, share, NULL::DOUBLE FROM ({sql})"
+
+
+def _as_hist(panel: str, sql: str) -> str:
+    return f"SELECT '{panel}', bucket, n, ord, NULL::DOUBLE, NULL::DOUBLE FROM ({sql})"
+
+
+def _as_total(panel: str, sql: str) -> str:
+    return f"SELECT '{panel}', NULL::VARCHAR, n, NULL::INTEGER, NULL::DOUBLE, NULL::DOUBLE FROM ({sql})"
+
+
+def _as_values(panel: str, sql: str, names: list[str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{panel}', '{n}', NULL::BIGINT, NULL::INTEGER, NULL::DOUBLE, CAST({n} AS DOUBLE) FROM ({sql})"
+        for n in names)
+
+
+def _as_counts(panel: str, sql: str, names: list[str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{panel}', '{n}', {n}, NULL::INTEGER, NULL::DOUBLE, NULL::DOUBLE FROM ({sql})" for n in names)
+
+
+REPORT_BUNDLE_ACCESS_SQL = _bundle_sql([
+    _as_total("acc_total", _R.ACC_TOTAL_SQL), _as_share("acc_methods", _R.ACC_METHODS_SQL, "method"),
+    _as_count("acc_status", _R.ACC_STATUS_SQL, "status"),
+    _as_top("acc_top_paths", _R.ACC_TOP_PATHS_SQL, "path"),
+    _as_top("acc_top_referers", _R.ACC_TOP_REFERERS_SQL, "referer"),
+    _as_top("acc_top_agents", _R.ACC_TOP_AGENTS_SQL, "user_agent"),
+    _as_top("acc_top_ips", _R.ACC_TOP_IPS_SQL, "ip"), _as_sizes("acc_sizes", _R.ACC_SIZES_SQL),
+    _as_hist("hist_access", _R.HIST_ACCESS_SQL),
+    _as_values("acc_time_stats", _R.ACC_TIME_STATS_SQL, ["avg_time", "max_time", "min_time"]),
+])
+REPORT_BUNDLE_ERROR_SQL = _bundle_sql([
+    _as_total("err_total", _R.ERR_TOTAL_SQL), _as_share("err_levels", _R.ERR_LEVELS_SQL, "level"),
+    _as_top("err_top_messages", _R.ERR_TOP_MESSAGES_SQL, "message_head"),
+    _as_top("err_top_files", _R.ERR_TOP_FILES_SQL, "source_file"),
+    _as_top("err_top_clients", _R.ERR_TOP_CLIENTS_SQL, "client"), _as_hist("hist_error", _R.HIST_ERROR_SQL),
+])
+REPORT_BUNDLE_FTP_SQL = _bundle_sql([
+    _as_total("ftp_total", _R.FTP_TOTAL_SQL), _as_share("ftp_actions", _R.FTP_ACTIONS_SQL, "action"),
+    _as_top("ftp_top_users", _R.FTP_TOP_USERS_SQL, "username"), _as_top("ftp_top_ips", _R.FTP_TOP_IPS_SQL, "ip"),
+    _as_top("ftp_top_files", _R.FTP_TOP_FILES_SQL, "file_path"), _as_hist("hist_ftp", _R.HIST_FTP_SQL),
+    _as_counts("ftp_logins", _R.FTP_LOGINS_SQL, ["successful", "failed"]),
+])
+REPORT_BUNDLE_XFER_SQL = _bundle_sql([
+    _as_total("xfer_total", _R.XFER_TOTAL_SQL),
+    _as_share("xfer_directions", _R.XFER_DIRECTIONS_SQL, "direction"),
+    _as_share("xfer_services", _R.XFER_SERVICES_SQL, "service"),
+    _as_share("xfer_auth", _R.XFER_AUTH_SQL, "auth_method"),
+    _as_top("xfer_top_users", _R.XFER_TOP_USERS_SQL, "username"),
+    _as_top("xfer_top_hosts", _R.XFER_TOP_HOSTS_SQL, "remote_host"), _as_sizes("xfer_sizes", _R.XFER_SIZES_SQL),
+    _as_hist("hist_xfer", _R.HIST_XFER_SQL),
+    _as_values("xfer_volume", _R.XFER_VOLUME_SQL, ["upload_bytes", "download_bytes", "total_bytes"]),
+    _as_values("xfer_duration", _R.XFER_DURATION_SQL, ["avg_duration", "max_duration", "min_duration"]),
+])
+EXPORT_PANELS_SQL = f"SELECT panel, label, n, value FROM ({REPORT_BUNDLE_ACCESS_SQL})"

@@ -105,3 +105,44 @@ def panel_share(spark: SparkSession, root: str) -> DataFrame:
     dens = counts.groupBy("panel").agg(F.sum("n").alias("_den"))
     return (counts.join(F.broadcast(dens), "panel")
             .select("panel", "label", "n", (F.lit(100.0) * F.col("n") / F.col("_den")).alias("share")))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Independent DuckDB statements for the default parameters, used by tests.
+
+_TABLE_SQL = {"access": "access_records", "error": "error_records", "ftp": "ftp_records",
+              "transfer": "transfer_records"}
+
+
+def _export_sql(kind: str) -> str:
+    return f"SELECT DISTINCT {', '.join(SHEET_COLUMNS[kind])} FROM {_TABLE_SQL[kind]}"
+
+
+EXPORT_ACCESS_SQL = _export_sql("access")
+EXPORT_ERROR_SQL = _export_sql("error")
+EXPORT_FTP_SQL = _export_sql("ftp")
+EXPORT_XFER_SQL = _export_sql("transfer")
+
+
+def _bucket_sql(col: str, edges: list[int], labels: list[str]) -> str:
+    whens = " ".join(f"WHEN {col} < {e} THEN '{lbl}'" for e, lbl in zip(edges, labels))
+    return f"CASE {whens} ELSE '{labels[-1]}' END"
+
+
+PANEL_SHARE_SQL = (
+    "WITH a AS (SELECT DISTINCT record_id, method, bytes_sent FROM access_records), "
+    "e AS (SELECT DISTINCT record_id, level FROM error_records), "
+    "f AS (SELECT DISTINCT record_id, action, details FROM ftp_records), "
+    "x AS (SELECT DISTINCT record_id, direction, service, auth_method, size_bytes FROM transfer_records), "
+    "pairs AS ("
+    "SELECT 'access.method' AS panel, CAST(method AS VARCHAR) AS label FROM a UNION ALL "
+    f"SELECT 'access.size_range', {_bucket_sql('bytes_sent', P.ACCESS_SIZE_EDGES, P.ACCESS_SIZE_LABELS)} FROM a "
+    "UNION ALL SELECT 'error.level', level FROM e UNION ALL SELECT 'ftp.action', action FROM f UNION ALL "
+    "SELECT 'ftp.login', CASE WHEN lower(details) LIKE 'ok%' THEN 'successful' ELSE 'failed' END FROM f "
+    "WHERE action IN ('LOGIN', 'LOGIN_FAILED') AND (lower(details) LIKE 'ok%' OR lower(details) LIKE 'fail%') "
+    "UNION ALL SELECT 'transfer.direction', direction FROM x UNION ALL SELECT 'transfer.service', service FROM x "
+    "UNION ALL SELECT 'transfer.auth_method', auth_method FROM x UNION ALL "
+    f"SELECT 'transfer.size_range', {_bucket_sql('size_bytes', P.TRANSFER_SIZE_EDGES, P.TRANSFER_SIZE_LABELS)} "
+    "FROM x), counts AS (SELECT panel, label, count(*)::BIGINT AS n FROM pairs GROUP BY 1, 2) "
+    "SELECT panel, label, n, 100.0::DOUBLE * n / sum(n) OVER (PARTITION BY panel) AS share FROM counts"
+)

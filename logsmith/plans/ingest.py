@@ -187,3 +187,18 @@ def _default_preview_file(spark: SparkSession, root: str) -> int:
     if row is None or row[0] is None:
         raise ValueError("no lines to preview")
     return int(row[0])
+
+
+# ---------------------------------------------------------------- reference SQL
+# Independent DuckDB statements, used by tests.
+
+ADMIT_FILES_SQL = (
+    "SELECT file_id, coalesce(ext IN ('log', 'txt', 'gz', 'bz2'), false) AS admitted, ext AS extension FROM "
+    "(SELECT file_id, CASE WHEN contains(file_name, '.') THEN lower(regexp_extract(file_name, '[^.]*$')) END "
+    "AS ext FROM upload_files)"
+)
+DETECT_BY_NAME_SQL = (
+    "SELECT file_id, CASE WHEN contains(lower(path), 'xferlog') THEN 'ftp_transfer' "
+    "WHEN contains(lower(path), 'ftp') OR contains(lower(path), 'vsftpd') THEN 'ftp_log' END AS guess "
+    "FROM upload_files"
+)

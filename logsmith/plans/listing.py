@@ -147,3 +147,35 @@ def auto_report(spark: SparkSession, root: str) -> DataFrame:
              .select(F.lit(kind).alias("table_name"), F.lit(_BY_DAY[kind]).alias("panel"), "label", "n",
                      F.lit(None).cast("int").alias("rank")))
     return panels.unionByName(daily)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Independent DuckDB statements for the default parameters, used by tests.
+
+_TABLE_SQL = {"access": "access_records", "error": "error_records", "ftp": "ftp_records",
+              "transfer": "transfer_records"}
+
+
+def _page_sql(kind: str, size: int = LISTING_PAGE) -> str:
+    cols = ", ".join(PAGE_COLUMNS[kind])
+    return (f"SELECT position, {cols} FROM (SELECT row_number() OVER (ORDER BY ts DESC NULLS LAST, "
+            f"record_id DESC) AS position, {cols} FROM (SELECT DISTINCT {cols} FROM {_TABLE_SQL[kind]})) "
+            f"WHERE position <= {size}")
+
+
+PAGE_ACCESS_SQL = _page_sql("access")
+PAGE_ERROR_SQL = _page_sql("error")
+PAGE_FTP_SQL = _page_sql("ftp")
+PAGE_XFER_SQL = _page_sql("transfer")
+_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{k}' AS table_name, {i} AS ord, (SELECT count(DISTINCT record_id) FROM {t})::BIGINT AS n"
+    for i, (k, t) in enumerate(_TABLE_SQL.items()))
+TABLE_COUNTS_SQL = f"SELECT table_name, n FROM ({_COUNTS_SQL})"
+PAGE_INFO_SQL = (
+    "SELECT table_name, page_size::INTEGER AS page_size, n AS total, "
+    "greatest(1, ceil(n / page_size))::BIGINT AS pages "
+    f"FROM ({_COUNTS_SQL}), (SELECT unnest([10, 50, 100]) AS page_size)"
+)
+ACTIVE_TABLE_SQL = (
+    f"SELECT table_name, n FROM ({_COUNTS_SQL}) WHERE n > 0 ORDER BY ord LIMIT 1"
+)

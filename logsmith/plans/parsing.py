@@ -17,6 +17,7 @@ from logsmith.operators import vsftpd as V
 from logsmith.operators import xferlog as X
 from logsmith.operators.lines import cleaned, number_lines
 from logsmith.sources.tables import all_lines, lines, read_table, LINE_TABLES
+from logsmith.functions.text import WS as _WS
 from logsmith.functions.timestamps import parse_error_time
 
 
@@ -150,3 +151,35 @@ def parse_xfer_alt(spark: SparkSession, root: str) -> DataFrame:
 def parse_xfer_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Positional reading of xferlog lines that fit neither layout."""
     return X.parse_tokens(clean_lines(spark, root, "transfer")).select(*X.OUTPUT)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Independent DuckDB statements, used by tests.
+
+_CLEAN_SQL = f"regexp_replace(replace(line, '�', ''), '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _clean_lines_sql(tables: list[str]) -> str:
+    union = " UNION ALL ".join(f"SELECT file_id, line_offset, line FROM {t}" for t in tables)
+    return (f"(SELECT file_id, line_offset, {_CLEAN_SQL} AS line FROM (SELECT DISTINCT * FROM ({union})) "
+            f"WHERE {_CLEAN_SQL} <> '')")
+
+
+SCAN_LINES_SQL = (
+    "SELECT file_id, line_offset, line, row_number() OVER (PARTITION BY file_id ORDER BY line_offset) AS seq "
+    f"FROM {_clean_lines_sql(list(LINE_TABLES.values()))}"
+)
+_ACTION_CASE = "CASE " + " ".join(
+    f"WHEN contains(line, '{m}') THEN '{a}'" for m, a in V.ACTION_MARKERS) + " ELSE 'unknown' END"
+FTP_ACTION_SQL = f"SELECT file_id, line_offset, {_ACTION_CASE} AS action FROM {_clean_lines_sql(['vsftpd_lines'])}"
+_TAGS = "list_filter(regexp_extract_all(line, '\\[([^\\]]+)\\]', 1), lambda x: NOT starts_with(x, 'pid'))"
+_AFTER_USER = f"regexp_extract(substr(line, strpos(line, 'USER ') + 5), '^{_WS}*([^{_WS[1:-1]}]+)', 1)"
+FTP_SESSIONIZE_SQL = (
+    "WITH c AS (SELECT * FROM " + _clean_lines_sql(["vsftpd_lines"]) + "), "
+    f"n AS (SELECT file_id, line_offset, CASE WHEN len({_TAGS}) > 0 THEN {_TAGS}[1] "
+    f"WHEN contains(line, 'USER ') THEN {_AFTER_USER} ELSE 'anonymous' END AS name, "
+    "regexp_extract(line, 'Client \"([^\"]+)\"', 1) AS client FROM c) "
+    "SELECT file_id, line_offset, coalesce(last_value(CASE WHEN name <> 'anonymous' THEN name END IGNORE NULLS) "
+    "OVER w, 'anonymous') AS username, coalesce(last_value(nullif(client, '') IGNORE NULLS) OVER w, '') AS ip "
+    "FROM n WINDOW w AS (PARTITION BY file_id ORDER BY line_offset ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+)

@@ -98,3 +98,29 @@ def search_highlight(spark: SparkSession, root: str, term: str = "admin") -> Dat
         for c in SHOWN["access"]
     ])
     return df.select("record_id", F.explode(cells).alias("c")).select("record_id", "c.column", "c.marked")
+
+
+# ---------------------------------------------------------------- reference SQL
+# Independent DuckDB statements for the default parameters, used by tests.
+
+
+def _cell_sql(name: str) -> str:
+    return "strftime(ts, '%Y-%m-%d %H:%M:%S')" if name == "ts" else f"CAST({name} AS VARCHAR)"
+
+
+def _term_sql(table: str, term: str) -> str:
+    return "(" + " OR ".join(f"coalesce(contains(lower({_cell_sql(c)}), '{term.lower()}'), false)"
+                             for c in SHOWN[table]) + ")"
+
+
+SEARCH_BASIC_SQL = f"SELECT DISTINCT record_id FROM access_records WHERE {_term_sql('access', 'admin')}"
+SEARCH_BOOL_SQL = (f"SELECT DISTINCT record_id FROM access_records WHERE {_term_sql('access', 'get')} "
+                   f"AND {_term_sql('access', 'admin')}")
+SEARCH_DATES_SQL = (f"SELECT DISTINCT record_id FROM access_records WHERE {_term_sql('access', 'get')} "
+                    "AND ts >= TIMESTAMP '2026-04-01 00:00:00' AND ts <= TIMESTAMP '2026-04-30 23:59:59'")
+SEARCH_FIELD_SQL = (
+    "SELECT record_id, position, total FROM (SELECT record_id, row_number() OVER "
+    "(ORDER BY ts DESC NULLS LAST, record_id DESC) AS position, count(*) OVER () AS total FROM "
+    "(SELECT DISTINCT record_id, ts FROM access_records WHERE CAST(path AS VARCHAR) ILIKE '%login%')) "
+    "WHERE position <= 50"
+)
