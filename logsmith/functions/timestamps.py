@@ -92,7 +92,7 @@ def parse_access_time(date_part: Column, time_part: Column) -> Column:
     hms = F.split(time_part, ":", -1)
     loose = F.when(
         date_part.rlike(_LOOSE_DATE) & (F.size(hms) == 3),
-        F.try_make_timestamp_ntz(year, month, day, hms[0].try_cast("int"), hms[1].try_cast("int"),
-                                 hms[2].try_cast("int")),
+        F.try_make_timestamp_ntz(year, month, day, F.get(hms, 0).try_cast("int"), F.get(hms, 1).try_cast("int"),
+                                 F.get(hms, 2).try_cast("int")),
     )
     return F.coalesce(strict, loose)

@@ -68,10 +68,10 @@ def _layout2(g: Column) -> dict[str, Column]:
 def _tokens(tok: Column) -> dict[str, Column]:
     user = F.coalesce(F.try_element_at(tok, F.lit(13)), F.lit("unknown"))
     return {
-        "ts": parse_ftp_time(F.array_join(F.slice(tok, 1, 5), " ")), "duration_s": _int_or_zero(tok[5]),
-        "server": tok[6], "remote_host": tok[6], "size_bytes": _int_or_zero(tok[7]),
-        "file_path": tok[8], "transfer_type": F.upper(tok[9]), "special_action": tok[10],
-        "direction": _direction(tok[11]), "username": user,
+        "ts": parse_ftp_time(F.array_join(F.slice(tok, 1, 5), " ")), "duration_s": _int_or_zero(F.get(tok, 5)),
+        "server": F.get(tok, 6), "remote_host": F.get(tok, 6), "size_bytes": _int_or_zero(F.get(tok, 7)),
+        "file_path": F.get(tok, 8), "transfer_type": F.upper(F.get(tok, 9)), "special_action": F.get(tok, 10),
+        "direction": _direction(F.get(tok, 11)), "username": user,
         "service": F.coalesce(F.try_element_at(tok, F.lit(14)), F.lit("ftp")),
         "auth_method": F.lit("password"), "auth_user": user, "parse_path": F.lit("tokens"),
     }
