@@ -93,21 +93,22 @@ def _loaded(spark: SparkSession, warehouse: str) -> DataFrame | None:
         return None
 
 
-def ingest(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
+def ingest_frames(spark: SparkSession, lines: DataFrame, files: DataFrame, warehouse: str) -> DataFrame:
     """Load every admitted, not yet loaded file into ``warehouse``.
 
+    ``lines`` holds raw ``file_id, line_offset, line`` rows (copies
+    allowed) and ``files`` the upload rows (``file_id, file_name, path``).
     Returns one row per admitted file with lines: ``file_id, log_type,
     n_lines`` (non-empty lines) and ``n_rows`` (rows written by this run).
     """
-    lines = raw_lines(spark, root)
-    admitted = admit_files(spark, root).filter("admitted").select("file_id")
+    admitted = D.admission(files).filter("admitted").select("file_id")
     with_lines = lines.select("file_id").distinct().join(admitted, "file_id", "left_semi")
-    types = (D.detect_formats(lines.join(with_lines, "file_id", "left_semi"), uploads(spark, root))
+    types = (D.detect_formats(lines.join(with_lines, "file_id", "left_semi"), files)
              .join(with_lines, "file_id", "right"))
+    checkpoint_dir(spark)
+    types = types.checkpoint(eager=True)
     done = _loaded(spark, warehouse)
     todo = types if done is None else types.join(done, "file_id", "left_anti")
-    checkpoint_dir(spark)
-    todo = todo.checkpoint(eager=True)
 
     for log_type, table in EVENT_TABLES.items():
         rows = _event_columns(parse_by_type(lines, todo, log_type))
@@ -117,12 +118,26 @@ def ingest(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
     (todo.filter(F.col("log_type").isNotNull()).select("file_id", "log_type")
      .withColumn("loaded_at", F.current_timestamp())
      .write.mode("append").parquet(os.path.join(warehouse, MANIFEST)))
-    return summary(spark, root, warehouse, types, todo)
+    return summary(spark, lines, warehouse, types, todo)
+
+
+def ingest(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
+    """Load the line tables and upload list stored in ``root``."""
+    return ingest_frames(spark, raw_lines(spark, root), uploads(spark, root), warehouse)
+
+
+def ingest_files(spark: SparkSession, paths: str | list[str], warehouse: str) -> DataFrame:
+    """Load raw log files (plain, .gz or .bz2) found at ``paths``."""
+    from logsmith.sources.files import read_log_files
+
+    lines, files = read_log_files(spark, paths)
+    return ingest_frames(spark, lines, files, warehouse)
 
 
-def summary(spark: SparkSession, root: str, warehouse: str, files: DataFrame, loaded: DataFrame) -> DataFrame:
+def summary(spark: SparkSession, lines: DataFrame, warehouse: str, files: DataFrame,
+            loaded: DataFrame) -> DataFrame:
     """Per-file line counts for ``files`` and rows written for ``loaded``."""
-    clean = cleaned(raw_lines(spark, root).distinct()).join(files.select("file_id"), "file_id", "left_semi")
+    clean = cleaned(lines.distinct()).join(files.select("file_id"), "file_id", "left_semi")
     n_lines = clean.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"))
     written = None
     for table in EVENT_TABLES.values():

@@ -78,7 +78,7 @@ def stream_summary(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
     admitted = D.admission(uploads(spark, root)).filter("admitted").select("file_id")
     files = staged.select("file_id").distinct().join(admitted, "file_id", "left_semi")
     types = D.detect_formats(staged.join(files, "file_id", "left_semi"), uploads(spark, root))
-    return summary(spark, root, warehouse, types, types)
+    return summary(spark, staged, warehouse, types, types)
 
 
 def ingest_stream(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
