@@ -43,6 +43,8 @@ def blocked(df: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     separate de-duplication shuffle.
     """
     b = df.withColumn(BLOCK, F.floor(F.col(OFFSET) / F.lit(block_bytes)).cast("bigint"))
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    b = b.repartition(n, FILE, BLOCK)
     prev = F.lag(OFFSET).over(_within_block())
     return (b.withColumn("_prev", prev)
             .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col(OFFSET)))

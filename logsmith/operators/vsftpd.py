@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsmith.functions.text import WS, strip_ws, tokens
+from logsmith.functions.text import WS, evaluate_once, strip_ws, tokens
 from logsmith.functions.timestamps import parse_ftp_time
 from logsmith.operators.lines import carry_forward
 
@@ -90,29 +90,31 @@ def event_time(line: Column) -> Column:
     return parse_ftp_time(strip_ws(before_pid))
 
 
-def sessionize(df: DataFrame) -> DataFrame:
-    """Add ``_user`` (carried name, NULL before any) and ``ip`` per line."""
-    line = F.col("line")
-    name = named_user(line)
-    candidate = F.when(name != "anonymous", name)
-    client = F.when(line.rlike(CLIENT), F.regexp_extract(line, CLIENT, 1))
-    keep = ~(~line.rlike(USER_TAG) & line.contains("USER ") & (name.isNull() | (name == "")))
-    out = carry_forward(df.filter(keep), {"_user": candidate, "_ip": client})
-    return out.withColumn("ip", F.coalesce(F.col("_ip"), F.lit(""))).drop("_ip")
-
-
 def parse_vsftpd_lines(df: DataFrame) -> DataFrame:
-    """FTP event rows of cleaned vsftpd lines (copies allowed)."""
-    s = sessionize(df)
+    """FTP event rows of cleaned vsftpd lines (copies allowed).
+
+    Everything a line gives on its own (time, action, file, raw details,
+    named user, client) is computed before the ordered pass, so only those
+    results travel through the per-file shuffle.
+    """
     line = F.col("line")
-    idx = marker_index(line)
+    base = evaluate_once(df, "_idx", marker_index(line))
+    idx = F.col("_idx")
+    name = named_user(line)
+    local = base.select(
+        "file_id", "line_offset",
+        event_time(line).alias("ts"), action_of(idx).alias("action"), file_of(line, idx).alias("file_path"),
+        raw_details(line).alias("_details"),
+        F.when(name != "anonymous", name).alias("_cand"),
+        F.when(line.rlike(CLIENT), F.regexp_extract(line, CLIENT, 1)).alias("_client"),
+        (~line.rlike(USER_TAG) & line.contains("USER ") & ((name == "") | name.isNull())).alias("_skip"),
+    )
+    carried = carry_forward(local.filter(~F.col("_skip")), {"_user": F.col("_cand"), "_ip": F.col("_client")})
     user = F.col("_user")
-    details = raw_details(line)
+    details = F.col("_details")
     details = F.when(user.isNotNull(), F.replace(details, F.concat(F.lit("["), user, F.lit("] ")), F.lit("")))\
         .otherwise(details)
-    return s.select(
-        "file_id", "line_offset", event_time(line).alias("ts"),
-        F.coalesce(user, F.lit("anonymous")).alias("username"), "ip",
-        action_of(idx).alias("action"), file_of(line, idx).alias("file_path"),
-        strip_ws(details).alias("details"),
+    return carried.select(
+        "file_id", "line_offset", "ts", F.coalesce(user, F.lit("anonymous")).alias("username"),
+        F.coalesce(F.col("_ip"), F.lit("")).alias("ip"), "action", "file_path", strip_ws(details).alias("details"),
     )

@@ -27,7 +27,7 @@ from logsmith.operators import errorlog as E
 from logsmith.operators import vsftpd as V
 from logsmith.operators import xferlog as X
 from logsmith.operators.lines import cleaned
-from logsmith.sources.tables import LINE_TABLES, read_table, uploads
+from logsmith.sources.tables import LINE_TABLES, distinct_lines, read_table, uploads
 from logsmith.session import checkpoint_dir
 
 # Event table and parser of each log type.
@@ -76,10 +76,21 @@ def parse_by_type(lines: DataFrame, types: DataFrame, log_type: str) -> DataFram
     if log_type != D.FTP_LOG:
         # Stateless parsers read each line once; the vsftpd parser drops
         # copies inside its ordered pass.
-        mine = mine.distinct()
+        mine = distinct_lines(mine)
     return parse(cleaned(mine)).select(*cols)
 
 
+def write_events(rows: DataFrame, path: str) -> None:
+    """Write event rows, replacing the partitions of the files they belong to.
+
+    The rebalance hint lets adaptive execution size the write tasks by data
+    volume and split a hot (date, file) partition over several tasks, so one
+    large file neither lands in one task nor leaves a file per task and date.
+    """
+    (rows.hint("rebalance", "event_date", "file_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("event_date", "file_id").parquet(path))
+
+
 def _event_columns(df: DataFrame) -> DataFrame:
     return (df.withColumn("ingest_ts", F.current_timestamp())
             .withColumn("event_date", F.to_date("ts")))
@@ -111,9 +122,7 @@ def ingest_frames(spark: SparkSession, lines: DataFrame, files: DataFrame, wareh
     todo = types if done is None else types.join(done, "file_id", "left_anti")
 
     for log_type, table in EVENT_TABLES.items():
-        rows = _event_columns(parse_by_type(lines, todo, log_type))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("event_date", "file_id").parquet(os.path.join(warehouse, table)))
+        write_events(_event_columns(parse_by_type(lines, todo, log_type)), os.path.join(warehouse, table))
 
     (todo.filter(F.col("log_type").isNotNull()).select("file_id", "log_type")
      .withColumn("loaded_at", F.current_timestamp())

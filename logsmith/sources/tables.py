@@ -69,10 +69,26 @@ def records(spark: SparkSession, root: str, kind: str, columns: list[str] | None
     return df.select(*cols).distinct()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count (sized for the data by its owner)."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def distinct_lines(df: DataFrame) -> DataFrame:
+    """Each ``(file_id, line_offset)`` once, spread over the session's partitions.
+
+    Parsing after this shuffle is regex-heavy CPU work, so the partition
+    count is fixed to the session's setting rather than left to size-based
+    coalescing, which would pack small inputs into one or two tasks.
+    """
+    n = shuffle_partitions(df.sparkSession)
+    return df.repartition(n, "file_id", "line_offset").distinct()
+
+
 def lines(spark: SparkSession, root: str, kind: str) -> DataFrame:
     """Raw lines of one line table, each ``(file_id, line_offset)`` once."""
     df = read_table(spark, root, LINE_TABLES[kind]).select("file_id", "line_offset", "line")
-    return df.distinct()
+    return distinct_lines(df)
 
 
 def all_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +103,7 @@ def all_lines(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, t).select("file_id", "line_offset", "line")
         for t in LINE_TABLES.values()
     ]
-    return reduce(DataFrame.unionByName, parts).distinct()
+    return distinct_lines(reduce(DataFrame.unionByName, parts))
 
 
 def uploads(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsmith.operators import detect as D
-from logsmith.plans.ingest import EVENT_TABLES, _event_columns, parse_by_type, summary
+from logsmith.plans.ingest import EVENT_TABLES, _event_columns, parse_by_type, summary, write_events
 from logsmith.session import checkpoint_dir
 from logsmith.sources.tables import LINE_TABLES, uploads
 
@@ -54,9 +54,7 @@ def batch_writer(spark: SparkSession, root: str, warehouse: str):
         lines = staged.join(touched, "file_id", "left_semi")
         types = D.detect_formats(lines, uploads(spark, root)).checkpoint(eager=True)
         for log_type, table in EVENT_TABLES.items():
-            rows = _event_columns(parse_by_type(lines, types, log_type))
-            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("event_date", "file_id").parquet(os.path.join(warehouse, table)))
+            write_events(_event_columns(parse_by_type(lines, types, log_type)), os.path.join(warehouse, table))
 
     return write
 
