@@ -73,24 +73,32 @@ def carry_forward(df: DataFrame, values: dict[str, Column], block_bytes: int = B
     line sets nothing).  Each output is the last candidate at or before the
     line in offset order within its file, NULL before the first one.  Files
     never pass values to each other.  ``df`` may hold copies of a line.
+
+    Two passes over the input: the lines, shuffled by block and scanned in
+    offset order, give the running value inside each block; a partial
+    aggregate gives each block's last candidate (copies do not change a
+    maximum, so this pass needs no de-duplication and its shuffle carries
+    one row per task and block).  A scan over the blocks of each file then
+    gives the value entering every block.
     """
-    b = blocked(df, block_bytes)
-    upto = _within_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    src = df.withColumn(BLOCK, F.floor(F.col(OFFSET) / F.lit(block_bytes)).cast("bigint"))
     for name, cand in values.items():
-        b = b.withColumn(f"_c_{name}", cand)
-        b = b.withColumn(f"_in_{name}", F.last(f"_c_{name}", ignorenulls=True).over(upto))
+        src = src.withColumn(f"_c_{name}", cand)
 
-    # Last candidate of each block: one row per block.
     last_in_block = [
         F.max(F.when(F.col(f"_c_{n}").isNotNull(), F.struct(F.col(OFFSET), F.col(f"_c_{n}").alias("v"))))
         .getField("v").alias(f"_b_{n}")
         for n in values
     ]
-    per_block = b.groupBy(FILE, BLOCK).agg(*last_in_block)
+    per_block = src.groupBy(FILE, BLOCK).agg(*last_in_block)
     before = Window.partitionBy(FILE).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     entering = per_block.select(
         FILE, BLOCK, *[F.last(f"_b_{n}", ignorenulls=True).over(before).alias(f"_e_{n}") for n in values])
 
+    b = blocked(src.drop(BLOCK), block_bytes)
+    upto = _within_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for name in values:
+        b = b.withColumn(f"_in_{name}", F.last(f"_c_{name}", ignorenulls=True).over(upto))
     out = b.join(entering, [FILE, BLOCK], "left")
     for name in values:
         out = out.withColumn(name, F.coalesce(F.col(f"_in_{name}"), F.col(f"_e_{name}")))

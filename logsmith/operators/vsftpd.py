@@ -93,28 +93,28 @@ def event_time(line: Column) -> Column:
 def parse_vsftpd_lines(df: DataFrame) -> DataFrame:
     """FTP event rows of cleaned vsftpd lines (copies allowed).
 
-    Everything a line gives on its own (time, action, file, raw details,
-    named user, client) is computed before the ordered pass, so only those
-    results travel through the per-file shuffle.
+    Only the two carried candidates (named user, client address) are
+    computed before the per-file ordered pass; everything else a line gives
+    on its own (time, action, file, details) is computed once, after the
+    carry, in the parallel stage that joins the carried values back.
     """
     line = F.col("line")
-    base = evaluate_once(df, "_idx", marker_index(line))
+    named = evaluate_once(df, "_name", named_user(line))
+    name = F.col("_name")
+    skip = ~line.rlike(USER_TAG) & line.contains("USER ") & ((name == "") | name.isNull())
+    lines = named.filter(~skip)
+    carried = carry_forward(lines, {
+        "_user": F.when(name != "anonymous", name),
+        "_ip": F.when(line.rlike(CLIENT), F.regexp_extract(line, CLIENT, 1)),
+    })
+    with_idx = evaluate_once(carried, "_idx", marker_index(line))
     idx = F.col("_idx")
-    name = named_user(line)
-    local = base.select(
-        "file_id", "line_offset",
-        event_time(line).alias("ts"), action_of(idx).alias("action"), file_of(line, idx).alias("file_path"),
-        raw_details(line).alias("_details"),
-        F.when(name != "anonymous", name).alias("_cand"),
-        F.when(line.rlike(CLIENT), F.regexp_extract(line, CLIENT, 1)).alias("_client"),
-        (~line.rlike(USER_TAG) & line.contains("USER ") & ((name == "") | name.isNull())).alias("_skip"),
-    )
-    carried = carry_forward(local.filter(~F.col("_skip")), {"_user": F.col("_cand"), "_ip": F.col("_client")})
     user = F.col("_user")
-    details = F.col("_details")
+    details = raw_details(line)
     details = F.when(user.isNotNull(), F.replace(details, F.concat(F.lit("["), user, F.lit("] ")), F.lit("")))\
         .otherwise(details)
-    return carried.select(
-        "file_id", "line_offset", "ts", F.coalesce(user, F.lit("anonymous")).alias("username"),
-        F.coalesce(F.col("_ip"), F.lit("")).alias("ip"), "action", "file_path", strip_ws(details).alias("details"),
+    return with_idx.select(
+        "file_id", "line_offset", event_time(line).alias("ts"),
+        F.coalesce(user, F.lit("anonymous")).alias("username"), F.coalesce(F.col("_ip"), F.lit("")).alias("ip"),
+        action_of(idx).alias("action"), file_of(line, idx).alias("file_path"), strip_ws(details).alias("details"),
     )

@@ -26,6 +26,7 @@ from logsmith.operators import detect as D
 from logsmith.operators import errorlog as E
 from logsmith.operators import vsftpd as V
 from logsmith.operators import xferlog as X
+from logsmith.functions.text import clean_line
 from logsmith.operators.lines import cleaned
 from logsmith.sources.tables import LINE_TABLES, distinct_lines, read_table, uploads
 from logsmith.session import checkpoint_dir
@@ -41,11 +42,17 @@ PARSERS = {
 MANIFEST = "_loaded_files"
 
 
-def raw_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Raw lines of all four line tables (copies still present)."""
+def raw_lines(spark: SparkSession, root: str, sources: list[str] | None = None) -> DataFrame:
+    """Raw lines of the line tables (copies still present), tagged by table.
+
+    ``_source`` names the table a line came from.  It is a literal per
+    union branch, so a filter on it removes whole tables from the scan.
+    """
     from functools import reduce
 
-    parts = [read_table(spark, root, t).select("file_id", "line_offset", "line") for t in LINE_TABLES.values()]
+    names = list(LINE_TABLES.values()) if sources is None else sources
+    parts = [read_table(spark, root, t).select("file_id", "line_offset", "line", F.lit(t).alias("_source"))
+             for t in names]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -104,25 +111,40 @@ def _loaded(spark: SparkSession, warehouse: str) -> DataFrame | None:
         return None
 
 
-def ingest_frames(spark: SparkSession, lines: DataFrame, files: DataFrame, warehouse: str) -> DataFrame:
+def ingest_frames(spark: SparkSession, lines: DataFrame, files: DataFrame, warehouse: str,
+                  lines_of=None) -> DataFrame:
     """Load every admitted, not yet loaded file into ``warehouse``.
 
     ``lines`` holds raw ``file_id, line_offset, line`` rows (copies
     allowed) and ``files`` the upload rows (``file_id, file_name, path``).
-    Returns one row per admitted file with lines: ``file_id, log_type,
-    n_lines`` (non-empty lines) and ``n_rows`` (rows written by this run).
+    ``lines_of(sources)``, when given, returns the lines of only the named
+    sources (``_source`` values of ``lines``), so each format's parse reads
+    just the inputs that hold files of that format.  Returns one row per
+    admitted file with lines: ``file_id, log_type, n_lines`` (non-empty
+    lines) and ``n_rows`` (rows written by this run).
     """
     admitted = D.admission(files).filter("admitted").select("file_id")
     with_lines = lines.select("file_id").distinct().join(admitted, "file_id", "left_semi")
-    types = (D.detect_formats(lines.join(with_lines, "file_id", "left_semi"), files)
-             .join(with_lines, "file_id", "right"))
+    detected = D.detect_formats(lines.join(with_lines, "file_id", "left_semi"), files)
+    if "_source" in lines.columns:
+        source_of = lines.groupBy("file_id").agg(F.min("_source").alias("_source"))
+        detected = detected.join(source_of, "file_id", "left")
+    else:
+        detected = detected.withColumn("_source", F.lit(None).cast("string"))
     checkpoint_dir(spark)
-    types = types.checkpoint(eager=True)
+    types = detected.join(with_lines, "file_id", "right").checkpoint(eager=True)
     done = _loaded(spark, warehouse)
     todo = types if done is None else types.join(done, "file_id", "left_anti")
 
+    # Which inputs hold files of each format: at most (formats x sources) rows.
+    plan = {}
+    for row in todo.filter(F.col("log_type").isNotNull()).select("log_type", "_source").distinct().collect():
+        plan.setdefault(row["log_type"], set()).add(row["_source"])
     for log_type, table in EVENT_TABLES.items():
-        write_events(_event_columns(parse_by_type(lines, todo, log_type)), os.path.join(warehouse, table))
+        if log_type not in plan:
+            continue
+        src = lines if lines_of is None or None in plan[log_type] else lines_of(sorted(plan[log_type]))
+        write_events(_event_columns(parse_by_type(src, todo, log_type)), os.path.join(warehouse, table))
 
     (todo.filter(F.col("log_type").isNotNull()).select("file_id", "log_type")
      .withColumn("loaded_at", F.current_timestamp())
@@ -132,7 +154,8 @@ def ingest_frames(spark: SparkSession, lines: DataFrame, files: DataFrame, wareh
 
 def ingest(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
     """Load the line tables and upload list stored in ``root``."""
-    return ingest_frames(spark, raw_lines(spark, root), uploads(spark, root), warehouse)
+    return ingest_frames(spark, raw_lines(spark, root), uploads(spark, root), warehouse,
+                         lines_of=lambda sources: raw_lines(spark, root, sources))
 
 
 def ingest_files(spark: SparkSession, paths: str | list[str], warehouse: str) -> DataFrame:
@@ -146,8 +169,11 @@ def ingest_files(spark: SparkSession, paths: str | list[str], warehouse: str) ->
 def summary(spark: SparkSession, lines: DataFrame, warehouse: str, files: DataFrame,
             loaded: DataFrame) -> DataFrame:
     """Per-file line counts for ``files`` and rows written for ``loaded``."""
-    clean = cleaned(lines.distinct()).join(files.select("file_id"), "file_id", "left_semi")
-    n_lines = clean.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"))
+    # Only ids travel: copies share their text, so the flag is the same.
+    nonempty = clean_line(F.col("line")) != ""
+    ids = (lines.filter(nonempty).select("file_id", "line_offset").distinct()
+           .join(files.select("file_id"), "file_id", "left_semi"))
+    n_lines = ids.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"))
     written = None
     for table in EVENT_TABLES.values():
         path = os.path.join(warehouse, table)
