@@ -183,3 +183,130 @@ FTP_SESSIONIZE_SQL = (
     "OVER w, 'anonymous') AS username, coalesce(last_value(nullif(client, '') IGNORE NULLS) OVER w, '') AS ip "
     "FROM n WINDOW w AS (PARTITION BY file_id ORDER BY line_offset ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
 )
+
+_MONTHS_SQL = "['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec']"
+_ACCESS_GROUPS = ", ".join(f"'g{i}'" for i in range(1, 13))
+
+
+def _ts_sql(y: str, mo: str, d: str, h: str, mi: str, s: str, frac: str | None = None) -> str:
+    base = (f"try_strptime({y} || '-' || {mo} || '-' || {d} || ' ' || {h} || ':' || {mi} || ':' || {s}, "
+            "'%Y-%m-%d %H:%M:%S')")
+    if frac is None:
+        return base
+    return f"({base} + to_microseconds(coalesce(TRY_CAST(rpad({frac}, 6, '0') AS BIGINT), 0)))"
+
+
+_SLASH_SQL = ("^(?i)([0-9]{1,2})/(" + "|".join(["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep",
+                                                 "oct", "nov", "dec"]) + ")/([0-9]{4}):([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$")
+
+
+def _access_ts_sql(date: str, time: str) -> str:
+    text = f"({date} || ':' || {time})"
+    g = f"regexp_extract({text}, '{_SLASH_SQL}', ['d','mo','y','h','mi','s'])"
+    strict = (f"CASE WHEN regexp_matches({text}, '{_SLASH_SQL}') THEN "
+              + _ts_sql(f"{g}.y", f"list_position({_MONTHS_SQL}, lower({g}.mo))", f"{g}.d", f"{g}.h", f"{g}.mi",
+                        f"{g}.s") + " END")
+    loose_pat = "^([0-9]+)/([^/]*)/([0-9]+)$"
+    lg = f"regexp_extract({date}, '{loose_pat}', ['d','mo','y'])"
+    hms = f"string_split({time}, ':')"
+    exact = "list_position(['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'], " + lg + ".mo)"
+    loose = (f"CASE WHEN regexp_matches({date}, '{loose_pat}') AND len({hms}) = 3 THEN "
+             + _ts_sql(f"lpad(CAST(TRY_CAST({lg}.y AS INTEGER) AS VARCHAR), 4, '0')", f"coalesce({exact}, 1)",
+                       f"CAST(TRY_CAST({lg}.d AS INTEGER) AS VARCHAR)",
+                       f"CAST(TRY_CAST({hms}[1] AS INTEGER) AS VARCHAR)",
+                       f"CAST(TRY_CAST({hms}[2] AS INTEGER) AS VARCHAR)",
+                       f"CAST(TRY_CAST({hms}[3] AS INTEGER) AS VARCHAR)") + " END")
+    return f"coalesce({strict}, {loose})"
+
+
+_ACCESS_MATCH = (
+    "WITH c AS (SELECT * FROM " + _clean_lines_sql(["access_lines"]) + "), "
+    f"m AS (SELECT file_id, line_offset, line, regexp_matches(line, '^(?:{A.ACCESS_PATTERN})') AS hit, "
+    f"regexp_extract(line, '^(?:{A.ACCESS_PATTERN})', [{_ACCESS_GROUPS}]) AS g, "
+    f"regexp_split_to_array(line, '{_WS}+') AS t FROM c)"
+)
+_LOOSE_POS = ("list_min(list_filter([list_position(t, 'GET'), list_position(t, 'POST'), list_position(t, 'PUT'), "
+              "list_position(t, 'DELETE'), list_position(t, 'HEAD')], lambda x: x IS NOT NULL))")
+PARSE_ACCESS_SQL = (
+    _ACCESS_MATCH + ", strict AS (SELECT file_id, line_offset, g.g1 AS ip, "
+    + _access_ts_sql("g.g2", "g.g3") + " AS ts, g.g5 AS method, g.g6 AS path, g.g7 AS protocol, "
+    "TRY_CAST(g.g8 AS INTEGER) AS status, CASE WHEN g.g9 = '-' THEN 0 ELSE TRY_CAST(g.g9 AS BIGINT) END AS bytes_sent, "
+    "g.g10 AS referer, g.g11 AS user_agent, CASE WHEN g.g12 = '' THEN 0.0 ELSE TRY_CAST(g.g12 AS DOUBLE) END "
+    "AS response_time, 'pattern' AS parse_path FROM m WHERE hit AND regexp_matches(g.g9, '^([0-9]+|-)$')), "
+    f"loose AS (SELECT file_id, line_offset, t[1] AS ip, NULL::TIMESTAMP AS ts, {_LOOSE_POS} AS pos, "
+    "coalesce(list_filter(t, lambda x: regexp_matches(x, '^[0-9]{3}$'))[1], '0') AS st, t FROM m "
+    "WHERE NOT hit AND len(t) >= 10) "
+    "SELECT * FROM strict UNION ALL SELECT file_id, line_offset, ip, ts, coalesce(t[pos], 'UNKNOWN'), "
+    "coalesce(CASE WHEN pos IS NOT NULL THEN t[pos + 1] END, '/'), "
+    "coalesce(CASE WHEN pos IS NOT NULL THEN t[pos + 2] END, 'HTTP/1.1'), TRY_CAST(st AS INTEGER), 0::BIGINT, '', '', "
+    "0.0, 'fallback' FROM loose"
+)
+PARSE_ACCESS_FALLBACK_SQL = f"SELECT * FROM ({PARSE_ACCESS_SQL}) WHERE parse_path = 'fallback'"
+TS_ACCESS_SQL = (
+    _ACCESS_MATCH + ", r AS (SELECT file_id, line_offset, " + _access_ts_sql("g.g2", "g.g3")
+    + " AS ts FROM m WHERE hit) SELECT file_id, line_offset, ts, ts IS NOT NULL AS ts_ok FROM r"
+)
+
+_ERROR_MATCH = (
+    "WITH c AS (SELECT * FROM " + _clean_lines_sql(["error_lines"]) + "), "
+    f"m AS (SELECT file_id, line_offset, regexp_extract(line, '^(?:{E.ERROR_PATTERN})', "
+    "['d','mod','lvl','pid','tid','msg']) AS g FROM c "
+    f"WHERE regexp_matches(line, '^(?:{E.ERROR_PATTERN})'))"
+)
+ERROR_CODE_SQL = (
+    "WITH c AS (SELECT * FROM " + _clean_lines_sql(["error_lines"]) + ") "
+    f"SELECT file_id, line_offset, CASE WHEN regexp_matches(line, '^(?:{E.ERROR_PATTERN})') THEN "
+    f"regexp_extract(regexp_extract(line, '^(?:{E.ERROR_PATTERN})', 6), '{E.CODE_PATTERN}', 1) ELSE '' END "
+    "AS error_code FROM c"
+)
+ERROR_CLIENT_SQL = (
+    _ERROR_MATCH + " SELECT file_id, line_offset, CASE WHEN regexp_matches(g.msg, '\\[client ([^\\]]+)\\]') THEN "
+    "split_part(regexp_extract(g.msg, '\\[client ([^\\]]+)\\]', 1), ':', 1) ELSE '' END AS client, "
+    "CASE WHEN regexp_matches(g.msg, '\\[client ([^\\]]+)\\]') THEN regexp_replace(g.msg, "
+    "'\\[client [^\\]]+\\] ', '', 'g') ELSE g.msg END AS message FROM m"
+)
+ERROR_FILE_LINE_SQL = (
+    _ERROR_MATCH + f" SELECT file_id, line_offset, CASE WHEN regexp_matches(g.msg, '{E.FILE_LINE_PATTERN}') THEN "
+    f"regexp_extract(g.msg, '{E.FILE_LINE_PATTERN}', 1) ELSE '' END AS source_file, "
+    f"coalesce(CASE WHEN regexp_matches(g.msg, '{E.FILE_LINE_PATTERN}') THEN "
+    f"TRY_CAST(regexp_extract(g.msg, '{E.FILE_LINE_PATTERN}', 2) AS INTEGER) END, 0) AS source_line FROM m"
+)
+_SYSLOG_SQL = ("^(?i)(?:mon|tue|wed|thu|fri|sat|sun)" + _WS + "+(" + "|".join(
+    ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]) + ")" + _WS
+    + "+([0-9]{1,2})" + _WS + "+([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})(\\.[0-9]{1,6})?" + _WS + "+([0-9]{4})$")
+_ISO_SQL = ("^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + _WS
+            + "+([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})(\\.[0-9]{1,6})?$")
+
+
+def _time_text_sql(text: str, fractions: bool) -> str:
+    sg = f"regexp_extract({text}, '{_SYSLOG_SQL}', ['mo','d','h','mi','s','f','y'])"
+    ig = f"regexp_extract({text}, '{_ISO_SQL}', ['y','mo','d','h','mi','s','f'])"
+    sf = f"substr({sg}.f, 2)" if fractions else None
+    isf = f"substr({ig}.f, 2)" if fractions else None
+    syslog_ok = f"regexp_matches({text}, '{_SYSLOG_SQL}')" + ("" if fractions else f" AND {sg}.f = ''")
+    iso_ok = f"regexp_matches({text}, '{_ISO_SQL}')" + ("" if fractions else f" AND {ig}.f = ''")
+    syslog = (f"CASE WHEN {syslog_ok} THEN "
+              + _ts_sql(f"{sg}.y", f"list_position({_MONTHS_SQL}, lower({sg}.mo))", f"{sg}.d", f"{sg}.h",
+                        f"{sg}.mi", f"{sg}.s", sf) + " END")
+    iso = (f"CASE WHEN {iso_ok} THEN "
+           + _ts_sql(f"{ig}.y", f"{ig}.mo", f"{ig}.d", f"{ig}.h", f"{ig}.mi", f"{ig}.s", isf) + " END")
+    return f"coalesce({syslog}, {iso})"
+
+
+TS_ERROR_SQL = (
+    _ERROR_MATCH + ", r AS (SELECT file_id, line_offset, CASE WHEN regexp_matches(g.d, '" + _WS + "') THEN "
+    + _time_text_sql("g.d", True) + " END AS ts FROM m) SELECT file_id, line_offset, ts, ts IS NOT NULL AS ts_ok FROM r"
+)
+_SLASH_FTP_SQL = _SLASH_SQL
+TS_FTP_SQL = (
+    "WITH c AS (SELECT * FROM " + _clean_lines_sql(["vsftpd_lines"]) + "), "
+    "b AS (SELECT file_id, line_offset, regexp_replace(CASE WHEN contains(line, '[pid') THEN "
+    f"split_part(line, '[pid', 1) ELSE line END, '^{_WS}+|{_WS}+$', '', 'g') AS x FROM c), "
+    "r AS (SELECT file_id, line_offset, coalesce(" + _time_text_sql("x", False)
+    + f", CASE WHEN regexp_matches(x, '{_SLASH_FTP_SQL}') THEN "
+    + _ts_sql(f"regexp_extract(x, '{_SLASH_FTP_SQL}', 3)",
+              f"list_position({_MONTHS_SQL}, lower(regexp_extract(x, '{_SLASH_FTP_SQL}', 2)))",
+              f"regexp_extract(x, '{_SLASH_FTP_SQL}', 1)", f"regexp_extract(x, '{_SLASH_FTP_SQL}', 4)",
+              f"regexp_extract(x, '{_SLASH_FTP_SQL}', 5)", f"regexp_extract(x, '{_SLASH_FTP_SQL}', 6)")
+    + " END) AS ts FROM b) SELECT file_id, line_offset, ts, ts IS NOT NULL AS ts_ok FROM r"
+)

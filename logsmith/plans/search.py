@@ -124,3 +124,7 @@ SEARCH_FIELD_SQL = (
     "(SELECT DISTINCT record_id, ts FROM access_records WHERE CAST(path AS VARCHAR) ILIKE '%login%')) "
     "WHERE position <= 50"
 )
+SEARCH_HIGHLIGHT_SQL = " UNION ALL ".join(
+    f"SELECT record_id, '{c}' AS column, regexp_replace({_cell_sql(c)}, '(?i)admin', '<mark>\\0</mark>', 'g') "
+    f"AS marked FROM (SELECT DISTINCT record_id, {c if c != 'ts' else 'ts'} FROM access_records)"
+    for c in SHOWN["access"])

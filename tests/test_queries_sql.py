@@ -53,6 +53,15 @@ CASES = [
     (parsing.scan_lines, parsing.SCAN_LINES_SQL),
     (parsing.ftp_action, parsing.FTP_ACTION_SQL),
     (parsing.ftp_sessionize, parsing.FTP_SESSIONIZE_SQL),
+    (parsing.parse_access, parsing.PARSE_ACCESS_SQL),
+    (parsing.parse_access_fallback, parsing.PARSE_ACCESS_FALLBACK_SQL),
+    (parsing.ts_access, parsing.TS_ACCESS_SQL),
+    (parsing.error_code, parsing.ERROR_CODE_SQL),
+    (parsing.error_client, parsing.ERROR_CLIENT_SQL),
+    (parsing.error_file_line, parsing.ERROR_FILE_LINE_SQL),
+    (parsing.ts_error, parsing.TS_ERROR_SQL),
+    (parsing.ts_ftp, parsing.TS_FTP_SQL),
+    (search.search_highlight, search.SEARCH_HIGHLIGHT_SQL),
 ]
 
 
@@ -63,7 +72,8 @@ def test_query_matches_sql(spark, sf001, query, sql):
 
 ODD = [c for c in CASES if c[0].__name__ in {
     "alert_http", "alert_feed", "text_access", "win_day", "page_access", "table_counts", "panel_share",
-    "report_bundle_access", "report_bundle_ftp", "scan_lines", "ftp_sessionize", "admit_files"}]
+    "report_bundle_access", "report_bundle_ftp", "scan_lines", "ftp_sessionize", "admit_files",
+    "parse_access", "ts_access", "error_client", "ts_error", "ts_ftp"}]
 
 
 @pytest.mark.parametrize("query,sql", ODD, ids=[q.__name__ for q, _ in ODD])
