@@ -310,3 +310,139 @@ TS_FTP_SQL = (
               f"regexp_extract(x, '{_SLASH_FTP_SQL}', 5)", f"regexp_extract(x, '{_SLASH_FTP_SQL}', 6)")
     + " END) AS ts FROM b) SELECT file_id, line_offset, ts, ts IS NOT NULL AS ts_ok FROM r"
 )
+
+_XFER_KEYS = ["ts", "duration_s", "server", "remote_host", "size_bytes", "file_path", "transfer_type",
+              "special_action", "direction", "username", "service", "auth_method", "auth_user", "parse_path"]
+_G13 = ", ".join(f"'g{i}'" for i in range(1, 14))
+
+
+def _int0(x: str) -> str:
+    return f"coalesce(TRY_CAST({x} AS BIGINT), 0)"
+
+
+_XFER_TIME = _time_text_sql("{t}", False)
+PARSE_XFER_SQL = (
+    "WITH c AS (SELECT * FROM " + _clean_lines_sql(["xferlog_lines"]) + "), "
+    f"m AS (SELECT file_id, line_offset, line, regexp_matches(line, '^(?:{X.LAYOUT1})') AS one, "
+    f"regexp_extract(line, '^(?:{X.LAYOUT1})', [{_G13}]) AS a, "
+    f"regexp_matches(line, '^(?:{X.LAYOUT2})') AS two, regexp_extract(line, '^(?:{X.LAYOUT2})', [{_G13}]) AS b, "
+    f"regexp_split_to_array(line, '{_WS}+') AS t FROM c) "
+    "SELECT file_id, line_offset, " + _XFER_TIME.replace("{t}", "a.g1") + f", {_int0('a.g2')}, a.g3, a.g3, "
+    f"{_int0('a.g4')}, a.g5, upper(a.g6), a.g7, CASE WHEN lower(a.g8) = 'i' THEN 'IN' ELSE 'OUT' END, a.g10, a.g11, "
+    "a.g12, a.g10, 'pattern' FROM m WHERE one UNION ALL "
+    "SELECT file_id, line_offset, " + _XFER_TIME.replace("{t}", "b.g1") + f", {_int0('b.g2')}, b.g3, b.g4, "
+    f"{_int0('b.g5')}, b.g6, b.g7, b.g8, b.g9, b.g10, b.g11, b.g12, b.g13, 'alt' FROM m WHERE NOT one AND two "
+    "UNION ALL SELECT file_id, line_offset, " + _XFER_TIME.replace("{t}", "array_to_string(t[1:5], ' ')")
+    + f", {_int0('t[6]')}, t[7], t[7], {_int0('t[8]')}, t[9], upper(t[10]), t[11], "
+    "CASE WHEN lower(t[12]) = 'i' THEN 'IN' ELSE 'OUT' END, coalesce(t[13], 'unknown'), coalesce(t[14], 'ftp'), "
+    "'password', coalesce(t[13], 'unknown'), 'tokens' FROM m WHERE NOT one AND NOT two AND len(t) >= 12"
+)
+PARSE_XFER_SQL = f"SELECT * FROM ({PARSE_XFER_SQL}) AS x(file_id, line_offset, {', '.join(_XFER_KEYS)})"
+PARSE_XFER_ALT_SQL = f"SELECT * FROM ({PARSE_XFER_SQL}) WHERE parse_path = 'alt'"
+PARSE_XFER_TOKENS_SQL = f"SELECT * FROM ({PARSE_XFER_SQL}) WHERE parse_path = 'tokens'"
+
+_WORD_SQL = "[\\p{L}\\p{N}_]"
+_NONWORD_SQL = "[^\\p{L}\\p{N}_]"
+_IPV4_SQL = f"(?:^|{_NONWORD_SQL})((?:\\p{{Nd}}{{1,3}}\\.){{3}}\\p{{Nd}}{{1,3}})(?:$|{_NONWORD_SQL})"
+_NWC = _WS[:-1].replace("[", "[^", 1) + ":]"
+_LOOSE_FILES_SQL = [
+    ("'([^']+\\.(?:php|py|js|html))'", False),
+    ('"([^"]+\\.(?:php|py|js|html))"', False),
+    (f"{_WORD_SQL}(/{_NWC}+):(\\p{{Nd}}+)", True),
+    (f"{_WORD_SQL}(/{_NWC}+\\.(?:php|py|js|html))", False),
+]
+
+
+def _sqlq(p: str) -> str:
+    return p.replace("'", "''")
+
+
+def _loose_file_sql(line: str) -> tuple[str, str]:
+    src, num = "''", "0"
+    for pat, has_line in reversed(_LOOSE_FILES_SQL):
+        q = _sqlq(pat)
+        hit = f"regexp_matches({line}, '{q}')"
+        src = f"CASE WHEN {hit} THEN regexp_extract({line}, '{q}', 1) ELSE {src} END"
+        val = f"coalesce(TRY_CAST(regexp_extract({line}, '{q}', 2) AS INTEGER), 0)" if has_line else "0"
+        num = f"CASE WHEN {hit} THEN {val} ELSE {num} END"
+    return src, num
+
+
+_LSRC, _LNUM = _loose_file_sql("line")
+_CLIENT_TAG_SQL = "\\[client ([^\\]]+)\\]"
+PARSE_ERROR_SQL = (
+    "WITH c AS (SELECT * FROM " + _clean_lines_sql(["error_lines"]) + "), "
+    f"m AS (SELECT file_id, line_offset, line, regexp_matches(line, '^(?:{E.ERROR_PATTERN})') AS hit, "
+    f"regexp_extract(line, '^(?:{E.ERROR_PATTERN})', ['d','mod','lvl','pid','tid','msg']) AS g, "
+    "regexp_extract_all(line, '\\[([^\\n]*?)\\]', 1) AS br FROM c) "
+    "SELECT file_id, line_offset, CASE WHEN regexp_matches(g.d, '" + _WS + "') THEN "
+    + _time_text_sql("g.d", True) + " END AS ts, g.mod AS module, g.lvl AS level, "
+    "coalesce(CASE WHEN g.pid <> '' THEN TRY_CAST(g.pid AS BIGINT) END, 0) AS pid, g.tid AS tid, "
+    f"regexp_extract(g.msg, '{E.CODE_PATTERN}', 1) AS error_code, "
+    f"CASE WHEN regexp_matches(g.msg, '{_CLIENT_TAG_SQL}') THEN regexp_replace(g.msg, '\\[client [^\\]]+\\] ', '', 'g') "
+    "ELSE g.msg END AS message, "
+    f"CASE WHEN regexp_matches(g.msg, '{E.FILE_LINE_PATTERN}') THEN regexp_extract(g.msg, '{E.FILE_LINE_PATTERN}', 1) "
+    "ELSE '' END AS source_file, "
+    f"coalesce(CASE WHEN regexp_matches(g.msg, '{E.FILE_LINE_PATTERN}') THEN "
+    f"TRY_CAST(regexp_extract(g.msg, '{E.FILE_LINE_PATTERN}', 2) AS INTEGER) END, 0) AS source_line, "
+    f"CASE WHEN regexp_matches(g.msg, '{_CLIENT_TAG_SQL}') THEN split_part(regexp_extract(g.msg, '{_CLIENT_TAG_SQL}', 1), "
+    "':', 1) ELSE '' END AS client, 'pattern' AS parse_path FROM m WHERE hit UNION ALL "
+    "SELECT file_id, line_offset, CASE WHEN regexp_matches(br[1], '" + _WS + "') THEN "
+    + _time_text_sql("br[1]", True) + " END, CASE WHEN contains(br[2], ':') THEN split_part(br[2], ':', 1) ELSE '' END, "
+    "CASE WHEN contains(br[2], ':') THEN substr(br[2], strpos(br[2], ':') + 1) ELSE 'unknown' END, 0, '', '', "
+    f"CASE WHEN regexp_matches(line, '{_CLIENT_TAG_SQL}') THEN regexp_replace(line, '\\[client [^\\]]+\\] ', '', 'g') "
+    f"ELSE line END, {_LSRC}, {_LNUM}, "
+    f"CASE WHEN regexp_matches(line, '{_CLIENT_TAG_SQL}') THEN split_part(regexp_extract(line, '{_CLIENT_TAG_SQL}', 1), "
+    f"':', 1) ELSE coalesce(nullif(regexp_extract(line, '{_IPV4_SQL}', 1), ''), '') END, 'fallback' FROM m "
+    "WHERE NOT hit"
+)
+PARSE_ERROR_FALLBACK_SQL = f"SELECT * FROM ({PARSE_ERROR_SQL}) WHERE parse_path = 'fallback'"
+
+
+def _strip_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _after_sql(x: str, marker: str) -> str:
+    return f"substr({x}, strpos({x}, '{marker}') + {len(marker)})"
+
+
+def _file_case_sql() -> str:
+    parts = []
+    for i, (marker, _) in enumerate(V.ACTION_MARKERS, start=1):
+        if marker in V.COMMAND_MARKERS:
+            arg = _strip_sql(_after_sql("line", marker))
+            value = (f"CASE WHEN contains({arg}, '\"') THEN regexp_extract({arg}, '\"([^\"]+)\"', 1) "
+                     f"ELSE regexp_split_to_array({arg}, '{_WS}+')[1] END")
+        elif marker in V.TRANSFER_MARKERS:
+            value = "regexp_extract(line, '\"[^\"]+\", \"([^\"]+)\"', 1)"
+        else:
+            continue
+        parts.append(f"WHEN idx = {i} THEN {value}")
+    return "CASE " + " ".join(parts) + " ELSE '' END"
+
+
+_IDX_SQL = "CASE " + " ".join(
+    f"WHEN contains(line, '{m}') THEN {i}" for i, (m, _) in enumerate(V.ACTION_MARKERS, start=1)) + " ELSE 0 END"
+_ACTION_BY_IDX = "CASE " + " ".join(
+    f"WHEN idx = {i} THEN '{a}'" for i, (_, a) in enumerate(V.ACTION_MARKERS, start=1)) + " ELSE 'unknown' END"
+_RAW_DETAILS = (f"CASE WHEN contains(line, '[pid') THEN CASE WHEN contains({_after_sql('line', '[pid')}, ']') THEN "
+                + _strip_sql(_after_sql(_after_sql('line', '[pid'), ']')) + f" ELSE {_after_sql('line', '[pid')} END "
+                "ELSE line END")
+PARSE_FTP_SQL = (
+    "WITH c AS (SELECT * FROM " + _clean_lines_sql(["vsftpd_lines"]) + "), "
+    f"n AS (SELECT file_id, line_offset, line, CASE WHEN len({_TAGS}) > 0 THEN {_TAGS}[1] "
+    f"WHEN contains(line, 'USER ') THEN {_AFTER_USER} ELSE 'anonymous' END AS name, "
+    "regexp_extract(line, 'Client \"([^\"]+)\"', 1) AS client FROM c), "
+    "s AS (SELECT file_id, line_offset, line, last_value(CASE WHEN name <> 'anonymous' THEN name END IGNORE NULLS) "
+    "OVER w AS carried, coalesce(last_value(nullif(client, '') IGNORE NULLS) OVER w, '') AS ip FROM n "
+    "WINDOW w AS (PARTITION BY file_id ORDER BY line_offset ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)), "
+    f"i AS (SELECT *, {_IDX_SQL} AS idx, {_RAW_DETAILS} AS raw FROM s), "
+    "t AS (SELECT file_id, line_offset, ts FROM (" + TS_FTP_SQL + ")) "
+    "SELECT i.file_id, i.line_offset, t.ts, coalesce(carried, 'anonymous') AS username, ip, "
+    f"{_ACTION_BY_IDX} AS action, {_file_case_sql()} AS file_path, "
+    + _strip_sql("CASE WHEN carried IS NOT NULL THEN replace(raw, '[' || carried || '] ', '') ELSE raw END")
+    + " AS details FROM i JOIN t ON i.file_id = t.file_id AND i.line_offset = t.line_offset"
+)
+FTP_FILE_SQL = f"SELECT file_id, line_offset, file_path FROM ({PARSE_FTP_SQL})"
+FTP_DETAILS_SQL = f"SELECT file_id, line_offset, details FROM ({PARSE_FTP_SQL})"

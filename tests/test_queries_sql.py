@@ -62,6 +62,14 @@ CASES = [
     (parsing.ts_error, parsing.TS_ERROR_SQL),
     (parsing.ts_ftp, parsing.TS_FTP_SQL),
     (search.search_highlight, search.SEARCH_HIGHLIGHT_SQL),
+    (parsing.parse_xfer, parsing.PARSE_XFER_SQL),
+    (parsing.parse_xfer_alt, parsing.PARSE_XFER_ALT_SQL),
+    (parsing.parse_xfer_tokens, parsing.PARSE_XFER_TOKENS_SQL),
+    (parsing.parse_error, parsing.PARSE_ERROR_SQL),
+    (parsing.parse_error_fallback, parsing.PARSE_ERROR_FALLBACK_SQL),
+    (parsing.parse_ftp, parsing.PARSE_FTP_SQL),
+    (parsing.ftp_file, parsing.FTP_FILE_SQL),
+    (parsing.ftp_details, parsing.FTP_DETAILS_SQL),
 ]
 
 
@@ -73,7 +81,7 @@ def test_query_matches_sql(spark, sf001, query, sql):
 ODD = [c for c in CASES if c[0].__name__ in {
     "alert_http", "alert_feed", "text_access", "win_day", "page_access", "table_counts", "panel_share",
     "report_bundle_access", "report_bundle_ftp", "scan_lines", "ftp_sessionize", "admit_files",
-    "parse_access", "ts_access", "error_client", "ts_error", "ts_ftp"}]
+    "parse_access", "ts_access", "error_client", "ts_error", "ts_ftp", "parse_xfer", "parse_error", "parse_ftp"}]
 
 
 @pytest.mark.parametrize("query,sql", ODD, ids=[q.__name__ for q, _ in ODD])
