@@ -26,7 +26,7 @@ from logsmith.operators import detect as D
 from logsmith.operators import errorlog as E
 from logsmith.operators import vsftpd as V
 from logsmith.operators import xferlog as X
-from logsmith.functions.text import clean_line
+from logsmith.functions.text import WS, clean_line
 from logsmith.operators.lines import cleaned
 from logsmith.sources.tables import LINE_TABLES, distinct_lines, read_table, uploads
 from logsmith.session import checkpoint_dir
@@ -252,3 +252,30 @@ DETECT_BY_NAME_SQL = (
     "WHEN contains(lower(path), 'ftp') OR contains(lower(path), 'vsftpd') THEN 'ftp_log' END AS guess "
     "FROM upload_files"
 )
+
+
+def _any_sql(x: str, words: list[str]) -> str:
+    return "(" + " OR ".join(f"contains({x}, '{w}')" for w in words) + ")"
+
+
+_STRIP = "regexp_replace({x}, '^{ws}+|{ws}+$', '', 'g')"
+_LINES_UNION = " UNION ALL ".join(f"SELECT file_id, line_offset, line FROM {t}" for t in LINE_TABLES.values())
+_KEPT_LINE = _STRIP.format(x="replace(line, '�', '')", ws=WS)
+DETECT_SCORE_SQL = (
+    f"WITH l AS (SELECT DISTINCT file_id, line_offset, line FROM ({_LINES_UNION})), "
+    "r AS (SELECT file_id, line_offset, line, dense_rank() OVER (PARTITION BY file_id ORDER BY line_offset) AS rk "
+    "FROM l), "
+    f"k AS (SELECT file_id, {_KEPT_LINE} AS line FROM r WHERE rk <= 10 AND {_KEPT_LINE} <> ''), "
+    "s AS (SELECT file_id, CASE WHEN starts_with(line, '[') AND contains(line, ']') THEN "
+    "CASE WHEN regexp_matches(line, '\\[[^\\n]*?\\] \\[[^\\n]*?:[^\\n]*?\\]') THEN 2 "
+    f"WHEN {_any_sql('lower(line)', D.LEVEL_WORDS)} THEN 1 "
+    "WHEN contains(line, 'AH') AND regexp_matches(line, 'AH\\p{Nd}') THEN 1 ELSE 0 END ELSE 0 END AS e, "
+    f"CASE WHEN {_any_sql('line', D.ACCESS_MARKERS)} THEN 2 WHEN {_any_sql('line', D.STATUS_MARKERS)} THEN 1 "
+    "WHEN regexp_matches(line, '\\p{Nd}{1,3}\\.\\p{Nd}{1,3}\\.\\p{Nd}{1,3}\\.\\p{Nd}{1,3}') AND contains(line, '\"') "
+    "THEN 1 ELSE 0 END AS a, contains(line, '[') AS o, contains(line, ']') AS cl, "
+    "regexp_matches(line, '\\[pid \\p{Nd}') OR regexp_matches(line, '\\[[^\\n]*?:[^\\n]*?\\]') AS hint FROM k) "
+    "SELECT file_id, sum(e)::BIGINT AS error_score, sum(a)::BIGINT AS access_score, "
+    "CASE WHEN sum(e) > sum(a) THEN 'apache_error' WHEN sum(a) > sum(e) THEN 'apache_access' "
+    "WHEN sum(e) > 0 THEN 'apache_error' WHEN bool_or(o) AND bool_or(cl) AND bool_or(hint) THEN 'apache_error' "
+    "END AS verdict FROM s GROUP BY file_id"
+)

@@ -179,3 +179,26 @@ PAGE_INFO_SQL = (
 ACTIVE_TABLE_SQL = (
     f"SELECT table_name, n FROM ({_COUNTS_SQL}) WHERE n > 0 ORDER BY ord LIMIT 1"
 )
+
+
+def _auto_sql() -> str:
+    from logsmith.plans import reports as R
+
+    def part(panel, sql, label, rank="NULL::INTEGER"):
+        return (f"SELECT 'access' AS table_name, '{panel}' AS panel, CAST({label} AS VARCHAR) AS label, n, "
+                f"{rank} AS rank FROM ({sql})")
+
+    parts = [
+        part("acc_methods", R.ACC_METHODS_SQL, "method"), part("acc_status", R.ACC_STATUS_SQL, "status"),
+        part("acc_top_paths", R.ACC_TOP_PATHS_SQL, "path", "rank"),
+        part("acc_top_referers", R.ACC_TOP_REFERERS_SQL, "referer", "rank"),
+        part("acc_top_agents", R.ACC_TOP_AGENTS_SQL, "user_agent", "rank"),
+        part("acc_top_ips", R.ACC_TOP_IPS_SQL, "ip", "rank"),
+        part("acc_sizes", R.ACC_SIZES_SQL, "size_range", "ordinal"),
+        part("acc_by_day", R.ACC_BY_DAY_SQL, "strftime(day, '%Y-%m-%d')"),
+    ]
+    return " UNION ALL ".join(parts)
+
+
+# The automatic report when the access table holds records (it comes first).
+AUTO_REPORT_ACCESS_SQL = _auto_sql()

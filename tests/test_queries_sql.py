@@ -70,6 +70,8 @@ CASES = [
     (parsing.parse_ftp, parsing.PARSE_FTP_SQL),
     (parsing.ftp_file, parsing.FTP_FILE_SQL),
     (parsing.ftp_details, parsing.FTP_DETAILS_SQL),
+    (ingest.detect_score, ingest.DETECT_SCORE_SQL),
+    (listing.auto_report, listing.AUTO_REPORT_ACCESS_SQL),
 ]
 
 
