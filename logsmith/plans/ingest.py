@@ -163,7 +163,12 @@ def ingest_files(spark: SparkSession, paths: str | list[str], warehouse: str) ->
     from logsmith.sources.files import read_log_files
 
     lines, files = read_log_files(spark, paths)
-    return ingest_frames(spark, lines, files, warehouse)
+
+    def lines_of(sources: list[str]) -> DataFrame:
+        # Re-read only the files of one format; their paths are metadata.
+        return read_log_files(spark, sources)[0]
+
+    return ingest_frames(spark, lines, files, warehouse, lines_of=lines_of)
 
 
 def summary(spark: SparkSession, lines: DataFrame, warehouse: str, files: DataFrame,

@@ -18,7 +18,7 @@ def read_log_files(spark: SparkSession, paths: str | list[str]) -> tuple[DataFra
     """Lines and upload rows of the log files at ``paths`` (files or folders).
 
     Returns ``(lines, uploads)``: ``lines`` has ``file_id, line_offset,
-    line``; ``uploads`` has ``file_id, file_name, path, host, uploaded_at,
+    line`` and ``_source`` (the file's path); ``uploads`` has ``file_id, file_name, path, host, uploaded_at,
     uploader`` with the file's modification time as upload time.  The file
     id is a 64-bit hash of the full path.
     """
@@ -33,7 +33,7 @@ def read_log_files(spark: SparkSession, paths: str | list[str]) -> tuple[DataFra
     split = Window.partitionBy("path", "_start")
     keyed = raw.withColumn("line_offset", F.col("_start") + F.col("_row") - F.min("_row").over(split))
     keyed = keyed.withColumn("file_id", F.xxhash64("path"))
-    lines = keyed.select("file_id", "line_offset", "line")
+    lines = keyed.select("file_id", "line_offset", "line", F.col("path").alias("_source"))
     uploads = keyed.groupBy("file_id", "path", "file_name").agg(F.max("uploaded_at").alias("uploaded_at")).select(
         "file_id", "file_name", "path", F.lit(None).cast("string").alias("host"), "uploaded_at",
         F.lit(None).cast("string").alias("uploader"))
