@@ -7,6 +7,8 @@ export, written by Spark's tasks in parallel).
 
 from __future__ import annotations
 
+import os
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from logsmith.operators import panels as P
 from logsmith.plans.bundles import report_bundle
 from logsmith.plans.filters import report_condition
+from logsmith.session import checkpoint_dir
 from logsmith.sources.tables import records
 
 # Columns of the report sheet of each table, in sheet order.
@@ -33,12 +36,23 @@ def write_csv(df: DataFrame, out: str) -> None:
     df.write.mode("overwrite").option("header", True).csv(out)
 
 
+def export_folder(spark: SparkSession, out: str | None) -> str:
+    """``out``, or a new folder under the session's shared checkpoint folder."""
+    if out:
+        return out
+    return os.path.join(checkpoint_dir(spark), f"logsmith-export-{uuid.uuid4().hex}")
+
+
 def export_rows(spark: SparkSession, root: str, kind: str, text: str = "", mode: str = "all", start=None,
                 end=None, as_of=None, out: str | None = None) -> DataFrame:
+    """Filtered rows of one table with its sheet columns, written as CSV.
+
+    The rows go to ``out`` (a new folder under the checkpoint folder when not
+    given) and the same rows are returned.
+    """
     cond = report_condition(kind, text, mode, start, end, as_of, month_scope="year")
     df = records(spark, root, kind, SHEET_COLUMNS[kind], where=cond).select(*SHEET_COLUMNS[kind])
-    if out:
-        write_csv(df, out)
+    write_csv(df, export_folder(spark, out))
     return df
 
 
@@ -68,10 +82,15 @@ def export_xfer(spark: SparkSession, root: str, text: str = "", mode: str = "all
 
 def export_panels(spark: SparkSession, root: str, table: str = "access", text: str = "", mode: str = "all",
                   start=None, end=None, as_of=None, out: str | None = None) -> DataFrame:
-    """All report panels of one table (counts and statistics) for export."""
+    """All report panels of one table (counts and statistics) for export.
+
+    Writes the filtered rows to ``<out>/rows`` and the panels beside them to
+    ``<out>/panels``, both CSV with a header, and returns the panels.
+    """
+    folder = export_folder(spark, out)
+    export_rows(spark, root, table, text, mode, start, end, as_of, os.path.join(folder, "rows"))
     df = report_bundle(spark, root, table, text, mode, start, end, as_of).select("panel", "label", "n", "value")
-    if out:
-        write_csv(df, out)
+    write_csv(df, os.path.join(folder, "panels"))
     return df
 
 

@@ -146,3 +146,17 @@ def test_filtered_alerts_match_sql(spark, sf001):
     sql = sql.replace("WHERE coalesce(", "WHERE (coalesce(").replace(
         f" AND ({text})", f") AND ({text})")
     check(df, connect(sf001), sql)
+
+
+def test_export_writes_csv_with_header(spark, sf0001):
+    import tempfile
+
+    from logsmith.plans import export
+
+    out = tempfile.mkdtemp(prefix="export-", dir="/tmp")
+    panels = export.export_panels(spark, sf0001, "ftp", out=out)
+    back = spark.read.option("header", True).csv(os.path.join(out, "panels"))
+    assert back.columns == ["panel", "label", "n", "value"] and back.count() == panels.count()
+    rows = spark.read.option("header", True).csv(os.path.join(out, "rows"))
+    assert rows.columns == export.SHEET_COLUMNS["ftp"]
+    assert rows.count() == export.export_ftp(spark, sf0001, out=os.path.join(out, "again")).count()
