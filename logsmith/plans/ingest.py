@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,11 +141,16 @@ def ingest_frames(spark: SparkSession, lines: DataFrame, files: DataFrame, wareh
     plan = {}
     for row in todo.filter(F.col("log_type").isNotNull()).select("log_type", "_source").distinct().collect():
         plan.setdefault(row["log_type"], set()).add(row["_source"])
-    for log_type, table in EVENT_TABLES.items():
-        if log_type not in plan:
-            continue
+    def load(log_type: str) -> None:
         src = lines if lines_of is None or None in plan[log_type] else lines_of(sorted(plan[log_type]))
-        write_events(_event_columns(parse_by_type(src, todo, log_type)), os.path.join(warehouse, table))
+        write_events(_event_columns(parse_by_type(src, todo, log_type)),
+                     os.path.join(warehouse, EVENT_TABLES[log_type]))
+
+    # The four formats are independent jobs; submitting them together lets
+    # the scheduler fill the cluster while one format's job is small.
+    with ThreadPoolExecutor(max_workers=len(EVENT_TABLES)) as pool:
+        for done_job in [pool.submit(load, t) for t in EVENT_TABLES if t in plan]:
+            done_job.result()
 
     (todo.filter(F.col("log_type").isNotNull()).select("file_id", "log_type")
      .withColumn("loaded_at", F.current_timestamp())

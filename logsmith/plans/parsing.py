@@ -33,8 +33,16 @@ def raw_clean_lines(spark: SparkSession, root: str, kind: str) -> DataFrame:
 
 
 def scan_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Lines as every parser sees them, with their position in the file."""
-    return number_lines(cleaned(all_lines(spark, root))).select("file_id", "line_offset", "line", "seq")
+    """Lines as every parser sees them, with their position in the file.
+
+    The per-block ordering pass drops copies itself, so the raw union goes
+    straight into it: one shuffle of the lines, not two.
+    """
+    from functools import reduce
+
+    parts = [read_table(spark, root, t).select("file_id", "line_offset", "line") for t in LINE_TABLES.values()]
+    raw = reduce(DataFrame.unionByName, parts)
+    return number_lines(cleaned(raw)).select("file_id", "line_offset", "line", "seq")
 
 
 # ---------------------------------------------------------------- access
