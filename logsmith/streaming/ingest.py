@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ LINE_SCHEMA = "file_id bigint, line_offset bigint, line string"
 STAGED = "_staged"
 
 
-def line_stream(spark: SparkSession, folder: str, names: list[str], files_per_trigger: int = 1) -> DataFrame:
+def line_stream(spark: SparkSession, folder: str, names: list[str], files_per_trigger: int = 1000) -> DataFrame:
     """File stream of raw lines: Parquet files in ``folder`` named ``names``."""
     glob = "{" + ",".join(f"{n}.parquet" for n in names) + "}"
     return (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
@@ -53,14 +54,21 @@ def batch_writer(spark: SparkSession, root: str, warehouse: str):
         staged = spark.read.parquet(staged_path).select("file_id", "line_offset", "line")
         lines = staged.join(touched, "file_id", "left_semi")
         types = D.detect_formats(lines, uploads(spark, root)).checkpoint(eager=True)
-        for log_type, table in EVENT_TABLES.items():
-            write_events(_event_columns(parse_by_type(lines, types, log_type)), os.path.join(warehouse, table))
+        present = {r["log_type"] for r in types.select("log_type").distinct().collect()}
+
+        def load(log_type: str) -> None:
+            write_events(_event_columns(parse_by_type(lines, types, log_type)),
+                         os.path.join(warehouse, EVENT_TABLES[log_type]))
+
+        with ThreadPoolExecutor(max_workers=len(EVENT_TABLES)) as pool:
+            for job in [pool.submit(load, t) for t in EVENT_TABLES if t in present]:
+                job.result()
 
     return write
 
 
 def run_stream(spark: SparkSession, root: str, warehouse: str, available_now: bool = True,
-               files_per_trigger: int = 1):
+               files_per_trigger: int = 1000):
     """Start (or resume) the ingest stream; returns the StreamingQuery."""
     checkpoint_dir(spark)
     writer = (line_stream(spark, root, list(LINE_TABLES.values()), files_per_trigger).writeStream

@@ -88,3 +88,14 @@ def test_stream_equals_batch_and_replays_cleanly(spark, sf0001):
         a = spark.read.parquet(os.path.join(wh_batch, table)).drop("ingest_ts")
         b = spark.read.parquet(os.path.join(wh_stream, table)).drop("ingest_ts")
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
+
+
+def test_stream_in_many_batches_equals_batch(spark, sf0001):
+    wh_batch = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
+    wh_stream = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
+    batch = sorted(tuple(r) for r in I.ingest_logs(spark, sf0001, wh_batch).collect())
+    query = S.run_stream(spark, sf0001, wh_stream, files_per_trigger=1)
+    query.awaitTermination()
+    assert query.exception() is None
+    assert len(query.recentProgress) >= 4
+    assert sorted(tuple(r) for r in S.stream_summary(spark, sf0001, wh_stream).collect()) == batch
