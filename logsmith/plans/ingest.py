@@ -290,3 +290,36 @@ DETECT_SCORE_SQL = (
     "WHEN sum(e) > 0 THEN 'apache_error' WHEN bool_or(o) AND bool_or(cl) AND bool_or(hint) THEN 'apache_error' "
     "END AS verdict FROM s GROUP BY file_id"
 )
+
+_NW_SQL = "[^\\p{L}\\p{N}_]"
+_IPV4_EMULATED = f"(?:^|{_NW_SQL})(?:\\p{{Nd}}{{1,3}}\\.){{3}}\\p{{Nd}}{{1,3}}(?:$|{_NW_SQL})"
+_FTP_TEXT = "(contains(lower(sample), 'vsftpd') OR contains(lower(sample), 'ftp'))"
+_CASCADE_SQL = (
+    f"CASE WHEN regexp_matches(sample, '{D.XFERLOG_LINE}') THEN 'ftp_transfer' "
+    f"WHEN (contains(lower(path), 'xferlog') OR regexp_matches(lower(path), '{D.XFER_PATH}')) "
+    f"AND regexp_matches(sample, '{D.XFER_BODY}') THEN 'ftp_transfer' "
+    f"WHEN {_FTP_TEXT} AND regexp_matches(lower(sample), '{D.TRANSFER_WORDS}') "
+    f"AND regexp_matches(sample, '{D.TRANSFER_COMMAND}') THEN 'ftp_transfer' "
+    f"WHEN {_FTP_TEXT} THEN 'ftp_log' "
+    f"WHEN regexp_matches(sample, '{D.FTP_VERBS}') THEN 'ftp_log' "
+    f"WHEN regexp_matches(sample, '{D.HTTP_REQUEST}') THEN 'apache_access' "
+    f"WHEN contains(sample, '[') AND contains(sample, ']') AND ({_any_sql('sample', D.ERROR_MODULE_HINTS)} "
+    f"OR {_any_sql('lower(sample)', D.LEVEL_WORDS)} OR (contains(sample, 'AH') "
+    "AND regexp_matches(sample, 'AH\\p{Nd}+'))) THEN 'apache_error' "
+    f"WHEN regexp_matches(sample, '{D.SYSLOG_FTP}') THEN 'ftp_log' "
+    f"WHEN regexp_matches(sample, '{_IPV4_EMULATED}') AND {_any_sql('lower(sample)', D.SESSION_WORDS)} "
+    "THEN 'ftp_log' "
+    "WHEN starts_with(sample, '[') AND contains(sample, ':') THEN 'apache_error' END"
+)
+DETECT_FORMAT_SQL = (
+    f"WITH l AS (SELECT DISTINCT file_id, line_offset, line FROM ({_LINES_UNION})), "
+    "r AS (SELECT file_id, regexp_replace(replace(line, '�', ''), '\\r$', '') AS line, "
+    "dense_rank() OVER (PARTITION BY file_id ORDER BY line_offset) AS rk FROM l), "
+    "s AS (SELECT file_id, string_agg(line, chr(10) ORDER BY rk) || chr(10) AS sample FROM r WHERE rk <= 20 "
+    f"GROUP BY file_id), v AS ({DETECT_SCORE_SQL}), "
+    "j AS (SELECT s.file_id, sample, coalesce(u.path, '') AS path, v.verdict FROM s "
+    "LEFT JOIN upload_files u ON s.file_id = u.file_id LEFT JOIN v ON s.file_id = v.file_id) "
+    f"SELECT file_id, coalesce({_CASCADE_SQL}, verdict, CASE WHEN contains(lower(path), 'xferlog') "
+    "THEN 'ftp_transfer' WHEN contains(lower(path), 'ftp') OR contains(lower(path), 'vsftpd') THEN 'ftp_log' END) "
+    "AS log_type FROM j"
+)

@@ -72,6 +72,7 @@ CASES = [
     (parsing.ftp_details, parsing.FTP_DETAILS_SQL),
     (ingest.detect_score, ingest.DETECT_SCORE_SQL),
     (listing.auto_report, listing.AUTO_REPORT_ACCESS_SQL),
+    (ingest.detect_format, ingest.DETECT_FORMAT_SQL),
 ]
 
 
@@ -83,7 +84,8 @@ def test_query_matches_sql(spark, sf001, query, sql):
 ODD = [c for c in CASES if c[0].__name__ in {
     "alert_http", "alert_feed", "text_access", "win_day", "page_access", "table_counts", "panel_share",
     "report_bundle_access", "report_bundle_ftp", "scan_lines", "ftp_sessionize", "admit_files",
-    "parse_access", "ts_access", "error_client", "ts_error", "ts_ftp", "parse_xfer", "parse_error", "parse_ftp"}]
+    "parse_access", "ts_access", "error_client", "ts_error", "ts_ftp", "parse_xfer", "parse_error", "parse_ftp",
+    "detect_format", "detect_score"}]
 
 
 @pytest.mark.parametrize("query,sql", ODD, ids=[q.__name__ for q, _ in ODD])
