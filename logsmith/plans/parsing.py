@@ -16,7 +16,7 @@ from logsmith.operators import errorlog as E
 from logsmith.operators import vsftpd as V
 from logsmith.operators import xferlog as X
 from logsmith.operators.lines import cleaned, number_lines
-from logsmith.sources.tables import all_lines, lines, read_table, LINE_TABLES
+from logsmith.sources.tables import LINE_TABLES, lines, read_table
 from logsmith.functions.text import WS as _WS
 from logsmith.functions.timestamps import parse_error_time
 

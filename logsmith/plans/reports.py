@@ -11,11 +11,11 @@ aggregate for totals and statistics.  Top-k panels are cut per panel with a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsmith.operators import panels as P
-from logsmith.plans.filters import report_condition, window_condition
+from logsmith.plans.filters import window_condition
 from logsmith.sources.tables import records
 
 # ---------------------------------------------------------------- access
