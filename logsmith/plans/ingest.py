@@ -323,3 +323,31 @@ DETECT_FORMAT_SQL = (
     "THEN 'ftp_transfer' WHEN contains(lower(path), 'ftp') OR contains(lower(path), 'vsftpd') THEN 'ftp_log' END) "
     "AS log_type FROM j"
 )
+
+
+def _preview_sql() -> str:
+    from logsmith.plans import parsing as PP
+
+    every = PP._clean_lines_sql(list(LINE_TABLES.values()))
+
+    def over_all(sql: str, table: str) -> str:
+        return sql.replace(PP._clean_lines_sql([table]), every)
+
+    parsed = " UNION ALL ".join([
+        f"SELECT file_id, line_offset, 'apache_access' AS log_type FROM ({over_all(PP.PARSE_ACCESS_SQL, 'access_lines')})",
+        f"SELECT file_id, line_offset, 'apache_error' FROM ({over_all(PP.PARSE_ERROR_SQL, 'error_lines')})",
+        f"SELECT file_id, line_offset, 'ftp_log' FROM ({over_all(PP.PARSE_FTP_SQL, 'vsftpd_lines')})",
+        f"SELECT file_id, line_offset, 'ftp_transfer' FROM ({over_all(PP.PARSE_XFER_SQL, 'xferlog_lines')})",
+    ])
+    return (
+        f"WITH f AS (SELECT min(file_id) AS fid FROM ({_LINES_UNION})), "
+        f"t AS (SELECT d.log_type FROM ({DETECT_FORMAT_SQL}) d, f WHERE d.file_id = f.fid), "
+        f"p AS ({parsed}), q AS (SELECT p.* FROM p, f, t WHERE p.file_id = f.fid AND p.log_type = t.log_type) "
+        "SELECT file_id, log_type, (SELECT count(*) FROM q)::BIGINT AS entries_count, position::INTEGER AS position, "
+        "line_offset FROM (SELECT *, row_number() OVER (ORDER BY line_offset) AS position FROM q) "
+        "WHERE position <= 5"
+    )
+
+
+# Preview of the smallest file id that has lines (the query's default file).
+PARSE_PREVIEW_SQL = _preview_sql()

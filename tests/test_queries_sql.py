@@ -73,6 +73,7 @@ CASES = [
     (ingest.detect_score, ingest.DETECT_SCORE_SQL),
     (listing.auto_report, listing.AUTO_REPORT_ACCESS_SQL),
     (ingest.detect_format, ingest.DETECT_FORMAT_SQL),
+    (ingest.parse_preview, ingest.PARSE_PREVIEW_SQL),
 ]
 
 
