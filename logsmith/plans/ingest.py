@@ -325,7 +325,8 @@ DETECT_FORMAT_SQL = (
 )
 
 
-def _preview_sql() -> str:
+def _parsed_sql() -> str:
+    """Rows every parser yields over all line tables, tagged by format."""
     from logsmith.plans import parsing as PP
 
     every = PP._clean_lines_sql(list(LINE_TABLES.values()))
@@ -333,16 +334,19 @@ def _preview_sql() -> str:
     def over_all(sql: str, table: str) -> str:
         return sql.replace(PP._clean_lines_sql([table]), every)
 
-    parsed = " UNION ALL ".join([
+    return " UNION ALL ".join([
         f"SELECT file_id, line_offset, 'apache_access' AS log_type FROM ({over_all(PP.PARSE_ACCESS_SQL, 'access_lines')})",
         f"SELECT file_id, line_offset, 'apache_error' FROM ({over_all(PP.PARSE_ERROR_SQL, 'error_lines')})",
         f"SELECT file_id, line_offset, 'ftp_log' FROM ({over_all(PP.PARSE_FTP_SQL, 'vsftpd_lines')})",
         f"SELECT file_id, line_offset, 'ftp_transfer' FROM ({over_all(PP.PARSE_XFER_SQL, 'xferlog_lines')})",
     ])
+
+
+def _preview_sql() -> str:
     return (
         f"WITH f AS (SELECT min(file_id) AS fid FROM ({_LINES_UNION})), "
         f"t AS (SELECT d.log_type FROM ({DETECT_FORMAT_SQL}) d, f WHERE d.file_id = f.fid), "
-        f"p AS ({parsed}), q AS (SELECT p.* FROM p, f, t WHERE p.file_id = f.fid AND p.log_type = t.log_type) "
+        f"p AS ({_parsed_sql()}), q AS (SELECT p.* FROM p, f, t WHERE p.file_id = f.fid AND p.log_type = t.log_type) "
         "SELECT file_id, log_type, (SELECT count(*) FROM q)::BIGINT AS entries_count, position::INTEGER AS position, "
         "line_offset FROM (SELECT *, row_number() OVER (ORDER BY line_offset) AS position FROM q) "
         "WHERE position <= 5"
@@ -351,3 +355,23 @@ def _preview_sql() -> str:
 
 # Preview of the smallest file id that has lines (the query's default file).
 PARSE_PREVIEW_SQL = _preview_sql()
+
+
+def _ingest_sql() -> str:
+    from logsmith.plans import parsing as PP
+
+    every = PP._clean_lines_sql(list(LINE_TABLES.values()))
+    return (
+        f"WITH a AS ({ADMIT_FILES_SQL}), d AS ({DETECT_FORMAT_SQL}), p AS ({_parsed_sql()}), "
+        f"c AS (SELECT file_id, count(*) AS n_lines FROM {every} GROUP BY file_id), "
+        "files AS (SELECT d.file_id, d.log_type FROM d JOIN a ON d.file_id = a.file_id WHERE a.admitted), "
+        "r AS (SELECT p.file_id, count(*) AS n FROM p JOIN files ON p.file_id = files.file_id "
+        "AND p.log_type = files.log_type GROUP BY p.file_id) "
+        "SELECT files.file_id, files.log_type, coalesce(c.n_lines, 0)::BIGINT AS n_lines, "
+        "coalesce(r.n, 0)::BIGINT AS n_rows FROM files LEFT JOIN c ON files.file_id = c.file_id "
+        "LEFT JOIN r ON files.file_id = r.file_id"
+    )
+
+
+# Per-file outcome of loading every admitted file once (batch or stream).
+INGEST_LOGS_SQL = _ingest_sql()

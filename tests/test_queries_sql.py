@@ -3,6 +3,7 @@
 import pytest
 
 from logsmith.plans import alerts, browse, bundles, export, ingest, listing, parsing, search
+from logsmith.streaming import ingest as stream_ingest
 from tests.oracle import check, connect
 
 CASES = [
@@ -74,6 +75,8 @@ CASES = [
     (listing.auto_report, listing.AUTO_REPORT_ACCESS_SQL),
     (ingest.detect_format, ingest.DETECT_FORMAT_SQL),
     (ingest.parse_preview, ingest.PARSE_PREVIEW_SQL),
+    (ingest.ingest_logs, ingest.INGEST_LOGS_SQL),
+    (stream_ingest.ingest_stream, ingest.INGEST_LOGS_SQL),
 ]
 
 
