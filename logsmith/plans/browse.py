@@ -130,3 +130,24 @@ XFER_DIRECTION_LABEL_SQL = (
     "SELECT record_id, direction, CASE WHEN direction IS NULL THEN NULL WHEN direction = 'IN' THEN 'upload' "
     "ELSE 'download' END AS label FROM (SELECT DISTINCT record_id, direction FROM transfer_records)"
 )
+
+
+def _human_sql(base: int, units: list[str]) -> str:
+    steps = ["CAST(size_bytes AS DOUBLE)"]
+    for _ in units[1:]:
+        steps.append(f"({steps[-1]} / {base})")
+    whens = " ".join(f"WHEN {steps[i]} < {base} THEN printf('%.2f', {steps[i]}) || ' {units[i]}'"
+                     for i in range(len(units) - 1))
+    last = f"printf('%.2f', {steps[-1]}) || ' {units[-1]}'"
+    return f"CASE WHEN size_bytes IS NULL OR size_bytes < 0 THEN '0 B' {whens} ELSE {last} END"
+
+
+def _fmt_size_sql() -> str:
+    from logsmith.functions.display import BINARY_UNITS, DECIMAL_UNITS
+
+    return (f"SELECT record_id, size_bytes, {_human_sql(1024, BINARY_UNITS)} AS size_binary, "
+            f"{_human_sql(1000, DECIMAL_UNITS)} AS size_decimal "
+            "FROM (SELECT DISTINCT record_id, size_bytes FROM transfer_records)")
+
+
+FMT_SIZE_SQL = _fmt_size_sql()

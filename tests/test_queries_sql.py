@@ -28,6 +28,7 @@ CASES = [
     (browse.fmt_ts, browse.FMT_TS_SQL),
     (browse.status_classes, browse.STATUS_CLASS_SQL),
     (browse.xfer_direction_label, browse.XFER_DIRECTION_LABEL_SQL),
+    (browse.fmt_size, browse.FMT_SIZE_SQL),
     (search.search_basic, search.SEARCH_BASIC_SQL),
     (search.search_bool, search.SEARCH_BOOL_SQL),
     (search.search_dates, search.SEARCH_DATES_SQL),
@@ -89,7 +90,7 @@ ODD = [c for c in CASES if c[0].__name__ in {
     "alert_http", "alert_feed", "text_access", "win_day", "page_access", "table_counts", "panel_share",
     "report_bundle_access", "report_bundle_ftp", "scan_lines", "ftp_sessionize", "admit_files",
     "parse_access", "ts_access", "error_client", "ts_error", "ts_ftp", "parse_xfer", "parse_error", "parse_ftp",
-    "detect_format", "detect_score"}]
+    "detect_format", "detect_score", "fmt_size"}]
 
 
 @pytest.mark.parametrize("query,sql", ODD, ids=[q.__name__ for q, _ in ODD])
