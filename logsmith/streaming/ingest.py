@@ -3,9 +3,11 @@
 Lines arrive as Parquet files of ``file_id, line_offset, line`` (in any
 order, some twice).  Each micro-batch, inside ``foreachBatch``:
 
-1. stages its lines under ``_staged/batch_id=<id>`` with partition
-   overwrite, so a batch replayed after a failure replaces itself;
-2. takes the admitted files it touched, reads all their staged lines so far,
+1. stages its lines under ``_staged/_bucket=<hash of file>/batch_id=<id>``
+   with partition overwrite, so a batch replayed after a failure replaces
+   itself;
+2. takes the admitted files it touched, reads all their staged lines so far
+   (only the buckets of those files, by partition pruning),
    decides each file's format on its first 20 lines by offset, parses them
    and rewrites those files' partitions of the event tables (dynamic
    partition overwrite on ``event_date, file_id``).
@@ -23,7 +25,7 @@ import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsmith.operators import detect as D
@@ -33,6 +35,12 @@ from logsmith.sources.tables import LINE_TABLES, uploads
 
 LINE_SCHEMA = "file_id bigint, line_offset bigint, line string"
 STAGED = "_staged"
+# Hash buckets of file ids in the staging area (partition pruning per batch).
+BUCKETS = 1024
+
+
+def bucket_of(file_id: Column) -> Column:
+    return F.pmod(F.xxhash64(file_id), F.lit(BUCKETS))
 
 
 def line_stream(spark: SparkSession, folder: str, names: list[str], files_per_trigger: int = 1000) -> DataFrame:
@@ -48,10 +56,17 @@ def batch_writer(spark: SparkSession, root: str, warehouse: str):
     admitted = D.admission(uploads(spark, root)).filter("admitted").select("file_id")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(staged_path))
+        keyed = batch.withColumn("_bucket", bucket_of(F.col("file_id")))
+        (keyed.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket", "batch_id").parquet(staged_path))
         touched = batch.select("file_id").distinct().join(admitted, "file_id", "left_semi")
-        staged = spark.read.parquet(staged_path).select("file_id", "line_offset", "line")
+        # At most BUCKETS values: the staged lines of other buckets are pruned
+        # by partition, so a batch reads its own files' lines, not all history.
+        buckets = [r[0] for r in touched.select(bucket_of(F.col("file_id"))).distinct().collect()]
+        if not buckets:
+            return
+        staged = (spark.read.parquet(staged_path).filter(F.col("_bucket").isin(buckets))
+                  .select("file_id", "line_offset", "line"))
         lines = staged.join(touched, "file_id", "left_semi")
         types = D.detect_formats(lines, uploads(spark, root)).checkpoint(eager=True)
         present = {r["log_type"] for r in types.select("log_type").distinct().collect()}
