@@ -75,7 +75,8 @@ def first_lines(lines: DataFrame, n: int) -> DataFrame:
     rank = F.dense_rank().over(Window.partitionBy("file_id").orderBy("line_offset"))
     head = lines.withColumn("_r", rank).filter(F.col("_r") <= n)
     text = F.regexp_replace(F.regexp_replace(F.col("line"), REPLACEMENT_CHAR, ""), "\r$", "")
-    return head.select("file_id", "line_offset", text.alias("line"), F.col("_r").alias("seq")).distinct()
+    extra = ["_source"] if "_source" in lines.columns else []
+    return head.select("file_id", "line_offset", text.alias("line"), F.col("_r").alias("seq"), *extra).distinct()
 
 
 def _joined(head: DataFrame, n: int, strip: bool = False, skip_empty: bool = False) -> DataFrame:
@@ -138,15 +139,20 @@ def cascade(sample: Column, path: Column) -> Column:
 def detect_formats(lines: DataFrame, uploads: DataFrame) -> DataFrame:
     """``(file_id, log_type)`` per file with lines; NULL when undecided.
 
-    ``lines`` holds raw ``file_id, line_offset, line`` (copies allowed).
+    ``lines`` holds raw ``file_id, line_offset, line`` (copies allowed);
+    when it also has ``_source``, each file's source is returned too.
     """
     head = first_lines(lines, 20)
     sample = _joined(head, 20).select(
         "file_id", F.concat(F.array_join("lines", "\n"), F.lit("\n")).alias("sample"))
+    if "_source" in head.columns:
+        sources = head.groupBy("file_id").agg(F.min("_source").alias("_source"))
+        sample = sample.join(sources, "file_id")
     votes = scores(head).select("file_id", "verdict")
     files = uploads.select("file_id", "path")
+    extra = ["_source"] if "_source" in sample.columns else []
     decided = (sample.join(files, "file_id", "left").join(votes, "file_id", "left")
                .select("file_id", F.coalesce(cascade(F.col("sample"), F.coalesce(F.col("path"), F.lit(""))),
                                              F.col("verdict"), guess_by_name(F.coalesce(F.col("path"), F.lit(""))))
-                       .alias("log_type")))
+                       .alias("log_type"), *extra))
     return decided

@@ -74,7 +74,7 @@ def detect_score(spark: SparkSession, root: str) -> DataFrame:
 
 def detect_format(spark: SparkSession, root: str) -> DataFrame:
     """Detected log type of every file that has lines (NULL: undecided)."""
-    return D.detect_formats(raw_lines(spark, root), uploads(spark, root))
+    return D.detect_formats(raw_lines(spark, root), uploads(spark, root)).select("file_id", "log_type")
 
 
 def parse_by_type(lines: DataFrame, types: DataFrame, log_type: str) -> DataFrame:
@@ -127,10 +127,7 @@ def ingest_frames(spark: SparkSession, lines: DataFrame, files: DataFrame, wareh
     admitted = D.admission(files).filter("admitted").select("file_id")
     with_lines = lines.select("file_id").distinct().join(admitted, "file_id", "left_semi")
     detected = D.detect_formats(lines.join(with_lines, "file_id", "left_semi"), files)
-    if "_source" in lines.columns:
-        source_of = lines.groupBy("file_id").agg(F.min("_source").alias("_source"))
-        detected = detected.join(source_of, "file_id", "left")
-    else:
+    if "_source" not in detected.columns:
         detected = detected.withColumn("_source", F.lit(None).cast("string"))
     checkpoint_dir(spark)
     types = detected.join(with_lines, "file_id", "right").checkpoint(eager=True)
