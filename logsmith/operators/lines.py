@@ -19,6 +19,8 @@ from logsmith.functions.text import clean_line, evaluate_once
 
 # Bytes of a file covered by one block (offsets are byte positions).
 BLOCK_BYTES = 16 * 1024 * 1024
+# Blocks per group in the scan over a file's blocks (bounds each scan's size).
+GROUP_BLOCKS = 1024
 
 FILE = "file_id"
 OFFSET = "line_offset"
@@ -51,7 +53,44 @@ def blocked(df: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
             .drop("_prev"))
 
 
-def number_lines(df: DataFrame, name: str = "seq", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def _prefix_sum(per_block: DataFrame, col: str, group_blocks: int) -> DataFrame:
+    """``_before``: sum of ``col`` over the earlier blocks of the same file.
+
+    Two levels, so no task scans more than ``group_blocks`` blocks or the
+    block groups of one file: inside each group of blocks, then over the
+    groups of the file.
+    """
+    g = per_block.withColumn("_grp", F.floor(F.col(BLOCK) / F.lit(group_blocks)).cast("bigint"))
+    inside = Window.partitionBy(FILE, "_grp").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    totals = g.groupBy(FILE, "_grp").agg(F.sum(col).alias("_gsum"))
+    groups = Window.partitionBy(FILE).orderBy("_grp").rowsBetween(Window.unboundedPreceding, -1)
+    entering = totals.select(FILE, "_grp", F.coalesce(F.sum("_gsum").over(groups), F.lit(0)).alias("_gbefore"))
+    return (g.select(FILE, BLOCK, "_grp", F.coalesce(F.sum(col).over(inside), F.lit(0)).alias("_in"))
+            .join(entering, [FILE, "_grp"])
+            .select(FILE, BLOCK, (F.col("_in") + F.col("_gbefore")).alias("_before")))
+
+
+def _prefix_last(per_block: DataFrame, names: list[str], group_blocks: int) -> DataFrame:
+    """``_e_<name>``: last non-NULL ``_b_<name>`` of the earlier blocks of a file.
+
+    Same two levels as ``_prefix_sum``.
+    """
+    g = per_block.withColumn("_grp", F.floor(F.col(BLOCK) / F.lit(group_blocks)).cast("bigint"))
+    inside = Window.partitionBy(FILE, "_grp").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    last_of_group = g.groupBy(FILE, "_grp").agg(*[
+        F.max(F.when(F.col(f"_b_{n}").isNotNull(), F.struct(F.col(BLOCK), F.col(f"_b_{n}").alias("v"))))
+        .getField("v").alias(f"_g_{n}") for n in names])
+    groups = Window.partitionBy(FILE).orderBy("_grp").rowsBetween(Window.unboundedPreceding, -1)
+    entering = last_of_group.select(
+        FILE, "_grp", *[F.last(f"_g_{n}", ignorenulls=True).over(groups).alias(f"_ge_{n}") for n in names])
+    within = g.select(FILE, BLOCK, "_grp",
+                      *[F.last(f"_b_{n}", ignorenulls=True).over(inside).alias(f"_ie_{n}") for n in names])
+    return within.join(entering, [FILE, "_grp"], "left").select(
+        FILE, BLOCK, *[F.coalesce(F.col(f"_ie_{n}"), F.col(f"_ge_{n}")).alias(f"_e_{n}") for n in names])
+
+
+def number_lines(df: DataFrame, name: str = "seq", block_bytes: int = BLOCK_BYTES,
+                 group_blocks: int = GROUP_BLOCKS) -> DataFrame:
     """Add the 1-based position of each line within its file by offset.
 
     ``df`` holds ``file_id, line_offset`` (copies allowed).  Positions are
@@ -59,14 +98,14 @@ def number_lines(df: DataFrame, name: str = "seq", block_bytes: int = BLOCK_BYTE
     """
     b = blocked(df, block_bytes).withColumn("_pos", F.row_number().over(_within_block()))
     per_block = b.groupBy(FILE, BLOCK).agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy(FILE).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    starts = per_block.select(FILE, BLOCK, F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_before"))
+    starts = _prefix_sum(per_block, "_cnt", group_blocks)
     return (b.join(starts, [FILE, BLOCK])
             .withColumn(name, (F.col("_before") + F.col("_pos")).cast("bigint"))
             .drop(BLOCK, "_pos", "_before"))
 
 
-def carry_forward(df: DataFrame, values: dict[str, Column], block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def carry_forward(df: DataFrame, values: dict[str, Column], block_bytes: int = BLOCK_BYTES,
+                  group_blocks: int = GROUP_BLOCKS) -> DataFrame:
     """Carry the last non-NULL value of each expression down every file.
 
     ``values`` maps an output name to a per-line candidate (NULL where the
@@ -78,8 +117,9 @@ def carry_forward(df: DataFrame, values: dict[str, Column], block_bytes: int = B
     offset order, give the running value inside each block; a partial
     aggregate gives each block's last candidate (copies do not change a
     maximum, so this pass needs no de-duplication and its shuffle carries
-    one row per task and block).  A scan over the blocks of each file then
-    gives the value entering every block.
+    one row per task and block).  A two-level scan over the blocks of each
+    file (inside groups of blocks, then over the groups) gives the value
+    entering every block.
     """
     src = df.withColumn(BLOCK, F.floor(F.col(OFFSET) / F.lit(block_bytes)).cast("bigint"))
     for name, cand in values.items():
@@ -91,9 +131,7 @@ def carry_forward(df: DataFrame, values: dict[str, Column], block_bytes: int = B
         for n in values
     ]
     per_block = src.groupBy(FILE, BLOCK).agg(*last_in_block)
-    before = Window.partitionBy(FILE).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    entering = per_block.select(
-        FILE, BLOCK, *[F.last(f"_b_{n}", ignorenulls=True).over(before).alias(f"_e_{n}") for n in values])
+    entering = _prefix_last(per_block, list(values), group_blocks)
 
     b = blocked(src.drop(BLOCK), block_bytes)
     upto = _within_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)

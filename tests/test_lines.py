@@ -1,5 +1,6 @@
 """Ordered per-file operators: blocked results equal the plain per-file window."""
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -17,18 +18,24 @@ def _lines(spark):
     return spark.createDataFrame(rows, "file_id bigint, line_offset bigint, v string")
 
 
-def test_number_lines_across_tiny_blocks(spark):
+SIZES = [(50, 1), (50, 2), (37, 3), (500, 1024), (1 << 24, 1024)]
+
+
+@pytest.mark.parametrize("block_bytes,group_blocks", SIZES)
+def test_number_lines_across_tiny_blocks(spark, block_bytes, group_blocks):
     df = _lines(spark)
-    got = {(r.file_id, r.line_offset): r.seq for r in number_lines(df, block_bytes=50).collect()}
+    got = {(r.file_id, r.line_offset): r.seq
+           for r in number_lines(df, block_bytes=block_bytes, group_blocks=group_blocks).collect()}
     w = Window.partitionBy("file_id").orderBy("line_offset")
     want = {(r.file_id, r.line_offset): r.seq
             for r in df.distinct().withColumn("seq", F.row_number().over(w)).collect()}
     assert got == want
 
 
-def test_carry_forward_across_tiny_blocks(spark):
+@pytest.mark.parametrize("block_bytes,group_blocks", SIZES)
+def test_carry_forward_across_tiny_blocks(spark, block_bytes, group_blocks):
     df = _lines(spark)
-    out = carry_forward(df, {"c": F.col("v")}, block_bytes=50)
+    out = carry_forward(df, {"c": F.col("v")}, block_bytes=block_bytes, group_blocks=group_blocks)
     got = {(r.file_id, r.line_offset): r.c for r in out.collect()}
     w = Window.partitionBy("file_id").orderBy("line_offset").rowsBetween(Window.unboundedPreceding, 0)
     want = {(r.file_id, r.line_offset): r.c
@@ -40,5 +47,5 @@ def test_carry_forward_across_tiny_blocks(spark):
 def test_carry_never_crosses_files(spark):
     df = spark.createDataFrame([(1, 0, "a"), (2, 0, None), (2, 10, "b"), (1, 10, None)],
                                "file_id bigint, line_offset bigint, v string")
-    got = {(r.file_id, r.line_offset): r.c for r in carry_forward(df, {"c": F.col("v")}, block_bytes=4).collect()}
+    got = {(r.file_id, r.line_offset): r.c for r in carry_forward(df, {"c": F.col("v")}, block_bytes=4, group_blocks=2).collect()}
     assert got == {(1, 0): "a", (1, 10): "a", (2, 0): None, (2, 10): "b"}
