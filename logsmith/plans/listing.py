@@ -202,3 +202,22 @@ def _auto_sql() -> str:
 
 # The automatic report when the access table holds records (it comes first).
 AUTO_REPORT_ACCESS_SQL = _auto_sql()
+
+
+def _json_page_sql(kind: str = "access", page: int = 1) -> str:
+    def text(c: str) -> str:
+        return (f"CASE WHEN {c} IS NULL THEN NULL WHEN microsecond({c}) % 1000000 = 0 THEN "
+                f"strftime({c}, '%Y-%m-%d %H:%M:%S') ELSE strftime({c}, '%Y-%m-%d %H:%M:%S.%f') END")
+
+    fields = ", ".join(f"'{c}': {text(c) if c in ('ts', 'ingested_at') else c}" for c in RECORD_COLUMNS[kind])
+    lo, hi = (page - 1) * JSON_PAGE, page * JSON_PAGE
+    # Null members are dropped from the JSON text, as Spark's to_json does.
+    return (
+        f"SELECT position, regexp_replace(regexp_replace(to_json({{{fields}}})::VARCHAR, "
+        "'\"[a-z_]+\":null,?', '', 'g'), ',}$', '}') AS doc FROM (SELECT row_number() OVER "
+        f"(ORDER BY ts DESC NULLS LAST, record_id DESC) AS position, * FROM (SELECT DISTINCT * FROM "
+        f"{_TABLE_SQL[kind]})) WHERE position > {lo} AND position <= {hi}"
+    )
+
+
+JSON_PAGE_SQL = _json_page_sql()

@@ -40,6 +40,7 @@ CASES = [
     (listing.table_counts, listing.TABLE_COUNTS_SQL),
     (listing.page_info, listing.PAGE_INFO_SQL),
     (listing.active_table, listing.ACTIVE_TABLE_SQL),
+    (listing.json_page, listing.JSON_PAGE_SQL),
     (export.export_access, export.EXPORT_ACCESS_SQL),
     (export.export_error, export.EXPORT_ERROR_SQL),
     (export.export_ftp, export.EXPORT_FTP_SQL),
@@ -90,7 +91,7 @@ ODD = [c for c in CASES if c[0].__name__ in {
     "alert_http", "alert_feed", "text_access", "win_day", "page_access", "table_counts", "panel_share",
     "report_bundle_access", "report_bundle_ftp", "scan_lines", "ftp_sessionize", "admit_files",
     "parse_access", "ts_access", "error_client", "ts_error", "ts_ftp", "parse_xfer", "parse_error", "parse_ftp",
-    "detect_format", "detect_score", "fmt_size"}]
+    "detect_format", "detect_score", "fmt_size", "json_page"}]
 
 
 @pytest.mark.parametrize("query,sql", ODD, ids=[q.__name__ for q, _ in ODD])
