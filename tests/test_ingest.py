@@ -1,5 +1,6 @@
 """Ingest of raw log files and stored line tables: detection, load, reruns."""
 
+import bz2
 import gzip
 import os
 import tempfile
@@ -28,10 +29,11 @@ XFER = [
 ]
 
 
-def _write(folder, name, lines, gz=False):
+def _write(folder, name, lines, gz=False, bz=False):
     data = ("\r\n".join(lines) + "\n").encode()
     path = os.path.join(folder, name)
-    with (gzip.open(path, "wb") if gz else open(path, "wb")) as f:
+    opener = gzip.open if gz else (bz2.open if bz else open)
+    with opener(path, "wb") as f:
         f.write(data)
 
 
@@ -41,20 +43,21 @@ def test_ingest_files_detects_parses_and_is_idempotent(spark):
     _write(src, "vsftpd.log.gz", VSFTPD, gz=True)
     _write(src, "transfers.LOG", XFER)
     _write(src, "vsftpd.log.1", VSFTPD)
+    _write(src, "more_access.log.bz2", ACCESS[:2], bz=True)
     wh = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
     first = {r.file_id: r for r in I.ingest_files(spark, src, wh).collect()}
-    by_type = {r.log_type: (r.n_lines, r.n_rows) for r in first.values()}
-    assert by_type == {"apache_access": (3, 3), "ftp_log": (4, 4), "ftp_transfer": (2, 2)}
+    by_type = sorted((r.log_type, r.n_lines, r.n_rows) for r in first.values())
+    assert by_type == [("apache_access", 2, 2), ("apache_access", 3, 3), ("ftp_log", 4, 4), ("ftp_transfer", 2, 2)]
     events = spark.read.parquet(os.path.join(wh, "ftp_event"))
     users = [r.username for r in events.orderBy("line_offset").collect()]
     assert users == ["anonymous", 'bob"', "bob", "bob"]
     acc = spark.read.parquet(os.path.join(wh, "access"))
-    assert sorted(r.path for r in acc.collect()) == ["/login", "/p/1.html", "/p/2.html"]
+    assert sorted(r.path for r in acc.collect()) == ["/login", "/login", "/p/1.html", "/p/1.html", "/p/2.html"]
     assert acc.filter(F.col("event_date").isNull()).count() == 0
 
     again = I.ingest_files(spark, src, wh).collect()
-    assert sorted(r.n_rows for r in again) == [0, 0, 0]
-    assert spark.read.parquet(os.path.join(wh, "access")).count() == 3
+    assert sorted(r.n_rows for r in again) == [0, 0, 0, 0]
+    assert spark.read.parquet(os.path.join(wh, "access")).count() == 5
 
 
 def test_line_order_survives_many_splits(spark):
