@@ -1,13 +1,14 @@
 """Line-level operators: cleaning, ordering within a file, carrying state.
 
 A log file's lines are ordered by ``line_offset``.  Anything that depends on
-that order (line numbers, the first lines of a file, values carried down a
-file) is computed per *block* of a file — a fixed span of byte offsets — so
-that one huge file is spread over many tasks instead of landing in one.  A
-small per-block summary (one row per block) is then scanned in block order to
-give each block what precedes it, and joined back.  The per-block summary
-grows with the data (bytes / block size rows) and is never broadcast by
-assumption: the join strategy is left to Spark's size statistics and AQE.
+that order (line numbers, values carried down a file) is computed per
+*block* of a file — a fixed span of byte offsets — so that one huge file is
+spread over many tasks instead of landing in one.  A small per-block summary
+(one row per block, taken by partial aggregation) is scanned in block order
+in two levels — inside groups of blocks, then over the groups of a file — to
+give each block what precedes it, and joined back.  The summaries grow with
+the data (bytes / block size rows) and are never broadcast by assumption:
+the join strategy is left to Spark's size statistics and AQE.
 """
 
 from __future__ import annotations
