@@ -35,7 +35,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _digest(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.sum("v")).first())
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u"))).first())
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

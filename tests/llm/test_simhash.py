@@ -41,6 +41,7 @@ def test_links_match_all_pairs(spark):
 def test_components_match_search(spark):
     rng = random.Random(7)
     pairs = [(i, i + 1) for i in range(100, 140)] + [(rng.randrange(90), rng.randrange(90)) for _ in range(60)] + [(500, k) for k in range(501, 540)]
+    pairs += [(2**63 - k, 2**63 - k - 1) for k in range(2, 9)]
     root = {n: n for p in pairs for n in p}
     for _ in root:
         for a, b in pairs:
