@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsmith.llm import packing, quality_rules, simhash
+from logsmith.llm import licenses, packing, quality_rules, simhash, warc
+from logsmith.session import checkpoint_dir
 from logsmith.sources.tables import read_table
 
 
@@ -30,3 +33,15 @@ def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     return quality_rules.judge(read_table(spark, root, "documents"))
+
+
+def archived_pages(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """All web pages written to WARC files (in ``path`` or a new shared folder) and read back, without their payloads."""
+    path = path or f"{checkpoint_dir(spark).rstrip('/')}/archives-{uuid.uuid4().hex}"
+    warc.write_archives(read_table(spark, root, "pages"), path, dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    return warc.read_archives(spark, path, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def license_labels(spark: SparkSession, root: str) -> DataFrame:
+    """License notices named or quoted in every document."""
+    return licenses.find_notices(read_table(spark, root, "documents"))
