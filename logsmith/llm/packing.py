@@ -9,6 +9,7 @@ room in every capacity and is left with the smallest weighted residual norm
 
 from __future__ import annotations
 
+import os
 import struct
 from functools import lru_cache
 
@@ -26,24 +27,39 @@ PIECES_PER_BLOCK = 1 << 15
 
 
 class WordIds(dict):
-    """Token ids of words, as packed little-endian 32-bit numbers; forgets all when full."""
+    """Token ids of words, as packed little-endian 32-bit numbers, found on first use; forgets all when full.
+
+    The tokenizer joins nothing across white space, or across the border of
+    letters and other signs, and it folds case.  So words can be looked up
+    one by one, and a plain word goes straight to the vocabulary's merges.
+    """
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.merges = self.tokenizer.model
 
-    def of(self, text: bytes) -> bytes:
-        """Ids of a text.  The tokenizer never joins across white space, so words can be looked up one by one."""
-        words = text.split()
-        new = list({w for w in words if w not in self})
-        if len(self) + len(new) > CACHED_WORDS:
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= CACHED_WORDS:
             self.clear()
-            new = list(set(words))
-        if new:
-            found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-            self.update((w, struct.pack(f"<{len(e.ids)}I", *e.ids)) for w, e in zip(new, found))
-        return b"".join(map(self.__getitem__, words))
+        low = word.lower()
+        if word.isalpha():
+            ids = self[low] if low != word else pack_ids([t.id for t in self.merges.tokenize(low.decode())])
+        elif word.isascii() and word[:-1].isalpha():
+            ids = self[low[:-1]] + self[low[-1:]]
+        else:
+            ids = pack_ids(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+        self[word] = ids
+        return ids
+
+    def of(self, text: bytes) -> bytes:
+        return b"".join(map(self.__getitem__, text.split()))
+
+
+def pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(1)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from logsmith.llm.common import stored
 from logsmith.llm.components import components
+from logsmith.sources.tables import shuffle_partitions
 
 SHINGLES_AT_ONCE = 1 << 16
 
@@ -78,7 +79,9 @@ def links(points: DataFrame, max_bits: int = 2) -> DataFrame:
     """Pairs ``a`` < ``b`` of different longs of column ``point`` that differ in 1 to ``max_bits`` bits."""
     if not 0 <= max_bits <= 2:
         raise ValueError("anchors of this code serve distances of 0 to 2 bits")
-    at = points.select("point").distinct().select("point", F.explode(anchors(F.col("point"))).alias("anchor"))
+    # A fixed number of partitions: each row becomes 32, so packing small ones together would leave few tasks.
+    apart = points.select("point").repartition(shuffle_partitions(points.sparkSession), "point").distinct()
+    at = apart.select("point", F.explode(anchors(F.col("point"))).alias("anchor"))
     left, right = at.withColumnRenamed("point", "a"), at.withColumnRenamed("point", "b")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
     return left.join(right, (left.anchor == right.anchor) & (F.col("a") < F.col("b")) & near).select("a", "b").distinct()
