@@ -24,6 +24,8 @@ from logsmith.llm.common import free_name, stored
 PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids:binary>>"
 CACHED_WORDS = 1 << 20
 PIECES_PER_BLOCK = 1 << 15
+END_SIGNS = b".,;:!?%&*$#()"  # of no contraction and no special token
+FIRST_BEYOND_LATIN = "\u0250"  # letters before it are in normal form, and their case doesn't depend on their neighbours
 
 
 class WordIds(dict):
@@ -37,20 +39,26 @@ class WordIds(dict):
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.merges = self.tokenizer.model
+        self.merges, self.letters = self.tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False)
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        low = word.lower()
+        low, head = word.lower(), word.rstrip(END_SIGNS)
         if word.isalpha():
             ids = self[low] if low != word else pack_ids([t.id for t in self.merges.tokenize(low.decode())])
-        elif word.isascii() and word[:-1].isalpha():
-            ids = self[low[:-1]] + self[low[-1:]]
+        elif len(head) < len(word) and head.decode()[-1:].isalpha():
+            ids = self[head] + self[word[len(head):]]
         else:
-            ids = pack_ids(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+            text = word.decode()
+            lower = text.lower()
+            if lower.isalpha() and max(lower) < FIRST_BEYOND_LATIN:
+                ids = pack_ids([t.id for t in self.merges.tokenize(self.letters.pre_tokenize_str(lower)[0][0])])
+            else:
+                ids = pack_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
         self[word] = ids
         return ids
 
