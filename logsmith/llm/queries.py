@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsmith.llm import licenses, packing, quality_rules, simhash, warc
+from logsmith.llm import licenses, packing, personal_data, quality_rules, resampling, simhash, warc
 from logsmith.session import checkpoint_dir
 from logsmith.sources.tables import read_table
 
@@ -26,7 +26,11 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Place of every document piece in training sequences of at most 2,048 tokens."""
-    pieces = packing.token_pieces(read_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return pack_documents(read_table(spark, root, "documents"))
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"))
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 
@@ -45,3 +49,13 @@ def archived_pages(spark: SparkSession, root: str, path: str | None = None) -> D
 def license_labels(spark: SparkSession, root: str) -> DataFrame:
     """License notices named or quoted in every document."""
     return licenses.find_notices(read_table(spark, root, "documents"))
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Weight of every document by its likeness to those labelled good, and whether it was drawn."""
+    return resampling.resample(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data found in every document."""
+    return personal_data.find_personal_data(read_table(spark, root, "documents"))
