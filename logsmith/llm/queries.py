@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsmith.llm import licenses, packing, personal_data, quality_rules, resampling, simhash, warc
+from logsmith.llm import licenses, packing, personal_data, pieces, quality_rules, resampling, simhash, warc
 from logsmith.session import checkpoint_dir
 from logsmith.sources.tables import read_table
 
@@ -30,8 +30,8 @@ def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"))
-    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    cut = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"))
+    return packing.pack(cut.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
@@ -59,3 +59,8 @@ def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Personal data found in every document."""
     return personal_data.find_personal_data(read_table(spark, root, "documents"))
+
+
+def piece_ids(spark: SparkSession, root: str) -> DataFrame:
+    """SentencePiece ids of every document."""
+    return pieces.encode(read_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
