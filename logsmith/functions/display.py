@@ -2,42 +2,35 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
 
 # Size units, binary (powers of 1024) and decimal (powers of 1000).
 BINARY_UNITS = ["B", "KiB", "MiB", "GiB", "TiB", "PiB", "EiB", "ZiB", "YiB"]
 DECIMAL_UNITS = ["B", "KB", "MB", "GB", "TB", "PB", "EB", "ZB", "YB"]
 
 
-def _human(sizes: pd.Series, base: int, units: list[str]) -> pd.Series:
-    values = sizes.astype("float64").to_numpy(copy=True)
-    bad = np.isnan(values) | (values < 0)
-    magnitude = np.zeros(len(values), dtype=np.int64)
-    for _ in range(len(units) - 1):
-        step = (values >= base) & ~bad
-        if not step.any():
-            break
-        values = np.where(step, values / base, values)
-        magnitude += step
-    text = [f"{v:.2f} {units[m]}" for v, m in zip(values.tolist(), magnitude.tolist())]
-    return pd.Series(np.where(bad, "0 B", text), index=sizes.index)
+def two_decimals(value: Column) -> Column:
+    return F.call_function("format_number", value, F.lit("0.00"))
 
 
-@pandas_udf(StringType())
-def size_binary(sizes: pd.Series) -> pd.Series:
+def _human(size: Column, base: int, units: list[str]) -> Column:
+    value = size.cast("double")
+    text = F.concat(two_decimals(value / float(base ** (len(units) - 1))), F.lit(f" {units[-1]}"))
+    for power in reversed(range(len(units) - 1)):
+        scaled = F.concat(two_decimals(value / float(base**power)), F.lit(f" {units[power]}"))
+        text = F.when(value < float(base ** (power + 1)), scaled).otherwise(text)
+    return F.when(value >= 0, text).otherwise("0 B")
+
+
+def size_binary(size: str) -> Column:
     """'1.50 KiB' style text; NULL or negative sizes give '0 B'."""
-    return _human(sizes, 1024, BINARY_UNITS)
+    return _human(F.col(size), 1024, BINARY_UNITS)
 
 
-@pandas_udf(StringType())
-def size_decimal(sizes: pd.Series) -> pd.Series:
+def size_decimal(size: str) -> Column:
     """'1.50 KB' style text; NULL or negative sizes give '0 B'."""
-    return _human(sizes, 1000, DECIMAL_UNITS)
+    return _human(F.col(size), 1000, DECIMAL_UNITS)
 
 
 def ts_text(ts: Column) -> Column:

@@ -71,7 +71,7 @@ def match_groups(col: Column, pattern: str, n_groups: int) -> Column:
     anchored = f"^(?:{pattern})[\\s\\S]*$"
     replacement = _SEP + _SEP.join(f"${i}" for i in range(1, n_groups + 1))
     rewritten = F.regexp_replace(col, anchored, replacement)
-    fast = F.split(F.substring(rewritten, 2, 1 << 30), _SEP, -1)
+    fast = F.split(F.substr(rewritten, F.lit(2)), _SEP, -1)
     slow = F.array(*[F.regexp_extract(col, f"^(?:{pattern})", i) for i in range(1, n_groups + 1)])
     return (
         F.when(col.contains(_SEP), F.when(col.rlike(f"^(?:{pattern})"), slow))
@@ -80,8 +80,8 @@ def match_groups(col: Column, pattern: str, n_groups: int) -> Column:
 
 
 def like_pattern(text: str) -> str:
-    """SQL LIKE pattern matching ``text`` anywhere; % and _ stay wildcards."""
-    return f"%{text}%"
+    """SQL LIKE pattern matching ``text`` anywhere; only % and _ are special."""
+    return "%" + text.replace("\\", "\\\\") + "%"
 
 
 def any_ilike(columns: list[str], text: str) -> Column | None:

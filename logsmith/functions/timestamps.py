@@ -42,7 +42,10 @@ _NUMERIC_FMT = "yyyy-M-d H:m:s[.SSSSSS]"
 
 def _read(text: Column, pattern: str, canonical: str, fmt: str) -> Column:
     rewritten = F.regexp_replace(text, pattern, canonical)
-    return F.when(text.rlike(pattern), F.try_to_timestamp(rewritten, F.lit(fmt)).cast("timestamp_ntz"))
+    # Read as UTC and counted from a fixed wall time, so the session's zone has no part in it.
+    instant = F.try_to_timestamp(F.concat(rewritten, F.lit(" +00:00")), F.lit(f"{fmt} XXX"))
+    since = F.make_dt_interval(secs=(F.unix_micros(instant) / F.lit(1_000_000).cast("decimal(10,0)")).cast("decimal(18,6)"))
+    return F.when(text.rlike(pattern), F.lit("1970-01-01").cast("timestamp_ntz") + since)
 
 
 def _syslog(text: Column, fraction: bool = True) -> Column:

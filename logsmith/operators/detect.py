@@ -90,7 +90,8 @@ def _joined(head: DataFrame, n: int, strip: bool = False, skip_empty: bool = Fal
 
 def scores(head: DataFrame) -> DataFrame:
     """Secondary vote over the first ten lines: error vs access weights."""
-    kept = head.filter(F.col("seq") <= 10).withColumn("line", strip_ws(F.col("line"))).filter(F.col("line") != "")
+    # Blank lines score nothing, but keep their file in the result.
+    kept = head.filter(F.col("seq") <= 10).withColumn("line", strip_ws(F.col("line")))
     line = F.col("line")
     bracketed = line.startswith("[") & line.contains("]")
     err = (F.when(~bracketed, 0)

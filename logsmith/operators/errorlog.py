@@ -30,8 +30,8 @@ _NOT_WS_COLON = WS[:-1].replace("[", "[^", 1) + ":]"
 LOOSE_FILE_PATTERNS = [
     r"'([^']+\.(?:php|py|js|html))'",
     r'"([^"]+\.(?:php|py|js|html))"',
-    rf"(?<={_WORD})(/{_NOT_WS_COLON}+):(\p{{Nd}}+)",
-    rf"(?<={_WORD})(/{_NOT_WS_COLON}+\.(?:php|py|js|html))",
+    rf"(/{_NOT_WS_COLON}+):(\p{{Nd}}+)",
+    rf"(/{_NOT_WS_COLON}+\.(?:php|py|js|html))",
 ]
 
 OUTPUT = ["file_id", "line_offset", "ts", "module", "level", "pid", "tid", "error_code", "message",
@@ -108,7 +108,7 @@ def _loose(line: Column) -> dict[str, Column]:
     return {
         "ts": parse_error_time(F.try_element_at(brackets, F.lit(1))),
         "module": F.when(has_ml, F.substring_index(second, ":", 1)).otherwise(""),
-        "level": F.when(has_ml, second.substr(F.instr(second, ":") + 1, F.lit(1 << 30))).otherwise("unknown"),
+        "level": F.when(has_ml, F.substr(second, F.instr(second, ":") + 1)).otherwise("unknown"),
         "pid": F.lit(0).cast("bigint"),
         "tid": F.lit(""),
         "error_code": F.lit(""),

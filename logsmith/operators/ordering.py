@@ -11,12 +11,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logsmith.session import checkpoint_dir
+
 
 def global_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add a 1-based ``name`` column following ``order`` (a total order)."""
+    """Add a 1-based ``name`` column following ``order`` (a total order).
+
+    The sorted rows are checkpointed once with their partition and row
+    numbers.  Counts and rows both come from that one result: a second run of
+    the sort could draw other partition borders.
+    """
+    checkpoint_dir(df.sparkSession)
     sorted_df = (df.orderBy(*order)
                  .withColumn("_pid", F.spark_partition_id())
-                 .withColumn("_mono", F.monotonically_increasing_id()))
+                 .withColumn("_mono", F.monotonically_increasing_id())
+                 .checkpoint())
     sizes = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mono").alias("_first"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", "_first", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))

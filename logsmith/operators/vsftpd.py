@@ -36,7 +36,7 @@ OUTPUT = ["file_id", "line_offset", "ts", "username", "ip", "action", "file_path
 
 
 def _after_first(text: Column, marker: str) -> Column:
-    return text.substr(F.instr(text, marker) + F.lit(len(marker)), F.lit(1 << 30))
+    return F.substr(text, F.instr(text, marker) + F.lit(len(marker)))
 
 
 def named_user(line: Column) -> Column:

@@ -104,10 +104,14 @@ SPECS = {
 }
 
 
+# Kinds of panel; carried as numbers, so that the count over all pairs stays a hash aggregate.
+KINDS = ["share", "plain", "top", "hist"]
+
+
 def _pair(kind: str, panel: Column, label: Column, key: Column | None = None) -> Column:
     return F.struct(panel.alias("panel"), label.cast("string").alias("label"),
                     (key if key is not None else F.lit(None)).cast("bigint").alias("key"),
-                    F.lit(kind).alias("kind"))
+                    F.lit(KINDS.index(kind)).alias("kind"))
 
 
 def _hist_key(mode: str) -> Column:
@@ -154,7 +158,7 @@ def build_bundle(base: DataFrame, spec: BundleSpec, mode: str = "all") -> DataFr
 
     # Top-k panels: rank within panel, k best only.
     top_order = Window.partitionBy("panel").orderBy(F.col("n").desc(), F.col("label").asc_nulls_last())
-    tops = (counts.filter(F.col("kind") == "top")
+    tops = (counts.filter(F.col("kind") == KINDS.index("top"))
             .withColumn("rank", F.row_number().over(top_order))
             .filter(F.col("rank") <= P.TOP_K)
             .select("panel", "label", "n", F.col("rank").cast("int"), null_d.alias("share"),
@@ -162,20 +166,20 @@ def build_bundle(base: DataFrame, spec: BundleSpec, mode: str = "all") -> DataFr
 
     # Time histogram: buckets ascending, NULL last.
     hist_order = Window.partitionBy("panel").orderBy(F.col("key").asc_nulls_last())
-    hist = (counts.filter(F.col("kind") == "hist")
+    hist = (counts.filter(F.col("kind") == KINDS.index("hist"))
             .select("panel", _hist_label(mode, F.col("key")).alias("label"), "n",
                     F.row_number().over(hist_order).cast("int").alias("rank"),
                     null_d.alias("share"), null_d.alias("value")))
 
     # Panels with shares (and size buckets, ranked by ordinal).
-    shared = counts.filter(F.col("kind") == "share")
+    shared = counts.filter(F.col("kind") == KINDS.index("share"))
     denominators = shared.groupBy("panel").agg(F.sum("n").alias("_den"))
     shares = (shared.join(F.broadcast(denominators), "panel")
               .select("panel", "label", "n", F.col("key").cast("int").alias("rank"),
                       (F.lit(100.0) * F.col("n") / F.col("_den")).alias("share"),
                       null_d.alias("value")))
 
-    plain = (counts.filter(F.col("kind") == "plain")
+    plain = (counts.filter(F.col("kind") == KINDS.index("plain"))
              .select("panel", "label", "n", null_i.alias("rank"), null_d.alias("share"),
                      null_d.alias("value")))
 

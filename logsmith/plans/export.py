@@ -30,10 +30,20 @@ SHEET_COLUMNS = {
                  "special_action", "direction", "username", "service", "auth_method", "auth_user"],
 }
 
+# For writing and reading back alike.
+CSV_OPTIONS = {
+    "header": True, "escape": '"', "quoteAll": True, "nullValue": "\\N", "emptyValue": "", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
 
 def write_csv(df: DataFrame, out: str) -> None:
-    """Write rows as CSV files with a header into the folder ``out``."""
-    df.write.mode("overwrite").option("header", True).csv(out)
+    """Write rows as CSV files with a header into the folder ``out``.
+
+    Values survive: times keep their microseconds and texts their outer
+    blanks, and a quote inside a text is doubled.
+    """
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(out)
 
 
 def export_folder(spark: SparkSession, out: str | None) -> str:

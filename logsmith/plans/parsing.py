@@ -356,8 +356,8 @@ _NWC = _WS[:-1].replace("[", "[^", 1) + ":]"
 _LOOSE_FILES_SQL = [
     ("'([^']+\\.(?:php|py|js|html))'", False),
     ('"([^"]+\\.(?:php|py|js|html))"', False),
-    (f"{_WORD_SQL}(/{_NWC}+):(\\p{{Nd}}+)", True),
-    (f"{_WORD_SQL}(/{_NWC}+\\.(?:php|py|js|html))", False),
+    (f"(/{_NWC}+):(\\p{{Nd}}+)", True),
+    (f"(/{_NWC}+\\.(?:php|py|js|html))", False),
 ]
 
 

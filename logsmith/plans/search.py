@@ -91,7 +91,7 @@ def search_highlight(spark: SparkSession, root: str, term: str = "admin") -> Dat
     if not term:
         raise ValueError("term must not be empty")
     df = records(spark, root, "access", SHOWN["access"])
-    pattern = "(?i)" + term
+    pattern = "(?iu)" + term
     cells = F.array(*[
         F.struct(F.lit(c).alias("column"), F.regexp_replace(cell_text(c), pattern, "<mark>$0</mark>").alias("marked"))
         for c in SHOWN["access"]

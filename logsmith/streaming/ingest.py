@@ -44,10 +44,10 @@ def bucket_of(file_id: Column) -> Column:
 
 
 def line_stream(spark: SparkSession, folder: str, names: list[str], files_per_trigger: int = 1000) -> DataFrame:
-    """File stream of raw lines: Parquet files in ``folder`` named ``names``."""
-    glob = "{" + ",".join(f"{n}.parquet" for n in names) + "}"
+    """File stream of raw lines: the tables ``names`` in ``folder``, each one Parquet file or a folder of them."""
+    tables = "{" + ",".join(f"{n}.parquet" for n in names) + "}"
     return (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", glob).parquet(folder))
+            .parquet(f"{folder.rstrip('/')}/{tables}"))
 
 
 def batch_writer(spark: SparkSession, root: str, warehouse: str):

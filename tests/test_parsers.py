@@ -80,7 +80,7 @@ def test_error_lines(spark):
     assert (r["ts"], r["module"], r["level"], r["client"], r["source_file"], r["source_line"]) == (
         dt.datetime(2024, 1, 3, 10, 20, 30), "php", "notice", "192.168.1.5", "/var/www/index.php", 0)
     r = got[400]
-    assert (r["ts"], r["source_file"], r["source_line"]) == (None, "/app/main.py", 77)
+    assert (r["ts"], r["source_file"], r["source_line"]) == (None, "/srv/app/main.py", 77)
     r = got[500]
     assert (r["pid"], r["client"], r["message"], r["parse_path"]) == (0, "fe80", "hello", "pattern")
     assert got[600]["ts"] == dt.datetime(2024, 1, 3, 10, 20, 30, 500000)
