@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsmith.llm import licenses, packing, personal_data, pieces, quality_rules, resampling, simhash, warc
+from logsmith.llm import katz, licenses, packing, personal_data, pieces, quality_rules, resampling, simhash, warc
 from logsmith.session import checkpoint_dir
 from logsmith.sources.tables import read_table
 
@@ -64,3 +64,9 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def piece_ids(spark: SparkSession, root: str) -> DataFrame:
     """SentencePiece ids of every document."""
     return pieces.encode(read_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a model of nine tenths of them, chosen by a checksum of doc_id."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return katz.score(read_table(spark, root, "documents"), held_out)
