@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -120,7 +121,8 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     followed[number.get(END, START)] = 0
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for k, batch in enumerate(batches):
+            source = TaskContext.get().partitionId() << 32 | k
             for held in (False, True):
                 pairs, ids, lengths = [], [], []
                 for doc_id, is_held, text in zip(*batch.columns):
@@ -139,20 +141,28 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
                     own = order[borders[p]:borders[p + 1]]
                     docs_of, sizes = np.unique(rows[own], return_counts=True)
                     named = [ids[i] for i in docs_of]
-                    yield pa.record_batch([pa.array([p], pa.int32()), pa.array([held]), pa.array([squeezed(every[own])], pa.binary()),
-                                           pa.array([named], pa.list_(pa.int64())), pa.array([sizes], pa.list_(pa.int32()))], ["part", "held_out", "pairs", "docs", "sizes"])
+                    yield pa.record_batch([pa.array([p], pa.int32()), pa.array([source], pa.int64()), pa.array([held]), pa.array([squeezed(every[own])], pa.binary()),
+                                           pa.array([named], pa.list_(pa.int64())), pa.array([sizes], pa.list_(pa.int32()))], ["part", "source", "held_out", "pairs", "docs", "sizes"])
 
     def counted(table: pa.Table) -> pa.Table:
         pairs = [unsqueezed(p, "u4") for p in table["pairs"].to_pylist()]
         trained = [p for p, held in zip(pairs, table["held_out"].to_pylist()) if not held] or [np.zeros(0, np.uint32)]
         kinds, n = np.unique(np.concatenate(trained), return_counts=True)
         of_count = np.bincount(np.minimum(n, MOST_DISCOUNTED + 2), minlength=MOST_DISCOUNTED + 3)[1:MOST_DISCOUNTED + 2]
-        docs_of, sizes = table["docs"].combine_chunks().flatten(), table["sizes"].combine_chunks().flatten()
-        return pa.table({"kinds": pa.array([squeezed(kinds)], pa.binary()), "n": pa.array([squeezed(n.astype(np.uint32))], pa.binary()), "of_count": pa.array([of_count], pa.list_(pa.int64())),
-                         "pairs": pa.array([squeezed(np.concatenate(pairs))], pa.binary()), "docs": pa.array([docs_of.to_pylist()], pa.list_(pa.int64())), "sizes": pa.array([sizes.to_pylist()], pa.list_(pa.int32()))})
-
-    dealt_rows = texts.mapInArrow(dealt, "part int, held_out boolean, pairs binary, docs array<long>, sizes array<int>")
-    table = stored(dealt_rows.groupBy("part").applyInArrow(counted, "kinds binary, n binary, of_count array<long>, pairs binary, docs array<long>, sizes array<int>"), "pairs")
+        times = []
+        for own in pairs:
+            at = np.minimum(np.searchsorted(kinds, own), max(0, len(kinds) - 1))
+            times.append(squeezed(np.where(kinds[at] == own, n[at], 0).astype(np.uint32) if len(kinds) else np.zeros(len(own), np.uint32)))
+        model = {"kinds": squeezed(kinds), "n": squeezed(n.astype(np.uint32)), "of_count": of_count.tolist()}
+        asked = [row | {"times": t} for row, t in zip(table.select(["source", "pairs", "docs", "sizes"]).to_pylist(), times)]
+        return pa.Table.from_pylist([model, *asked], schema=pa.schema([
+            ("kinds", pa.binary()), ("n", pa.binary()), ("of_count", pa.list_(pa.int64())), ("source", pa.int64()), ("pairs", pa.binary()), ("times", pa.binary()),
+            ("docs", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32()))]))
+
+    dealt_rows = texts.mapInArrow(dealt, "part int, source long, held_out boolean, pairs binary, docs array<long>, sizes array<int>")
+    # Each part has one row with its pairs and their counts, then a row per batch of documents that asks for some.
+    stored_row = "kinds binary, n binary, of_count array<long>, source long, pairs binary, times binary, docs array<long>, sizes array<int>"
+    table = stored(dealt_rows.groupBy("part").applyInArrow(counted, stored_row), "pairs")
     of_count = dict(table.select(F.posexplode("of_count")).groupBy("pos").agg(F.sum("col")).collect())
     discount = discounts([of_count.get(r, 0) for r in range(MOST_DISCOUNTED + 1)])
 
@@ -167,24 +177,25 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
         yield pa.record_batch([pa.array(used), pa.array(sums[0, used]), pa.array(sums[1, used])], ["first", "mass", "lower"])
 
     gathered = np.zeros((2, 1 << 16))
-    for first, mass, lower in table.select("kinds", "n").mapInArrow(followers, "first long, mass double, lower double").groupBy("first").agg(F.sum("mass"), F.sum("lower")).collect():
+    for first, mass, lower in table.filter("kinds is not null").select("kinds", "n").mapInArrow(followers, "first long, mass double, lower double").groupBy("first").agg(F.sum("mass"), F.sum("lower")).collect():
         gathered[:, first] = mass, lower
     factor, weight = backoff(*gathered, followed)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for kinds, n, pairs, docs_of, sizes in zip(*batch.columns):
-                kinds, n, pairs = unsqueezed(kinds.as_py(), "u4"), unsqueezed(n.as_py(), "u4"), unsqueezed(pairs.as_py(), "u4")
-                at = np.searchsorted(kinds, pairs)
-                found = at < len(kinds)
-                found[found] = kinds[at[found]] == pairs[found]
-                times = np.zeros(len(pairs), np.int64)
-                times[found] = n[at[found]]
-                logs = np.log10(pair_probabilities(pairs, times, discount, single, factor, weight))
+            for source, pairs, times, docs_of, sizes in zip(*batch.columns):
+                logs = np.log10(pair_probabilities(unsqueezed(pairs.as_py(), "u4"), unsqueezed(times.as_py(), "u4"), discount, single, factor, weight))
                 starts = np.concatenate([[0], np.cumsum(sizes.values.to_numpy())[:-1]])
-                yield pa.record_batch([docs_of.values, pa.array(np.add.reduceat(logs, starts))], ["doc_id", "score"])
+                sums = np.add.reduceat(logs, starts)
+                yield pa.record_batch([pa.array([source.as_py()], pa.int64()), pa.array([docs_of.as_py()], pa.list_(pa.int64())), pa.array([sums], pa.list_(pa.float64()))], ["source", "docs", "sums"])
+
+    def summed(table: pa.Table) -> pa.Table:
+        flat = pa.table({"doc_id": table["docs"].combine_chunks().flatten(), "score": table["sums"].combine_chunks().flatten()})
+        return flat.group_by("doc_id").aggregate([("score", "sum")]).rename_columns(["doc_id", "score"])
 
-    of_pairs = table.select("kinds", "n", "pairs", "docs", "sizes").mapInArrow(scored, "doc_id long, score double")
+    asked_rows = table.filter("source is not null").select("source", "pairs", "times", "docs", "sizes")
+    by_source = asked_rows.mapInArrow(scored, "source long, docs array<long>, sums array<double>").groupBy("source")
+    of_pairs = by_source.applyInArrow(summed, "doc_id long, score double")
 
     @F.arrow_udf("struct<n_tokens:bigint,n_known:bigint,logs:double,others:array<bigint>>")
     def looked_up(texts: pa.Array) -> pa.Array:

@@ -11,12 +11,13 @@ than their parts.  The documents are then put together from their words.
 from __future__ import annotations
 
 import re
+from array import array
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsmith.llm.order_minhash import let
 from logsmith.sources.tables import shuffle_partitions
 
 SPACE = "▁"
@@ -49,26 +50,15 @@ def spaced(text: Column) -> Column:
     return F.when(F.char_length(text) > 0, F.concat(F.lit(" "), F.translate(text, SPACE, " "))).otherwise("")
 
 
-def merged(word: Column, edges: Column, byte: int) -> Column:
-    """Ids of a word from its edges; a character that is no piece gives its bytes."""
-    borders = F.sequence(F.lit(0), F.char_length(word))
+def merged(word: Column, edges: Column) -> Column:
+    """Borders of a word's pieces: places in the word from 0 to its length, after all merges along ``edges``."""
 
     def merge(borders: Column, edge: Column) -> Column:
         at = F.array_position(borders, -edge.back).cast("int")
         return F.when((at > 0) & (F.get(borders, at + 1) == edge.end), F.array_remove(borders, F.get(borders, at))).otherwise(borders)
 
-    longer = F.filter(edges, lambda e: e.end - e.start > 1)
     # Runs of blanks all have one score: the left one grows first, and a part of it comes before the whole.
-    in_order = F.sort_array(F.transform(longer, lambda e: F.struct((-e.score).alias("rank"), e.end.alias("end"), (-e.start).alias("back"))))
-    left = F.aggregate(in_order, borders, merge)
-
-    def ids(start: Column, end: Column) -> Column:
-        own = F.get(F.filter(edges, lambda e: (e.start == start) & (e.end == end)), 0)
-        sign = F.encode(F.substring(word, start + 1, F.lit(1)), "UTF-8")
-        of_byte = lambda i: F.conv(F.hex(F.substring(sign, i, F.lit(1))), 16, 10).cast("int") + byte
-        return let(own, lambda e: F.when(e.isNotNull(), F.array(e.id)).otherwise(F.transform(F.sequence(F.lit(1), F.octet_length(sign)), of_byte)))
-
-    return let(left, lambda kept: F.flatten(F.transform(F.slice(kept, 1, F.size(kept) - 1), lambda start, i: ids(start, F.get(kept, i + 1)))))
+    return F.aggregate(F.sort_array(edges), F.sequence(F.lit(0), F.char_length(word)), merge)
 
 
 def encode(docs: DataFrame, model: str) -> DataFrame:
@@ -89,16 +79,27 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
     # The smallest doc_id keeps this branch's columns equal to the other's, so that the text is shuffled once.
     words = dealt.select("group", "doc_id", found.alias("word")).groupBy("group", "word").agg(F.min("doc_id").alias("first_doc"))
     starts = words.select("*", F.explode(F.sequence(F.lit(0), F.char_length("word") - 1)).alias("start"))
+    # Single characters are pieces as they stand: edges have two or more.  One row without an edge keeps each word.
     ends = starts.select("*", F.explode(F.sequence(F.col("start") + 1, F.least(F.col("start") + longest, F.char_length("word")))).alias("end"))
-    cut = ends.withColumn("piece", F.expr("substring(word, start + 1, end - start)"))
-    known = F.broadcast(piece_table(spark, model).withColumn("hash", F.xxhash64("piece")).withColumnRenamed("piece", "known"))
-    edges = cut.join(known, F.xxhash64("piece") == F.col("hash"), "left").filter("id is not null or end = start + 1")
-    edge = F.when(F.col("id").isNotNull() & (F.col("piece") == F.col("known")), F.struct("start", "end", "score", "id"))
+    cut = ends.filter("end > start + 1 or end = 1").withColumn("piece", F.expr("substring(word, start + 1, end - start)"))
+    known = F.broadcast(piece_table(spark, model).select(F.col("piece").alias("known"), "score", F.xxhash64("piece").alias("hash")))
+    edges = cut.join(known, F.xxhash64("piece") == F.col("hash"), "left").filter("known is not null or end = 1")
+    edge = F.when((F.col("piece") == F.col("known")) & (F.col("end") > F.col("start") + 1),
+                  F.struct((-F.col("score").cast("float")).alias("rank"), F.col("end"), (-F.col("start")).alias("back")))
     lattice = edges.groupBy("group", "word").agg(F.min("first_doc").alias("first_doc"), F.collect_list(edge).alias("edges"))
-    encoded = lattice.select(F.col("group").alias("of_group"), "first_doc", "word", merged(F.col("word"), F.col("edges"), byte).alias("ids"))
+    encoded = lattice.select(F.col("group").alias("of_group"), "first_doc", "word", merged(F.col("word"), F.col("edges")).alias("borders"))
+    number = {p.replace(SPACE, " "): i for p, i, _ in pieces}
+
+    def ids_of(word: str, borders: list[int]) -> bytes:
+        ids = []
+        for piece in (word[a:b] for a, b in pairwise(borders)):
+            ids += [number[piece]] if piece in number else [byte + b for b in piece.encode()]
+        return array("i", ids).tobytes()
 
     def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
-        ids = dict(zip(words["word"].to_pylist(), (pa.array(one, pa.int32()).to_numpy().tobytes() if one else b"" for one in words["ids"].to_pylist())))
+        ids = {}
+        for batch in words.select(["word", "borders"]).to_batches(max_chunksize=10_000):
+            ids.update((word, ids_of(word, borders)) for word, borders in zip(*(c.to_pylist() for c in batch.columns)))
         joined, ends = [], [0]
         for text in texts["text"]:
             text = text.as_py().replace(SPACE, " ")
