@@ -29,6 +29,7 @@ START = 65_535
 END = b"\n"  # no word holds a line feed
 ADDED = 0.1
 MOST_DISCOUNTED = 5
+DOCUMENTS_AT_ONCE = 2048
 
 
 def squeezed(numbers: np.ndarray) -> bytes:
@@ -121,7 +122,8 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     followed[number.get(END, START)] = 0
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for k, batch in enumerate(batches):
+        some = (batch.slice(start, DOCUMENTS_AT_ONCE) for batch in batches for start in range(0, batch.num_rows, DOCUMENTS_AT_ONCE))
+        for k, batch in enumerate(some):
             source = TaskContext.get().partitionId() << 32 | k
             for held in (False, True):
                 pairs, ids, lengths = [], [], []

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from logsmith.sources.tables import shuffle_partitions
 
 SPACE = "▁"
+GROUPS_PER_PARTITION = 4
 WORD = re.compile(" +[^ ]*")
 
 
@@ -66,13 +67,13 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
 
     ``model`` is the path of a SentencePiece byte-pair model with single-byte
     pieces and no rewriting of text.  Null and empty texts have no ids;
-    repeated rows each give a row.  Documents are dealt into groups, one per
+    repeated rows each give a row.  Documents are dealt into groups, a few per
     shuffle partition; a word is encoded once per group.
     """
     spark = docs.sparkSession
     pieces, byte = vocabulary(model)
     longest = max(len(p) for p, _, _ in pieces)
-    groups = shuffle_partitions(spark)
+    groups = GROUPS_PER_PARTITION * shuffle_partitions(spark)
     row = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     dealt = row.withColumn("group", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(groups))).repartition(groups, "group")
     found = F.explode(F.regexp_extract_all(spaced(F.col("text")), F.lit(WORD.pattern), 0))
@@ -86,7 +87,9 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
     edges = cut.join(known, F.xxhash64("piece") == F.col("hash"), "left").filter("known is not null or end = 1")
     edge = F.when((F.col("piece") == F.col("known")) & (F.col("end") > F.col("start") + 1),
                   F.struct((-F.col("score").cast("float")).alias("rank"), F.col("end"), (-F.col("start")).alias("back")))
-    lattice = edges.groupBy("group", "word").agg(F.min("first_doc").alias("first_doc"), F.collect_list(edge).alias("edges"))
+    # The edge is built before grouping, so that the sort there holds narrow rows.
+    narrow = edges.select("group", "word", "first_doc", F.explode(F.array(edge)).alias("edge"))
+    lattice = narrow.groupBy("group", "word").agg(F.min("first_doc").alias("first_doc"), F.collect_list("edge").alias("edges"))
     encoded = lattice.select(F.col("group").alias("of_group"), "first_doc", "word", merged(F.col("word"), F.col("edges")).alias("borders"))
     number = {p.replace(SPACE, " "): i for p, i, _ in pieces}
 
