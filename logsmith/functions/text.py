@@ -9,6 +9,7 @@ space is stripped.  White space here is the full Unicode set a Python
 
 from __future__ import annotations
 
+import sys
 from functools import reduce
 
 from pyspark.sql import Column
@@ -30,6 +31,15 @@ REPLACEMENT_CHAR = "�"
 # Separator used to return all groups of one regex match in a single string.
 _SEP = "\u0001"
 
+# Decimal digits of other scripts.
+OTHER_DIGITS = "".join(c for c in map(chr, range(128, sys.maxunicode + 1)) if c.isdecimal())
+
+
+def ascii_digits(col: Column) -> Column:
+    """Text with the decimal digits of all scripts written as 0-9, as casts need them."""
+    plain = F.translate(col, OTHER_DIGITS, "".join(str(int(c)) for c in OTHER_DIGITS))
+    return F.when(F.octet_length(col) > F.char_length(col), plain).otherwise(col)
+
 
 def evaluate_once(df, name: str, expr: Column):
     """Add ``expr`` as column ``name``, evaluated once per row.

@@ -1,4 +1,4 @@
-"""Row positions in a total order without funnelling rows into one task.
+"""Row positions in a total order, and pages of it, without funnelling rows into one task.
 
 ``orderBy`` range-partitions and sorts the rows across tasks.  Each sorted
 partition then numbers its own rows, and a tiny table of per-partition
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from logsmith.session import checkpoint_dir
 
+# Record numbers per slot of records without a time.
+SLOT_RECORDS = 1 << 16
+
 
 def global_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add a 1-based ``name`` column following ``order`` (a total order).
@@ -40,10 +43,25 @@ def newest_first(ts: str = "ts", key: str = "record_id") -> list[Column]:
     return [F.col(ts).desc_nulls_last(), F.col(key).desc()]
 
 
-def first_positions(df: DataFrame, order: list[Column], upto: int, name: str = "position") -> DataFrame:
-    """The first ``upto`` rows in ``order`` with their positions.
+def newest_page(keys: DataFrame, rows: DataFrame, page: int, size: int) -> DataFrame:
+    """The rows at ``position`` (page-1)*size+1 .. page*size, newest first.
 
-    Spark plans this as a distributed top-k; only ``upto`` rows are ranked.
+    ``keys`` holds the ``record_id`` and ``ts`` of each record once; ``rows``
+    holds the same records with the columns wanted, copies allowed.  Records
+    are counted per minute, those without a time per range of record numbers.
+    Only the slots that the page overlaps (no more than it has rows) are read
+    in full and ranked, each by itself.  The last page costs what the first does.
     """
-    best = df.orderBy(*order).limit(upto)
-    return best.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    minute = F.unix_date(F.to_date("ts")).cast("bigint") * 1440 + F.hour("ts") * 60 + F.minute("ts")
+    numbers = F.floor(F.col("record_id").cast("decimal(38,0)") / SLOT_RECORDS)
+    slot = {"_timed": F.col("ts").isNotNull(),
+            "_slot": F.coalesce(*[c.cast("decimal(38,0)") for c in (minute, numbers, F.lit(-10.0**36))])}
+    newest_slot = Window.orderBy(F.desc("_timed"), F.desc("_slot"))
+    counts = keys.withColumns(slot).groupBy(*slot).agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.withColumn("_before", F.sum("_n").over(newest_slot) - F.col("_n"))
+    first, last = (page - 1) * size + 1, page * size
+    wanted = counts.filter((F.col("_before") < last) & (F.col("_before") + F.col("_n") >= first)).drop("_n")
+    near = rows.withColumns(slot).join(F.broadcast(wanted), list(slot)).distinct()
+    rank = F.row_number().over(Window.partitionBy(*slot).orderBy(*newest_first()))
+    return (near.withColumn("position", (F.col("_before") + rank).cast("bigint"))
+            .filter(F.col("position").between(first, last)).drop("_before", *slot))

@@ -29,7 +29,8 @@ from logsmith.operators import vsftpd as V
 from logsmith.operators import xferlog as X
 from logsmith.functions.text import WS, clean_line
 from logsmith.operators.lines import cleaned
-from logsmith.sources.tables import LINE_TABLES, distinct_lines, read_table, uploads
+from logsmith.plans import bundles
+from logsmith.sources.tables import LINE_TABLES, Warehouse, distinct_lines, read_if_written, read_table, uploads
 from logsmith.session import checkpoint_dir
 
 # Event table and parser of each log type.
@@ -104,14 +105,6 @@ def _event_columns(df: DataFrame) -> DataFrame:
             .withColumn("event_date", F.to_date("ts")))
 
 
-def _loaded(spark: SparkSession, warehouse: str) -> DataFrame | None:
-    path = os.path.join(warehouse, MANIFEST)
-    try:
-        return spark.read.parquet(path).select("file_id")
-    except Exception:  # no manifest yet: nothing loaded
-        return None
-
-
 def ingest_frames(spark: SparkSession, lines: DataFrame, files: DataFrame, warehouse: str,
                   lines_of=None) -> DataFrame:
     """Load every admitted, not yet loaded file into ``warehouse``.
@@ -131,8 +124,8 @@ def ingest_frames(spark: SparkSession, lines: DataFrame, files: DataFrame, wareh
         detected = detected.withColumn("_source", F.lit(None).cast("string"))
     checkpoint_dir(spark)
     types = detected.join(with_lines, "file_id", "right").checkpoint(eager=True)
-    done = _loaded(spark, warehouse)
-    todo = types if done is None else types.join(done, "file_id", "left_anti")
+    done = read_if_written(spark, os.path.join(warehouse, MANIFEST))
+    todo = types if done is None else types.join(done.select("file_id"), "file_id", "left_anti")
 
     # Which inputs hold files of each format: at most (formats x sources) rows.
     plan = {}
@@ -184,12 +177,10 @@ def summary(spark: SparkSession, lines: DataFrame, warehouse: str, files: DataFr
     n_lines = ids.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"))
     written = None
     for table in EVENT_TABLES.values():
-        path = os.path.join(warehouse, table)
-        try:
-            part = spark.read.parquet(path).select("file_id")
-        except Exception:  # the table got no rows in any run
-            continue
-        written = part if written is None else written.unionByName(part)
+        part = read_if_written(spark, os.path.join(warehouse, table))
+        if part is not None:
+            part = part.select("file_id")
+            written = part if written is None else written.unionByName(part)
     out = files.select("file_id", "log_type").join(n_lines, "file_id", "left")
     if written is not None:
         n_rows = written.join(loaded.select("file_id"), "file_id", "left_semi").groupBy("file_id").agg(
@@ -207,9 +198,18 @@ def ingest_logs(spark: SparkSession, root: str, warehouse: str | None = None) ->
     Without ``warehouse`` the tables go to a new folder under the session's
     shared checkpoint folder.
     """
-    if warehouse is None:
-        warehouse = os.path.join(checkpoint_dir(spark), f"logsmith-warehouse-{uuid.uuid4().hex}")
-    return ingest(spark, root, warehouse)
+    return ingest(spark, root, warehouse or new_warehouse(spark))
+
+
+def new_warehouse(spark: SparkSession) -> str:
+    return os.path.join(checkpoint_dir(spark), f"logsmith-warehouse-{uuid.uuid4().hex}")
+
+
+def ingest_report(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Load the uploaded files of ``root`` and report on the web accesses now in the warehouse."""
+    warehouse = warehouse or new_warehouse(spark)
+    ingest(spark, root, warehouse)
+    return bundles.report_bundle_access(spark, Warehouse(warehouse))
 
 
 def parse_preview(spark: SparkSession, root: str, file_id: int | None = None) -> DataFrame:

@@ -1,8 +1,8 @@
 """Paged listing, table counts and the landing-page report choice.
 
-A page is a distributed top-k (each task keeps its own first
-``page * size`` rows), so asking for page 1 of a huge table sorts nothing
-globally.  Counts de-duplicate records; emptiness checks need no count.
+A page ranks only the records of the minutes that it overlaps, found from
+counts per minute, so no page of a huge table needs a global sort.  Counts
+de-duplicate records; emptiness checks need no count.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsmith.operators.ordering import first_positions, newest_first
+from logsmith.operators.ordering import newest_page
 from logsmith.plans.bundles import SPECS
-from logsmith.sources.tables import RECORD_COLUMNS, RECORD_TABLES, read_table, records
+from logsmith.sources.tables import RECORD_COLUMNS, record_table, records
 
 KINDS = ["access", "error", "ftp", "transfer"]
 # Columns shown by the newest-first page of each table.
@@ -27,18 +27,13 @@ PAGE_COLUMNS = {
 LISTING_PAGE, SEARCH_PAGE, JSON_PAGE = 10, 50, 100
 
 
-def page_of(df: DataFrame, page: int, size: int, order: list[Column] | None = None) -> DataFrame:
-    """Rows at positions (page-1)*size+1 .. page*size of ``order``."""
+def table_page(spark: SparkSession, root: str, kind: str, page: int = 1, size: int = LISTING_PAGE,
+               columns: list[str] | None = None) -> DataFrame:
     if page < 1 or size < 1:
         raise ValueError("page and size start at 1")
-    order = order or newest_first()
-    top = first_positions(df, order, page * size)
-    return top.filter(F.col("position") > (page - 1) * size)
-
-
-def table_page(spark: SparkSession, root: str, kind: str, page: int = 1, size: int = LISTING_PAGE) -> DataFrame:
-    cols = PAGE_COLUMNS[kind]
-    return page_of(records(spark, root, kind, cols), page, size).select("position", *cols)
+    cols = columns or PAGE_COLUMNS[kind]
+    keys, rows = records(spark, root, kind, ["ts"]), record_table(spark, root, kind).select(*cols)
+    return newest_page(keys, rows, page, size).select("position", *cols)
 
 
 def page_access(spark: SparkSession, root: str, page: int = 1, size: int = LISTING_PAGE) -> DataFrame:
@@ -71,7 +66,7 @@ def _ts_text(c: Column) -> Column:
 def json_page(spark: SparkSession, root: str, table: str = "access", page: int = 1) -> DataFrame:
     """One page of 100 records of a table, each as one JSON object."""
     cols = RECORD_COLUMNS[table]
-    rows = page_of(records(spark, root, table), page, JSON_PAGE)
+    rows = table_page(spark, root, table, page, JSON_PAGE, cols)
     fields = [(_ts_text(F.col(c)) if c in ("ts", "ingested_at") else F.col(c)).alias(c) for c in cols]
     return rows.select("position", F.to_json(F.struct(*fields)).alias("doc"))
 
@@ -103,7 +98,7 @@ def first_nonempty(spark: SparkSession, root: str) -> str | None:
     table instead of counting.
     """
     for kind in KINDS:
-        if not read_table(spark, root, RECORD_TABLES[kind]).select("record_id").isEmpty():
+        if not record_table(spark, root, kind).select("record_id").isEmpty():
             return kind
     return None
 

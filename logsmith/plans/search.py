@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsmith.functions.text import any_contains, like_pattern
+from logsmith.operators.ordering import newest_page
 from logsmith.plans.filters import to_datetime, ntz
-from logsmith.plans.listing import SEARCH_PAGE, page_of
+from logsmith.plans.listing import SEARCH_PAGE
 from logsmith.sources.tables import RECORD_COLUMNS, records
 
 # Cells shown per table, in display order.
@@ -80,9 +81,7 @@ def search_field(spark: SparkSession, root: str, table: str = "access", field: s
         cond = F.coalesce(F.col(field).cast("string").ilike(like_pattern(value)), F.lit(False))
     hits = records(spark, root, table, ["ts"], where=cond)
     total = hits.select(F.count(F.lit(1))).scalar()
-    # Positions up to the page end come from a distributed top-k; no
-    # global sort of all matches is needed for one page.
-    ranked = page_of(hits, page, SEARCH_PAGE)
+    ranked = newest_page(hits, hits, page, SEARCH_PAGE)
     return ranked.select("record_id", "position", total.alias("total"))
 
 

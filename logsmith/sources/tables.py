@@ -12,8 +12,11 @@ spreads evenly whatever the skew of the other columns.
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Record table of each report type.
 RECORD_TABLES = {
@@ -22,6 +25,8 @@ RECORD_TABLES = {
     "ftp": "ftp_records",
     "transfer": "transfer_records",
 }
+# Event table that the ingest writes for each report type.
+EVENT_TABLES = {"access": "access", "error": "error", "ftp": "ftp_event", "transfer": "ftp_transfer"}
 # Raw line table of each collector directory.
 LINE_TABLES = {
     "access": "access_lines",
@@ -42,6 +47,20 @@ RECORD_COLUMNS = {
                  "file_path", "transfer_type", "special_action", "direction", "username",
                  "service", "auth_method", "auth_user", "ingested_at"],
 }
+# Types of the columns that aren't text.
+COLUMN_TYPES = {"record_id": "decimal(38,0)", "ts": "timestamp_ntz", "ingested_at": "timestamp", "status": "int",
+                "bytes_sent": "bigint", "response_time": "double", "pid": "bigint", "source_line": "int",
+                "duration_s": "bigint", "size_bytes": "bigint"}
+# Line offsets below this number keep the record numbers of two files apart.
+FILE_SPAN = 1 << 48
+
+
+class Warehouse(str):
+    """Path of a folder of event tables written by the ingest.
+
+    Reports, alerts, searches, pages and exports take it in place of a folder
+    of stored records: ``reports.acc_total(spark, Warehouse(path))``.
+    """
 
 
 def table_path(root: str, name: str) -> str:
@@ -52,6 +71,29 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as failure:
+        if failure.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
+def record_table(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """Stored records as they are (copies included), or a warehouse's events in the same columns."""
+    if not isinstance(root, Warehouse):
+        return read_table(spark, root, RECORD_TABLES[kind])
+    events = read_if_written(spark, os.path.join(root, EVENT_TABLES[kind]))
+    columns = RECORD_COLUMNS[kind]
+    if events is None:
+        return spark.createDataFrame([], ", ".join(f"{c} {COLUMN_TYPES.get(c, 'string')}" for c in columns))
+    number = F.col("file_id").cast("decimal(20,0)") * F.lit(Decimal(FILE_SPAN)) + F.col("line_offset")
+    return (events.withColumn("record_id", number.cast("decimal(38,0)"))
+            .withColumnRenamed("ingest_ts", "ingested_at").select(*columns))
+
+
 def records(spark: SparkSession, root: str, kind: str, columns: list[str] | None = None,
             where: Column | None = None) -> DataFrame:
     """Records of one stored table, each ``record_id`` once.
@@ -59,7 +101,7 @@ def records(spark: SparkSession, root: str, kind: str, columns: list[str] | None
     ``columns`` (besides ``record_id``) are projected before the shuffle so
     that only they travel; ``where`` is applied before de-duplicating.
     """
-    df = read_table(spark, root, RECORD_TABLES[kind])
+    df = record_table(spark, root, kind)
     if where is not None:
         df = df.filter(where)
     cols = RECORD_COLUMNS[kind] if columns is None else ["record_id"] + [c for c in columns if c != "record_id"]

@@ -7,7 +7,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from logsmith.plans import bundles, listing
 from logsmith.plans import ingest as I
+from logsmith.sources.tables import Warehouse
 from logsmith.streaming import ingest as S
 
 # Made-up log lines: invented addresses, users and paths.
@@ -55,6 +57,12 @@ def test_ingest_files_detects_parses_and_is_idempotent(spark):
     assert sorted(r.path for r in acc.collect()) == ["/login", "/login", "/p/1.html", "/p/1.html", "/p/2.html"]
     assert acc.filter(F.col("event_date").isNull()).count() == 0
 
+    loaded = Warehouse(wh)
+    assert {r.table_name: r.n for r in listing.table_counts(spark, loaded).collect()} == {"access": 5, "error": 0, "ftp": 4, "transfer": 2}
+    panels = {(r.panel, r.label): r.n for r in bundles.report_bundle_access(spark, loaded).collect()}
+    assert panels["acc_status", "302"] == 2 and panels["acc_status", "404"] == 1 and panels["acc_total", None] == 5
+    assert [r.username for r in listing.page_ftp(spark, loaded).collect()] == ["bob", "bob", 'bob"', "anonymous"]
+
     again = I.ingest_files(spark, src, wh).collect()
     assert sorted(r.n_rows for r in again) == [0, 0, 0, 0]
     assert spark.read.parquet(os.path.join(wh, "access")).count() == 5
@@ -102,3 +110,10 @@ def test_stream_in_many_batches_equals_batch(spark, sf0001):
     assert query.exception() is None
     assert len(query.recentProgress) >= 4
     assert sorted(tuple(r) for r in S.stream_summary(spark, sf0001, wh_stream).collect()) == batch
+
+
+def test_report_on_loaded_logs(spark, sf0001):
+    """The total equals the rows that the access parser gives for the same lines."""
+    wh = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
+    report = {r.panel: r.n for r in I.ingest_report(spark, sf0001, wh).collect() if r.label is None}
+    assert report["acc_total"] == spark.read.parquet(os.path.join(wh, "access")).count() > 0

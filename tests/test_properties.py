@@ -8,6 +8,7 @@ import pytest
 
 from logsmith.plans import alerts, browse, bundles, listing, search
 from tests.oracle import check, connect
+from logsmith.sources.tables import RECORD_COLUMNS
 
 
 def _ids(df):
@@ -80,8 +81,7 @@ def test_fmt_size_ties_and_odd_values(spark):
 
 def test_json_page_round_trip(spark, sf001):
     docs = listing.json_page(spark, sf001, "transfer", 2).collect()
-    page = {r.record_id: r for r in listing.page_of(
-        __import__("logsmith.sources.tables", fromlist=["records"]).records(spark, sf001, "transfer"), 2, 100).collect()}
+    page = {r.record_id: r for r in listing.table_page(spark, sf001, "transfer", 2, 100, RECORD_COLUMNS["transfer"]).collect()}
     assert len(docs) == 100
     for d in docs:
         obj = json.loads(d.doc)

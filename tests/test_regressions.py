@@ -1,4 +1,4 @@
-"""Hand-written cases: ranks over many partitions, literal backslashes, exports read back, zones, blank files."""
+"""Hand-written cases: ranks over many partitions, deep pages, digits of other scripts, literal backslashes, exports read back, zones, blank files."""
 
 import datetime as dt
 import random
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from logsmith.functions.text import any_ilike
 from logsmith.functions.timestamps import parse_ftp_time
 from logsmith.operators import detect
-from logsmith.operators.ordering import global_positions
+from logsmith.operators.access import parse_access_lines
+from logsmith.operators.ordering import global_positions, newest_page
 from logsmith.plans.export import CSV_OPTIONS, write_csv
 from logsmith.streaming.ingest import line_stream
 
@@ -64,3 +65,21 @@ def test_stream_reads_tables_stored_as_folders(spark, tmp_path):
     query = stream.writeStream.format("memory").queryName("made_up_lines").option("checkpointLocation", f"{tmp_path}/c").trigger(availableNow=True).start()
     query.awaitTermination()
     assert spark.table("made_up_lines").count() == 50
+
+
+def test_first_middle_and_last_page(spark):
+    rng, start = random.Random(3), dt.datetime(2026, 3, 1)
+    rows = [(i, None if i % 5 == 0 else start + dt.timedelta(seconds=rng.randrange(3000)), "x") for i in range(0, 400_000, 997)]
+    ranked = sorted(rows, key=lambda r: (r[1] is not None, r[1] or start, r[0]), reverse=True)
+    table = spark.createDataFrame(rows + rows[:50], "record_id long, ts timestamp_ntz, pad string")
+    keys = table.select("record_id", "ts").distinct()
+    for page in (1, 20, 35, len(rows) // 10 + 1, 1000):
+        found = {r.position: r.record_id for r in newest_page(keys, table, page, 10).collect()}
+        assert found == {i: r[0] for i, r in enumerate(ranked, 1) if (page - 1) * 10 < i <= page * 10}
+
+
+def test_digits_of_other_scripts(spark):
+    # Made-up request with Arabic-Indic digits in the status and byte count.
+    line = '10.0.0.7 - - [03/Jan/2024:10:20:30 +0000] "GET /p HTTP/1.1" \u0662\u0660\u0660 \u0665\u0661 "-" "agent/1" 12'
+    row = parse_access_lines(spark.createDataFrame([(1, 0, line)], "file_id long, line_offset long, line string")).first()
+    assert (row.status, row.bytes_sent, row.response_time) == (200, 51, 12.0)
