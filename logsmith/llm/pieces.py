@@ -1,9 +1,9 @@
 """SentencePiece encoding and decoding over a lattice of pieces kept in tables.
 
-The different words of a group of documents are cut into all substrings of
-bounded length.  Those that join to the piece table are the edges of the
-word's lattice.  A fold over the edges, from the best score down and from left
-to right, drops the border inside an edge whenever exactly one is left there:
+The different words of all documents are cut into all substrings of bounded
+length.  Those that join to the piece table are the edges of the word's
+lattice.  A fold over the edges, from the best score down and from left to
+right, drops the border inside an edge whenever exactly one is left there:
 these are the merges of a byte-pair model, whose pieces never score better
 than their parts.  The documents are then put together from their words.
 """
@@ -12,17 +12,24 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from logsmith.sources.tables import shuffle_partitions
 
 SPACE = "▁"
-GROUPS_PER_PARTITION = 4
-WORD = re.compile(" +[^ ]*")
+WORDS_AT_ONCE = 1 << 16
+# A word starts with the blanks before it.  Where no piece joins letters to other signs, these are words of their own.
+WORD = " +[^ ]*"
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"  # Latin ones
+FINE_WORD = f" *[{LETTERS}]+| *[^ {LETTERS}]+| +"
 
 
 def piece_table(spark: SparkSession, model: str) -> DataFrame:
@@ -46,9 +53,26 @@ def vocabulary(model: str) -> tuple[list[tuple[str, int, float]], int]:
     return pieces, byte
 
 
-def spaced(text: Column) -> Column:
-    """Text with a leading blank, empty if there is none; the model's sign for a blank counts as one."""
-    return F.when(F.char_length(text) > 0, F.concat(F.lit(" "), F.translate(text, SPACE, " "))).otherwise("")
+def word_pattern(pieces: list[tuple[str, int, float]]) -> re.Pattern:
+    """The finest cut into words that no piece reaches across."""
+    mixed = re.compile(f"[{LETTERS}][^ {LETTERS}]|[^ {LETTERS}][{LETTERS}]")
+    return re.compile(WORD if any(mixed.search(p.replace(SPACE, " ")) for p, _, _ in pieces) else FINE_WORD)
+
+
+@lru_cache(1)
+def coders() -> tuple[zstandard.ZstdCompressor, zstandard.ZstdDecompressor]:
+    return zstandard.ZstdCompressor(level=3), zstandard.ZstdDecompressor()
+
+
+@F.arrow_udf(BinaryType())
+def squeezed(texts: pa.Array) -> pa.Array:
+    """Compressed texts, each with a leading blank unless it is empty; the model's sign for a blank counts as one."""
+    spaced = (" " + text.replace(SPACE, " ") if text else "" for text in (t.as_py() for t in texts))
+    return pa.array([coders()[0].compress(text.encode()) for text in spaced], pa.binary())
+
+
+def unsqueezed(text: pa.Scalar) -> str:
+    return coders()[1].decompress(text.as_py()).decode()
 
 
 def merged(word: Column, edges: Column) -> Column:
@@ -67,51 +91,64 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
 
     ``model`` is the path of a SentencePiece byte-pair model with single-byte
     pieces and no rewriting of text.  Null and empty texts have no ids;
-    repeated rows each give a row.  Documents are dealt into groups, a few per
-    shuffle partition; a word is encoded once per group.
+    repeated rows each give a row.  Documents are dealt into groups, one per
+    shuffle partition.  A word is encoded once, and its ids go to each group
+    that has it.
     """
     spark = docs.sparkSession
     pieces, byte = vocabulary(model)
-    longest = max(len(p) for p, _, _ in pieces)
-    groups = GROUPS_PER_PARTITION * shuffle_partitions(spark)
-    row = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    dealt = row.withColumn("group", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(groups))).repartition(groups, "group")
-    found = F.explode(F.regexp_extract_all(spaced(F.col("text")), F.lit(WORD.pattern), 0))
-    # The smallest doc_id keeps this branch's columns equal to the other's, so that the text is shuffled once.
-    words = dealt.select("group", "doc_id", found.alias("word")).groupBy("group", "word").agg(F.min("doc_id").alias("first_doc"))
-    starts = words.select("*", F.explode(F.sequence(F.lit(0), F.char_length("word") - 1)).alias("start"))
-    # Single characters are pieces as they stand: edges have two or more.  One row without an edge keeps each word.
-    ends = starts.select("*", F.explode(F.sequence(F.col("start") + 1, F.least(F.col("start") + longest, F.char_length("word")))).alias("end"))
-    cut = ends.filter("end > start + 1 or end = 1").withColumn("piece", F.expr("substring(word, start + 1, end - start)"))
-    known = F.broadcast(piece_table(spark, model).select(F.col("piece").alias("known"), "score", F.xxhash64("piece").alias("hash")))
-    edges = cut.join(known, F.xxhash64("piece") == F.col("hash"), "left").filter("known is not null or end = 1")
-    edge = F.when((F.col("piece") == F.col("known")) & (F.col("end") > F.col("start") + 1),
-                  F.struct((-F.col("score").cast("float")).alias("rank"), F.col("end"), (-F.col("start")).alias("back")))
-    # The edge is built before grouping, so that the sort there holds narrow rows.
-    narrow = edges.select("group", "word", "first_doc", F.explode(F.array(edge)).alias("edge"))
-    lattice = narrow.groupBy("group", "word").agg(F.min("first_doc").alias("first_doc"), F.collect_list("edge").alias("edges"))
-    encoded = lattice.select(F.col("group").alias("of_group"), "first_doc", "word", merged(F.col("word"), F.col("edges")).alias("borders"))
+    longest, pattern, groups = max(len(p) for p, _, _ in pieces), word_pattern(pieces), shuffle_partitions(spark)
     number = {p.replace(SPACE, " "): i for p, i, _ in pieces}
 
-    def ids_of(word: str, borders: list[int]) -> bytes:
-        ids = []
-        for piece in (word[a:b] for a, b in pairwise(borders)):
-            ids += [number[piece]] if piece in number else [byte + b for b in piece.encode()]
-        return array("i", ids).tobytes()
+    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, set[str]] = {}
+        for batch in batches:
+            for group, text in zip(batch["group"].to_pylist(), batch["text"]):
+                found.setdefault(group, set()).update(pattern.findall(unsqueezed(text)))
+        for group, words in found.items():
+            every = pa.array(words, pa.string())
+            for start in range(0, len(every), WORDS_AT_ONCE):
+                some = every.slice(start, WORDS_AT_ONCE)
+                yield pa.record_batch([pa.array([group] * len(some), pa.int64()), some], ["of_group", "word"])
+
+    @F.arrow_udf("binary")
+    def ids_of(words: pa.Array, borders: pa.Array) -> pa.Array:
+        out = []
+        for word, places in zip(words.to_pylist(), borders.to_pylist()):
+            ids = []
+            for piece in (word[a:b] for a, b in pairwise(places)):
+                ids += [number[piece]] if piece in number else [byte + b for b in piece.encode()]
+            out.append(array("i", ids).tobytes())
+        return pa.array(out, pa.binary())
 
     def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
-        ids = {}
-        for batch in words.select(["word", "borders"]).to_batches(max_chunksize=10_000):
-            ids.update((word, ids_of(word, borders)) for word, borders in zip(*(c.to_pylist() for c in batch.columns)))
+        ids = dict(zip(words["word"].to_pylist(), words["ids"].to_pylist()))
         joined, ends = [], [0]
         for text in texts["text"]:
-            text = text.as_py().replace(SPACE, " ")
-            joined.append(b"".join(map(ids.__getitem__, WORD.findall(" " + text))) if text else b"")
+            joined.append(b"".join(map(ids.__getitem__, pattern.findall(unsqueezed(text)))))
             ends.append(ends[-1] + len(joined[-1]) // 4)
         values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(b"".join(joined))])
         return pa.table({"doc_id": texts["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)})
 
-    return dealt.groupBy("group").cogroup(encoded.groupBy("of_group")).applyInArrow(assemble, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    group = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(groups)).alias("group")
+    dealt = docs.select("doc_id", squeezed("text").alias("text"), group).repartition(groups, "group")
+    asked = dealt.mapInArrow(distinct_words, "of_group long, word string").repartition(groups, "word")
+    # The smallest group keeps this branch's columns equal to those of the join below, so that the words are shuffled once.
+    words = asked.groupBy("word").agg(F.min("of_group").alias("first_group"))
+    starts = words.select("*", F.explode(F.sequence(F.lit(0), F.char_length("word") - 1)).alias("start"))
+    # Single characters are pieces as they stand: edges have two or more.  One row without an edge keeps each word.
+    ends = starts.select("*", F.explode(F.sequence(F.col("start") + 1, F.least(F.col("start") + longest, F.char_length("word")))).alias("end"))
+    cut = ends.filter("end > start + 1 or end = 1").withColumn("piece", F.expr("substring(word, start + 1, end - start)"))
+    known = F.broadcast(piece_table(spark, model).select(F.col("piece").alias("known"), "score", F.xxhash64("piece").alias("hash")))
+    edges = cut.join(known, F.xxhash64("piece") == F.col("hash"), "left").filter("known is not null or end = 1")
+    edge = F.when((F.col("piece") == F.col("known")) & (F.col("end") > F.col("start") + 1),
+                  F.struct((-F.col("score").cast("float")).alias("rank"), F.col("end"), (-F.col("start")).alias("back")))
+    # The edge is built before grouping, so that the sort there holds narrow rows.
+    lattice = edges.select("word", "first_group", F.explode(F.array(edge)).alias("edge")).groupBy("word").agg(
+        F.collect_list("edge").alias("edges"), F.min("first_group").alias("first_group"))
+    encoded = lattice.filter("first_group is not null").select("word", ids_of("word", merged(F.col("word"), F.col("edges"))).alias("ids"))
+    answers = asked.join(encoded, "word")
+    return dealt.groupBy("group").cogroup(answers.groupBy("of_group")).applyInArrow(assemble, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
 
 def decoded(ids: Column, model: str) -> Column:
