@@ -16,7 +16,9 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ from logsmith.sources.tables import shuffle_partitions
 
 SPACE = "▁"
 WORDS_AT_ONCE = 1 << 16
+PARTITIONS_PER_GROUP = 2
 # A word starts with the blanks before it.  Where no piece joins letters to other signs, these are words of their own.
 WORD = " +[^ ]*"
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"  # Latin ones
@@ -86,18 +89,26 @@ def merged(word: Column, edges: Column) -> Column:
     return F.aggregate(F.sort_array(edges), F.sequence(F.lit(0), F.char_length(word)), merge)
 
 
+def packed_table(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
 def encode(docs: DataFrame, model: str) -> DataFrame:
     """Piece ids of every row of ``docs`` (``doc_id``, ``text``; others are ignored): ``doc_id`` and ``ids``.
 
     ``model`` is the path of a SentencePiece byte-pair model with single-byte
     pieces and no rewriting of text.  Null and empty texts have no ids;
     repeated rows each give a row.  Documents are dealt into groups, one per
-    shuffle partition.  A word is encoded once, and its ids go to each group
+    two shuffle partitions.  A word is encoded once, and its ids go to each group
     that has it.
     """
     spark = docs.sparkSession
     pieces, byte = vocabulary(model)
-    longest, pattern, groups = max(len(p) for p, _, _ in pieces), word_pattern(pieces), shuffle_partitions(spark)
+    longest, pattern, partitions = max(len(p) for p, _, _ in pieces), word_pattern(pieces), shuffle_partitions(spark)
+    groups = -(-partitions // PARTITIONS_PER_GROUP)
     number = {p.replace(SPACE, " "): i for p, i, _ in pieces}
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,23 +117,37 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
             for group, text in zip(batch["group"].to_pylist(), batch["text"]):
                 found.setdefault(group, set()).update(pattern.findall(unsqueezed(text)))
         for group, words in found.items():
-            every = pa.array(words, pa.string())
+            every = pa.array(sorted(words), pa.string())  # neighbours compress well
             for start in range(0, len(every), WORDS_AT_ONCE):
                 some = every.slice(start, WORDS_AT_ONCE)
                 yield pa.record_batch([pa.array([group] * len(some), pa.int64()), some], ["of_group", "word"])
 
-    @F.arrow_udf("binary")
-    def ids_of(words: pa.Array, borders: pa.Array) -> pa.Array:
-        out = []
-        for word, places in zip(words.to_pylist(), borders.to_pylist()):
-            ids = []
-            for piece in (word[a:b] for a, b in pairwise(places)):
-                ids += [number[piece]] if piece in number else [byte + b for b in piece.encode()]
-            out.append(array("i", ids).tobytes())
-        return pa.array(out, pa.binary())
-
-    def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
-        ids = dict(zip(words["word"].to_pylist(), words["ids"].to_pylist()))
+    def ids_of(word: str, borders: list[int]) -> bytes:
+        ids = []
+        for piece in (word[a:b] for a, b in pairwise(borders)):
+            ids += [number[piece]] if piece in number else [byte + b for b in piece.encode()]
+        return array("i", ids).tobytes()
+
+    def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One compressed table of words and ids per group; rows of one word stand together, so its ids are made once."""
+        parts: dict[int, list[pa.RecordBatch]] = {}
+        for batch in filter(len, batches):
+            words, group = batch["word"], batch["of_group"].to_numpy()
+            new = np.append(True, pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)).astype(bool)
+            first = batch.select(["word", "borders"]).filter(pa.array(new))
+            ids = pa.array(map(ids_of, first["word"].to_pylist(), first["borders"].to_pylist()), pa.binary())
+            both = pa.record_batch([words, ids.take(pa.array(np.cumsum(new) - 1))], ["word", "ids"])
+            order = np.argsort(group, kind="stable")
+            for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+                parts.setdefault(int(group[rows[0]]), []).append(both.take(pa.array(rows)))
+        for group, some in parts.items():
+            yield pa.record_batch([pa.array([group], pa.int64()), pa.array([packed_table(pa.Table.from_batches(some).combine_chunks())], pa.binary())], ["of_group", "words"])
+
+    def assemble(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        ids = {}
+        for packed in answers["words"]:
+            words = pa.ipc.open_stream(packed.as_buffer()).read_all()
+            ids.update(zip(words["word"].to_pylist(), words["ids"].to_pylist()))
         joined, ends = [], [0]
         for text in texts["text"]:
             joined.append(b"".join(map(ids.__getitem__, pattern.findall(unsqueezed(text)))))
@@ -131,8 +156,8 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
         return pa.table({"doc_id": texts["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)})
 
     group = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(groups)).alias("group")
-    dealt = docs.select("doc_id", squeezed("text").alias("text"), group).repartition(groups, "group")
-    asked = dealt.mapInArrow(distinct_words, "of_group long, word string").repartition(groups, "word")
+    dealt = docs.select("doc_id", squeezed("text").alias("text"), group).repartition(partitions, "group")
+    asked = dealt.mapInArrow(distinct_words, "of_group long, word string").repartition(partitions, "word")
     # The smallest group keeps this branch's columns equal to those of the join below, so that the words are shuffled once.
     words = asked.groupBy("word").agg(F.min("of_group").alias("first_group"))
     starts = words.select("*", F.explode(F.sequence(F.lit(0), F.char_length("word") - 1)).alias("start"))
@@ -146,8 +171,8 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
     # The edge is built before grouping, so that the sort there holds narrow rows.
     lattice = edges.select("word", "first_group", F.explode(F.array(edge)).alias("edge")).groupBy("word").agg(
         F.collect_list("edge").alias("edges"), F.min("first_group").alias("first_group"))
-    encoded = lattice.filter("first_group is not null").select("word", ids_of("word", merged(F.col("word"), F.col("edges"))).alias("ids"))
-    answers = asked.join(encoded, "word")
+    encoded = lattice.filter("first_group is not null").select("word", merged(F.col("word"), F.col("edges")).alias("borders"))
+    answers = asked.join(encoded, "word").select("of_group", "word", "borders").mapInArrow(answered, "of_group long, words binary")
     return dealt.groupBy("group").cogroup(answers.groupBy("of_group")).applyInArrow(assemble, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
 
