@@ -1,17 +1,21 @@
 """Word-pair language model with Katz backoff, trained and applied by Spark.
 
-The most frequent words have numbers; all others share number 0 and are told
-apart by their own frequency.  A pair seen in training keeps its Good-Turing
-discounted frequency.  For other pairs the model backs off to single words,
-with a weight per first word that makes the probabilities add up to exactly 1.
-Pairs are dealt into parts by hash and stored by part, with their counts and
-the documents that ask for them, so no part grows with the corpus.
+Every word and every pair of words counts as itself, however rare.  A pair
+seen in training keeps its Good-Turing discounted frequency.  For other pairs
+the model backs off to single words, with a weight per first word that makes
+the probabilities add up to exactly 1.
+
+Texts are held in batches.  A batch names each of its different words and
+pairs once, by a 64-bit hash, with its own count.  The hashes are dealt into
+parts by range; a part adds up the counts and answers every batch.  So a pair
+costs one entry per batch, however often it occurs.  The sums that a first
+word's weight needs are gathered in the same way.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,39 +28,36 @@ from pyspark.sql import functions as F
 from logsmith.llm.common import stored
 from logsmith.sources.tables import shuffle_partitions
 
-NUMBERED = 65_534
-START = 65_535
-END = b"\n"  # no word holds a line feed
+END = b"\n"  # no word holds a line feed; before a text's first word it stands for the start
 ADDED = 0.1
 MOST_DISCOUNTED = 5
-DOCUMENTS_AT_ONCE = 2048
+TEXT_AT_ONCE = 32 << 20
+BATCH = pa.schema([("source", pa.int64()), ("docs", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("sizes", pa.list_(pa.int64())), ("words", pa.binary()), ("tokens", pa.binary())])
+SHARE = pa.schema([("part", pa.int32()), ("source", pa.int64()), ("keys", pa.binary()), ("amounts", pa.binary()), ("wanted", pa.binary())])
+ANSWER = pa.schema([("part", pa.int32()), ("source", pa.int64()), ("sums", pa.binary()), ("facts", pa.list_(pa.int64()))])
+OPEN = pa.schema([("docs", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("sizes", pa.list_(pa.int64())), ("known", pa.list_(pa.int64())), ("base", pa.list_(pa.float64())),
+                  ("score", pa.list_(pa.float64())), ("open_docs", pa.binary()), ("open_words", pa.binary()), ("open_seen", pa.binary()), ("followed", pa.binary())])
+SCORE = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
+
+
+def spark_columns(schema: pa.Schema) -> str:
+    names = {pa.int32(): "int", pa.int64(): "long", pa.bool_(): "boolean", pa.float64(): "double", pa.binary(): "binary"}
+    return ", ".join(f"{f.name} " + (f"array<{names[f.type.value_type]}>" if pa.types.is_list(f.type) else names[f.type]) for f in schema)
 
 
 def squeezed(numbers: np.ndarray) -> bytes:
-    return zstandard.compress(numbers.tobytes(), 3)
+    """Compressed numbers, all first bytes before all second bytes and so on."""
+    return zstandard.compress(np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
 
 
 def unsqueezed(data: bytes, kind: str) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), kind)
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``word`` and ``n`` over the binary column ``text``; one end of text per row counts as a word."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: Counter = Counter()
-            for text in batch.column(0):
-                found.update(tokens(text.as_py()))
-            yield pa.record_batch([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], ["word", "n"])
-
-    return texts.select("text").mapInArrow(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
 def discounts(of_count: list[int]) -> np.ndarray:
     """Factor of each count up to 5 (index 0 unused) and of all larger ones (last), from the numbers of pairs seen 1 to 6 times.
 
@@ -87,11 +88,97 @@ def backoff(mass: np.ndarray, lower: np.ndarray, totals: np.ndarray) -> tuple[np
     return np.where(totals > 0, factor, 0.0), np.where(totals > 0, weight, 1.0)
 
 
-def pair_probabilities(pairs: np.ndarray, counts: np.ndarray, discount: np.ndarray, single: np.ndarray, factor: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """Probability of the second word of each pair after the first: its own if seen, else backed off."""
-    first, second = pairs >> 16, pairs & 0xFFFF
-    own = discount[np.minimum(counts, MOST_DISCOUNTED + 1)] * counts * factor[first]
-    return np.where(counts > 0, own, weight[first] * single[second])
+def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``doc_id``, ``held_out`` and ``text`` as batches of word numbers, the most frequent words first."""
+    made = 0
+
+    def packed(rows: list[tuple], number: dict[bytes, int]) -> pa.RecordBatch:
+        docs, held, found = zip(*rows)
+        every = np.concatenate(found)
+        order = np.argsort(-np.bincount(every), kind="stable")
+        rank = np.empty(len(order), np.uint32)
+        rank[order] = np.arange(len(order))
+        # The lowest bit tells words (0) from pairs (1).
+        hashes = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in number), np.uint64, len(number)) & ~np.uint64(1)
+        source = TaskContext.get().partitionId() << 32 | made
+        return pa.RecordBatch.from_pylist([{"source": source, "docs": docs, "held_out": held, "sizes": [len(f) for f in found], "words": squeezed(hashes[order]), "tokens": squeezed(rank[every])}], BATCH)
+
+    def fresh() -> dict[bytes, int]:
+        number = defaultdict()
+        number.default_factory = number.__len__
+        return number
+
+    rows, number, size = [], fresh(), 0
+    for batch in batches:
+        for doc_id, held, text in zip(*batch.columns):
+            text = text.as_py()
+            found = tokens(text)
+            rows.append((doc_id.as_py(), held.as_py(), np.fromiter(map(number.__getitem__, found), np.uint32, len(found))))
+            size += len(text or b"")
+            if size >= TEXT_AT_ONCE:
+                yield packed(rows, number)
+                rows, number, size, made = [], fresh(), 0, made + 1
+    if rows:
+        yield packed(rows, number)
+
+
+class Batch:
+    """A batch's tokens, each with the one before it, and the sorted keys of its words and pairs."""
+
+    def __init__(self, row: dict):
+        self.words, self.second = unsqueezed(row["words"], "u8"), unsqueezed(row["tokens"], "u4")
+        self.sizes = np.array(row["sizes"])
+        self.first = np.concatenate([self.second[-1:], self.second[:-1]])  # each text's last token is the end sign
+        self.trained = np.repeat(~np.array(row["held_out"]), self.sizes)
+        pairs = self.words[self.first] * np.uint64(0x9E3779B97F4A7C15) + self.words[self.second] | np.uint64(1)
+        self.keys, at = np.unique(np.concatenate([self.words, pairs]), return_inverse=True)
+        self.word_at, self.pair_at = at[:len(self.words)], at[len(self.words):]
+
+    def counts(self) -> np.ndarray:
+        """How often training texts of the batch have each key."""
+        out = np.bincount(self.pair_at[self.trained], minlength=len(self.keys)).astype(float)
+        out[self.word_at] = np.bincount(self.second[self.trained], minlength=len(self.words))
+        return out
+
+
+def shares(source: int, keys: np.ndarray, amounts: np.ndarray, wanted: np.ndarray, parts: int) -> Iterator[dict]:
+    """A row per part with the sorted ``keys`` in its range, their ``amounts`` (a row per kind) and whether their sums are wanted."""
+    borders = [*np.searchsorted(keys, np.array([(p << 64) // parts for p in range(parts)], np.uint64)), len(keys)]
+    for p in range(parts):
+        own = slice(borders[p], borders[p + 1])
+        if borders[p] < borders[p + 1]:
+            yield {"part": p, "source": source, "keys": squeezed(np.diff(keys[own], prepend=np.uint64(0))), "amounts": squeezed(amounts[:, own].ravel()), "wanted": squeezed(wanted[own])}
+
+
+def summed(facts: Callable[[np.ndarray, np.ndarray], list[int]] | None = None) -> Callable[[pa.Table], pa.Table]:
+    """Adds up one part's amounts by key and answers each batch; ``facts`` of all keys and first sums go into a row of their own."""
+
+    def answered(table: pa.Table) -> pa.Table:
+        keys = [np.cumsum(unsqueezed(k.as_py(), "u8"), dtype=np.uint64) for k in table["keys"]]
+        amounts = np.concatenate([unsqueezed(a.as_py(), "f8").reshape(-1, len(k)) for a, k in zip(table["amounts"], keys)], axis=1)
+        kinds, at = np.unique(np.concatenate(keys), return_inverse=True)
+        sums = np.array([np.bincount(at, one) for one in amounts])
+        rows, start = [{"facts": facts(kinds, sums[0])}] if facts else [], 0
+        for part, source, wanted, own in zip(table["part"].to_pylist(), table["source"].to_pylist(), table["wanted"], keys):
+            asked = at[start:start + len(own)][unsqueezed(wanted.as_py(), "?")]
+            rows.append({"part": part, "source": source, "sums": squeezed(sums[:, asked].ravel())})
+            start += len(own)
+        return pa.Table.from_pylist(rows, ANSWER)
+
+    return answered
+
+
+def count_facts(keys: np.ndarray, counts: np.ndarray) -> list[int]:
+    """Number of tokens, of different words, and of pairs seen 1 to 6 times."""
+    is_pair = keys & np.uint64(1) == 1
+    times = np.bincount(np.minimum(counts[is_pair], MOST_DISCOUNTED + 2).astype(int), minlength=MOST_DISCOUNTED + 3)
+    return [int(counts[~is_pair].sum()), int(np.count_nonzero(counts[~is_pair])), *times[1:MOST_DISCOUNTED + 2].tolist()]
+
+
+def in_order(answers: pa.Table, kinds: int = 1) -> np.ndarray:
+    """All parts' answers to one batch, in the order of its keys."""
+    found = [unsqueezed(s.as_py(), "f8").reshape(kinds, -1) for s in answers.sort_by("part")["sums"]]
+    return np.concatenate([np.zeros((kinds, 0)), *found], axis=1)
 
 
 def score(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -107,120 +194,62 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     parts = shuffle_partitions(docs.sparkSession)
     texts = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("binary").alias("text"))
-    words = stored(word_counts(texts.filter("not held_out")), "words")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    known = [(bytes(r.word), r.n) for r in words.orderBy(F.desc("n"), "word").limit(NUMBERED).collect()]
-    number = {word: i for i, (word, _) in enumerate(known, 1)}
-    counts = np.zeros(1 << 16)
-    counts[1:len(known) + 1] = [n for _, n in known]
-    counts[0] = total - counts.sum()
-    counts[START] = counts[number[END]] if END in number else 0  # a text that ends has begun
-    everything, others = total + ADDED * (distinct + 1), counts[0] + ADDED * (distinct - len(known) + 1)
-    single = np.where(np.arange(1 << 16) <= len(known), (counts + ADDED) / everything, 0.0)
-    single[0], single[START] = others / everything, 0.0
-    followed = counts.copy()
-    followed[number.get(END, START)] = 0
-
-    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        some = (batch.slice(start, DOCUMENTS_AT_ONCE) for batch in batches for start in range(0, batch.num_rows, DOCUMENTS_AT_ONCE))
-        for k, batch in enumerate(some):
-            source = TaskContext.get().partitionId() << 32 | k
-            for held in (False, True):
-                pairs, ids, lengths = [], [], []
-                for doc_id, is_held, text in zip(*batch.columns):
-                    if is_held.as_py() == held:
-                        found = np.array([START, *(number.get(w, 0) for w in tokens(text.as_py()))], np.uint32)
-                        pairs.append(found[:-1] << 16 | found[1:])
-                        ids.append(doc_id.as_py())
-                        lengths.append(len(found) - 1)
-                if not ids:
-                    continue
-                every, rows = np.concatenate(pairs), np.repeat(np.arange(len(ids)), lengths)
-                part = (every.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(parts)
-                order = np.argsort(part, kind="stable")
-                borders = np.searchsorted(part[order], np.arange(parts + 1))
-                for p in np.flatnonzero(np.diff(borders)):
-                    own = order[borders[p]:borders[p + 1]]
-                    docs_of, sizes = np.unique(rows[own], return_counts=True)
-                    named = [ids[i] for i in docs_of]
-                    yield pa.record_batch([pa.array([p], pa.int32()), pa.array([source], pa.int64()), pa.array([held]), pa.array([squeezed(every[own])], pa.binary()),
-                                           pa.array([named], pa.list_(pa.int64())), pa.array([sizes], pa.list_(pa.int32()))], ["part", "source", "held_out", "pairs", "docs", "sizes"])
-
-    def counted(table: pa.Table) -> pa.Table:
-        pairs = [unsqueezed(p, "u4") for p in table["pairs"].to_pylist()]
-        trained = [p for p, held in zip(pairs, table["held_out"].to_pylist()) if not held] or [np.zeros(0, np.uint32)]
-        kinds, n = np.unique(np.concatenate(trained), return_counts=True)
-        of_count = np.bincount(np.minimum(n, MOST_DISCOUNTED + 2), minlength=MOST_DISCOUNTED + 3)[1:MOST_DISCOUNTED + 2]
-        times = []
-        for own in pairs:
-            at = np.minimum(np.searchsorted(kinds, own), max(0, len(kinds) - 1))
-            times.append(squeezed(np.where(kinds[at] == own, n[at], 0).astype(np.uint32) if len(kinds) else np.zeros(len(own), np.uint32)))
-        model = {"kinds": squeezed(kinds), "n": squeezed(n.astype(np.uint32)), "of_count": of_count.tolist()}
-        asked = [row | {"times": t} for row, t in zip(table.select(["source", "pairs", "docs", "sizes"]).to_pylist(), times)]
-        return pa.Table.from_pylist([model, *asked], schema=pa.schema([
-            ("kinds", pa.binary()), ("n", pa.binary()), ("of_count", pa.list_(pa.int64())), ("source", pa.int64()), ("pairs", pa.binary()), ("times", pa.binary()),
-            ("docs", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32()))]))
-
-    dealt_rows = texts.mapInArrow(dealt, "part int, source long, held_out boolean, pairs binary, docs array<long>, sizes array<int>")
-    # Each part has one row with its pairs and their counts, then a row per batch of documents that asks for some.
-    stored_row = "kinds binary, n binary, of_count array<long>, source long, pairs binary, times binary, docs array<long>, sizes array<int>"
-    table = stored(dealt_rows.groupBy("part").applyInArrow(counted, stored_row), "pairs")
-    of_count = dict(table.select(F.posexplode("of_count")).groupBy("pos").agg(F.sum("col")).collect())
-    discount = discounts([of_count.get(r, 0) for r in range(MOST_DISCOUNTED + 1)])
-
-    def followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, 1 << 16))
-        for batch in batches:
-            for kinds, n in zip(*batch.columns):
-                kinds, n = unsqueezed(kinds.as_py(), "u4"), unsqueezed(n.as_py(), "u4")
-                sums[0] += np.bincount(kinds >> 16, discount[np.minimum(n, MOST_DISCOUNTED + 1)] * n, 1 << 16)
-                sums[1] += np.bincount(kinds >> 16, single[kinds & 0xFFFF], 1 << 16)
-        used = np.flatnonzero(sums[1])
-        yield pa.record_batch([pa.array(used), pa.array(sums[0, used]), pa.array(sums[1, used])], ["first", "mass", "lower"])
-
-    gathered = np.zeros((2, 1 << 16))
-    for first, mass, lower in table.filter("kinds is not null").select("kinds", "n").mapInArrow(followers, "first long, mass double, lower double").groupBy("first").agg(F.sum("mass"), F.sum("lower")).collect():
-        gathered[:, first] = mass, lower
-    factor, weight = backoff(*gathered, followed)
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for source, pairs, times, docs_of, sizes in zip(*batch.columns):
-                logs = np.log10(pair_probabilities(unsqueezed(pairs.as_py(), "u4"), unsqueezed(times.as_py(), "u4"), discount, single, factor, weight))
-                starts = np.concatenate([[0], np.cumsum(sizes.values.to_numpy())[:-1]])
-                sums = np.add.reduceat(logs, starts)
-                yield pa.record_batch([pa.array([source.as_py()], pa.int64()), pa.array([docs_of.as_py()], pa.list_(pa.int64())), pa.array([sums], pa.list_(pa.float64()))], ["source", "docs", "sums"])
-
-    def summed(table: pa.Table) -> pa.Table:
-        flat = pa.table({"doc_id": table["docs"].combine_chunks().flatten(), "score": table["sums"].combine_chunks().flatten()})
-        return flat.group_by("doc_id").aggregate([("score", "sum")]).rename_columns(["doc_id", "score"])
-
-    asked_rows = table.filter("source is not null").select("source", "pairs", "times", "docs", "sizes")
-    by_source = asked_rows.mapInArrow(scored, "source long, docs array<long>, sums array<double>").groupBy("source")
-    of_pairs = by_source.applyInArrow(summed, "doc_id long, score double")
-
-    @F.arrow_udf("struct<n_tokens:bigint,n_known:bigint,logs:double,others:array<bigint>>")
-    def looked_up(texts: pa.Array) -> pa.Array:
-        logs, rows = np.log10(counts + ADDED), []
-        for text in texts:
-            found = tokens(text.as_py())
-            ids = np.fromiter((number.get(w, 0) for w in found), np.int64, len(found))
-            others = np.array([xxhash.xxh64_intdigest(found[i], 42) for i in np.flatnonzero(ids == 0)], np.uint64).view(np.int64)
-            rows.append({"n_tokens": len(found), "n_known": int((ids > 0).sum()), "logs": float(logs[ids[ids > 0]].sum()), "others": others})
-        return pa.array(rows, pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("logs", pa.float64()), ("others", pa.list_(pa.int64()))]))
-
-    found = texts.select("doc_id", "held_out", looked_up("text").alias("found"))
-    # The first row of each document carries its sums; the others each ask for a rare word's count.
-    asked = found.select("doc_id", "held_out", "found", F.posexplode(F.concat(F.array(F.xxhash64("doc_id", F.lit("sums"))), F.col("found.others"))).alias("at", "hash"))
-    is_sum = F.col("at") == 0
-    asked = asked.select("doc_id", "held_out", "hash", is_sum.alias("is_sum"), *(F.when(is_sum, F.col(f"found.{c}")).alias(c) for c in ("n_tokens", "n_known", "logs")))
-    by_hash = words.groupBy(F.xxhash64("word").alias("hash")).agg(F.sum("n").alias("n"))
-    rare = F.when(~F.col("is_sum"), F.coalesce("n", F.lit(0)))
-    answered = asked.join(by_hash, "hash", "left").select(
-        "doc_id", "held_out", "n_tokens", F.coalesce("n_known", (rare > 0).cast("long")).alias("n_known"), F.coalesce("logs", F.log10(rare + ADDED)).alias("logs"),
-        (F.log10(rare + ADDED) - float(np.log10(others))).alias("score"))
-    empty = [F.lit(None).cast(kind).alias(name) for name, kind in (("held_out", "boolean"), ("n_tokens", "long"), ("n_known", "long"), ("logs", "double"))]
-    every = answered.unionByName(of_pairs.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType), *empty, "score"))
-    sums = every.groupBy("doc_id").agg(F.max("held_out").alias("held_out"), *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "logs", "score")))
-    base = F.col("logs") - F.col("n_tokens") * float(np.log10(everything))
-    return sums.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(total)).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
+    batches = stored(texts.mapInArrow(numbered, spark_columns(BATCH)), "batches")
+
+    def counted(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in rows:
+            for k in range(some.num_rows):
+                row = some.slice(k, 1).to_pylist()[0]
+                batch = Batch(row)
+                yield pa.RecordBatch.from_pylist(list(shares(row["source"], batch.keys, batch.counts()[None], np.ones(len(batch.keys), bool), parts)), SHARE)
+
+    counts = stored(batches.mapInArrow(counted, spark_columns(SHARE)).groupBy("part").applyInArrow(summed(count_facts), spark_columns(ANSWER)), "counts")
+    facts = dict(counts.select(F.posexplode("facts")).groupBy("pos").agg(F.sum("col")).collect())
+    total, distinct, *of_count = (facts.get(i, 0) for i in range(MOST_DISCOUNTED + 3))
+    discount, everything = discounts(of_count), total + ADDED * (distinct + 1)
+
+    def weighed(batch_rows: pa.Table, answers: pa.Table) -> pa.Table:
+        """Scores but for what hangs on sums over all batches, and this batch's share of these sums."""
+        row = batch_rows.to_pylist()[0]
+        batch, n = Batch(row), in_order(answers)[0]
+        of_word, times = n[batch.word_at], n[batch.pair_at]
+        single, kept = (of_word + ADDED) / everything, discount[np.minimum(times, MOST_DISCOUNTED + 1).astype(int)]
+        first, second, trained, seen, width = batch.first, batch.second, batch.trained, times > 0, len(batch.words)
+        # Each sighting of a pair brings its share, so that all sightings together count the pair once.
+        mass = np.bincount(first[trained], kept[trained], width)
+        lower = np.bincount(first[trained], single[second[trained]] / times[trained], width)
+        # A first word with any discounted pair has mass to spare: its seen pairs need no sums.
+        spare = np.bincount(first, seen & (kept < 1), width) > 0
+        still = ~(seen & spare[first])
+        logs = np.log10(np.where(seen, kept * times, single[second])) - np.where(still, 0, np.log10(np.maximum(of_word[first], 1)))
+        wanted = np.bincount(first[still], minlength=width) > 0
+        order = np.argsort(batch.words)
+        place = np.cumsum(wanted[order]) - 1
+        rank = np.empty(width, np.uint32)
+        rank[order] = place
+        starts = np.cumsum(batch.sizes) - batch.sizes
+        opened = {name: row[name] for name in ("docs", "held_out", "sizes")} | {
+            "source": row["source"], "known": np.add.reduceat((of_word[second] > 0).astype(int), starts), "base": np.add.reduceat(np.log10(single)[second], starts), "score": np.add.reduceat(logs, starts),
+            "open_docs": squeezed(np.repeat(np.arange(len(starts), dtype=np.uint32), batch.sizes)[still]), "open_words": squeezed(rank[first[still]]), "open_seen": squeezed(seen[still]),
+            "followed": squeezed(of_word[order][wanted[order]])}
+        useful = wanted[order] | (mass[order] > 0)
+        own = shares(row["source"], batch.words[order][useful], np.array([mass, lower])[:, order][:, useful], wanted[order][useful], parts)
+        return pa.Table.from_pylist([opened, *own], pa.unify_schemas([SHARE, OPEN]))
+
+    by_source = batches.groupBy("source").cogroup(counts.filter("source is not null").groupBy("source"))
+    weights = stored(by_source.applyInArrow(weighed, f"{spark_columns(SHARE)}, {spark_columns(OPEN)}"), "weights")
+    sums = weights.filter("part is not null").select(*SHARE.names).groupBy("part").applyInArrow(summed(), spark_columns(ANSWER))
+
+    def closed(opened: pa.Table, answers: pa.Table) -> pa.Table:
+        row = opened.to_pylist()[0]
+        mass, lower = in_order(answers, 2)
+        factor, weight = backoff(mass, lower, unsqueezed(row["followed"], "f8"))
+        at, seen = unsqueezed(row["open_words"], "u4"), unsqueezed(row["open_seen"], "?")
+        rest = np.bincount(unsqueezed(row["open_docs"], "u4"), np.log10(np.where(seen, factor[at], weight[at])), len(row["docs"]))
+        return pa.table([row["docs"], row["held_out"], row["sizes"], row["known"], row["base"], row["score"] + rest], schema=SCORE)
+
+    opened = weights.filter("part is null").select("source", *OPEN.names)
+    scores = opened.groupBy("source").cogroup(sums.groupBy("source")).applyInArrow(closed, spark_columns(SCORE))
+    found = scores.groupBy(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id")).agg(
+        F.max("held_out").alias("held_out"), *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
+    return found.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(total)).cast("long").alias("train_tokens"), "base_score", "score")

@@ -10,16 +10,12 @@ from pyspark.sql import functions as F
 from logsmith.llm import katz
 
 
-def plain(rows, numbered):
+def plain(rows):
     train = [(t or "").lower().split() + ["\n"] for _, t, held in rows if not held]
     c = Counter(w for t in train for w in t)
     total, distinct = sum(c.values()), len(c)
-    top = {w for w, _ in sorted(c.items(), key=lambda x: (-x[1], x[0]))[:numbered]}
-    group = lambda w: w if w in top else None
     one = lambda w: (c[w] + 0.1) / (total + 0.1 * (distinct + 1))
-    rest = sum(n for w, n in c.items() if w not in top) + 0.1 * (distinct - len(top) + 1)
-    of_group = {w: one(w) for w in top} | {None: rest / (total + 0.1 * (distinct + 1))}
-    pairs = Counter((a, b) for t in train for g in [["<start>"] + [group(w) for w in t]] for a, b in zip(g, g[1:]))
+    pairs = Counter((a, b) for t in train for a, b in zip(["<start>"] + t, t))
     d = katz.discounts([sum(n == r for n in pairs.values()) for r in range(1, 7)])
     after = {}
     for (a, b), n in pairs.items():
@@ -28,21 +24,20 @@ def plain(rows, numbered):
     def probability(a, b):
         seen = after.get(a)
         if not seen:
-            return of_group[b]
+            return one(b)
         n = sum(seen.values())
-        mass, lower = sum(d[min(x, 6)] * x for x in seen.values()), sum(of_group[x] for x in seen)
+        mass, lower = sum(d[min(x, 6)] * x for x in seen.values()), sum(one(x) for x in seen)
         scale = 1 / n if mass < n * (1 - 1e-9) else 1 / (n + 1)
         scale = 1 / mass if 1 - lower < 1e-9 else scale
-        return d[min(seen[b], 6)] * seen[b] * scale if b in seen else (1 - mass * scale) / (1 - lower) * of_group[b]
+        return d[min(seen[b], 6)] * seen[b] * scale if b in seen else (1 - mass * scale) / (1 - lower) * one(b)
 
-    for a in ["<start>", *top, None]:
+    for a in ["<start>", "never seen", *c]:
         if a != "\n":
-            assert math.isclose(sum(probability(a, b) for b in of_group), 1, rel_tol=1e-9)
+            assert math.isclose(sum(probability(a, b) for b in [*c, "never seen"]), 1, rel_tol=1e-9)
     out = {}
     for i, t, held in rows:
         words = (t or "").lower().split() + ["\n"]
-        g = ["<start>"] + [group(w) for w in words]
-        score = sum(math.log10(probability(a, b)) for a, b in zip(g, g[1:])) + sum(math.log10((c[w] + 0.1) / rest) for w in words if w not in top)
+        score = sum(math.log10(probability(a, b)) for a, b in zip(["<start>"] + words, words))
         out[i] = (held, len(words), sum(w in c for w in words), total, sum(math.log10(one(w)) for w in words), score)
     return out
 
@@ -54,17 +49,24 @@ def rows():
     return made + [(900, None, False), (901, "", True), (902, "W1 É new " * 2000, True)]
 
 
-def test_scores(spark, monkeypatch):
-    monkeypatch.setattr(katz, "NUMBERED", 40)
+def test_scores(spark):
     data = rows()
     got = katz.score(spark.createDataFrame(data, "doc_id long, text string, held_out boolean"), F.col("held_out")).collect()
-    want = plain(data, 40)
+    want = plain(data)
     assert len(got) == len(want)
     for r in got:
         assert tuple(r)[1:5] == want[r.doc_id][:4]
         assert np.allclose(tuple(r)[5:], want[r.doc_id][4:], rtol=1e-9), (r, want[r.doc_id])
 
 
+def test_pairs_of_rare_words_count(spark):
+    """Of 70,000 words, the rarest still have pairs of their own."""
+    common = [(i, " ".join(f"c{k}" for k in range(i * 1000, i * 1000 + 1000)), False) for i in range(70)] * 2
+    data = common + [(100, "zeta omega", False), (101, "zeta omega", True), (102, "omega zeta", True)]
+    got = {r.doc_id: r.score for r in katz.score(spark.createDataFrame(data, "doc_id long, text string, held_out boolean"), F.col("held_out")).collect()}
+    assert got[101] > got[102] + 3
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(1, "a b", "x"), (1, "a b", "x"), (None, "a", "y")], "doc_id long, text string, score string")
     got = katz.score(docs, F.lit(False)).collect()
