@@ -8,7 +8,8 @@ the probabilities add up to exactly 1.
 Texts are held in batches.  A batch names each of its different words and
 pairs once, by a 64-bit hash, with its own count.  The hashes are dealt into
 parts by range; a part adds up the counts and answers every batch.  So a pair
-costs one entry per batch, however often it occurs.  The sums that a first
+costs one entry per batch, however often it occurs, and there are more parts
+the more tokens there are.  The sums that a first
 word's weight needs are gathered in the same way.
 """
 
@@ -32,6 +33,7 @@ END = b"\n"  # no word holds a line feed; before a text's first word it stands f
 ADDED = 0.1
 MOST_DISCOUNTED = 5
 TEXT_AT_ONCE = 32 << 20
+TOKENS_PER_PART = 1 << 22
 BATCH = pa.schema([("source", pa.int64()), ("docs", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("sizes", pa.list_(pa.int64())), ("words", pa.binary()), ("tokens", pa.binary())])
 SHARE = pa.schema([("part", pa.int32()), ("source", pa.int64()), ("keys", pa.binary()), ("amounts", pa.binary()), ("wanted", pa.binary())])
 ANSWER = pa.schema([("part", pa.int32()), ("source", pa.int64()), ("sums", pa.binary()), ("facts", pa.list_(pa.int64()))])
@@ -192,9 +194,10 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     ``base_score`` (single words alone, each count raised by 0.1) and
     ``score``.  An empty table gives no rows.
     """
-    parts = shuffle_partitions(docs.sparkSession)
     texts = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("binary").alias("text"))
     batches = stored(texts.mapInArrow(numbered, spark_columns(BATCH)), "batches")
+    n_tokens = batches.select(F.explode("sizes").alias("size")).agg(F.sum("size")).first()[0] or 0
+    parts = max(shuffle_partitions(docs.sparkSession), n_tokens // TOKENS_PER_PART)
 
     def counted(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in rows:

@@ -67,6 +67,18 @@ def test_pairs_of_rare_words_count(spark):
     assert got[101] > got[102] + 3
 
 
+def test_frequent_pair_is_one_entry():
+    tokens = np.array([0, 1] * 50_000 + [2], np.uint32)
+    batch = katz.Batch({"words": katz.squeezed(np.array([2, 4, 6], np.uint64)), "tokens": katz.squeezed(tokens), "sizes": [len(tokens)], "held_out": [False]})
+    assert len(batch.keys) == 3 + 4  # the words; end to 0, 0 to 1, 1 to 0, 1 to end
+    assert sorted(batch.counts()) == [1, 1, 1, 49_999, 50_000, 50_000, 50_000]
+
+
+def test_parts_grow_with_the_texts(spark, monkeypatch):
+    monkeypatch.setattr(katz, "TOKENS_PER_PART", 100)
+    test_scores(spark)
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(1, "a b", "x"), (1, "a b", "x"), (None, "a", "y")], "doc_id long, text string, score string")
     got = katz.score(docs, F.lit(False)).collect()
