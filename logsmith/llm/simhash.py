@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsmith.llm.common import stored
+from logsmith.llm.common import free_name, stored
 from logsmith.llm.components import components
 from logsmith.sources.tables import shuffle_partitions
 
@@ -87,6 +87,13 @@ def links(points: DataFrame, max_bits: int = 2) -> DataFrame:
     return left.join(right, (left.anchor == right.anchor) & (F.col("a") < F.col("b")) & near).select("a", "b").distinct()
 
 
+def linked_points(prints: DataFrame, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Different fingerprints with their smallest doc_id (``point``, ``head``), and those with links with the ``root`` of their group."""
+    points = prints.groupBy("point").agg(F.min("doc_id").alias("head"))
+    roots = components(links(points, max_bits))
+    return points, points.join(roots, points.point == roots.node).select("point", "root", "head")
+
+
 def near_copies(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame:
     """Group of near copies of every row of ``docs`` (``doc_id``, ``text``; others are ignored).
 
@@ -97,9 +104,7 @@ def near_copies(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame
     and give no component its id.  An empty table gives an empty result.
     """
     prints = stored(docs.select("doc_id", fingerprint(F.col("text"), words).alias("point")), "fingerprints")
-    points = prints.groupBy("point").agg(F.min("doc_id").alias("head"))
-    roots = components(links(points, max_bits))
-    linked = points.join(roots, points.point == roots.node).select("point", "root", "head")
+    points, linked = linked_points(prints, max_bits)
     lowest = linked.groupBy("root").agg(F.min("head").alias("lowest"))
     found = linked.join(lowest, "root").select("point", "lowest")
     groups = points.join(found, "point", "left").select("point", F.coalesce("lowest", "head").alias("component_id"))
@@ -110,10 +115,14 @@ def near_copies(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame
 def drop_near_copies(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one row of each group of near copies: that with the smallest doc_id.
 
-    Of rows that repeat this doc_id, one stays.  Rows without a doc_id stay.
+    Of rows that repeat this doc_id, one stays in each group: different texts
+    with one doc_id do not stand for each other.  Rows without a doc_id stay.
     """
-    doomed = near_copies(docs, words, max_bits).filter("doc_id <> component_id").select("doc_id").distinct()
-    with_id = docs.filter("doc_id is not null").join(doomed, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    prints = stored(docs.select("doc_id", fingerprint(F.col("text"), words).alias("point")), "fingerprints")
+    points, linked = linked_points(prints, max_bits)
+    firsts = linked.groupBy("root").agg(F.min(F.when(F.col("head").isNotNull(), F.struct("head", "point"))).alias("kept")).select("kept.head", "kept.point")
+    kept = points.join(linked, "point", "left_anti").select("head", "point").unionByName(firsts)
+    own = free_name(docs, "point")
+    with_id = docs.filter("doc_id is not null").withColumn(own, fingerprint(F.col("text"), words))
+    with_id = with_id.join(kept.toDF("doc_id", own), ["doc_id", own], "left_semi").dropDuplicates(["doc_id", own])
     return with_id.select(*docs.columns).unionByName(docs.filter("doc_id is null"))
-
-

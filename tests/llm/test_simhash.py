@@ -63,3 +63,10 @@ def test_groups_and_drop(spark):
     assert left.columns == docs.columns
     assert sorted((r.doc_id or 0) for r in left.collect()) == [0, 2, 3, 8]
     assert near_copies(docs.limit(0)).count() == 0
+
+
+def test_drop_keeps_other_texts_of_a_doc_id(spark):
+    long = " ".join(f"word{i}" for i in range(3000))
+    rows = [(1, long), (2, long + " end"), (2, "another text altogether"), (3, "first of two texts"), (3, "the second one here"), (3, "the second one here")]
+    left = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left)) == sorted({rows[0], *rows[2:]})
