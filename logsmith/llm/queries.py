@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsmith.llm import katz, licenses, packing, personal_data, pieces, quality_rules, resampling, simhash, warc
+from logsmith.llm import alignment, decontamination, katz, licenses, packing, personal_data, pieces, quality_rules, resampling, simhash, warc
 from logsmith.session import checkpoint_dir
 from logsmith.sources.tables import read_table
 
@@ -70,3 +70,13 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document under a model of nine tenths of them, chosen by a checksum of doc_id."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     return katz.score(read_table(spark, root, "documents"), held_out)
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark passages of ten words that stand in every document."""
+    return decontamination.find_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def token_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of tokens of a byte-level tokenizer and a SentencePiece model that cover the same bytes of every document."""
+    return alignment.align(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
