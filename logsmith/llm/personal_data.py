@@ -14,8 +14,10 @@ import hashlib
 import math
 import random
 import re
+from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, count, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -59,7 +61,7 @@ def plain_spans(text: str) -> list[Span]:
         if domain:
             found.append((start, free, "email"))
         at = text.find("@", free)
-    found += [(*m.span(), "ip") for m in IP.finditer(text) if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split("."))]
+    found += [(*m.span(), "ip") for m in IP.finditer(text) if all(len(bare := part.lstrip("0")) <= 3 and int(bare or 0) <= 255 for part in m[0].split("."))]
     for m in CARD.finditer(text):
         if 14 <= len(m[0]) <= 37 and 14 <= len(digits := DIGIT.sub("", m[0])) <= 19 and luhn(digits):
             found.append((*m.span(), "card"))
@@ -91,43 +93,48 @@ def features(text: str, start: int, end: int) -> list[str] | None:
     return out + [f"after {kind}" for kind in KINDS if cue and cue[0] in CUES[kind]]
 
 
-def candidates(text: str) -> tuple[int, list[tuple[int, int, int, int, list[str]]]]:
-    """Number of tokens of a stretch, and its possible spans: first token, last token + 1, start, end, features."""
-    tokens = [m.span() for m in TOKEN.finditer(text)]
-    spans = []
-    for i, (start, first_end) in enumerate(tokens):
+def candidates(text: str) -> Iterator[list[tuple[int, int, int, int, list[str]]]]:
+    """Per token of a stretch, the possible spans from there on: first token, last token + 1, start, end, features."""
+    tokens, coming = (m.span() for m in TOKEN.finditer(text)), deque()
+    for i in count():
+        coming.extend(islice(tokens, SPAN_TOKENS - len(coming)))
+        if not coming:
+            return
+        start, spans = coming[0][0], []
         if text[start].isalnum() or text[start] in "+(":
-            for j in range(i + 1, min(i + SPAN_TOKENS, len(tokens)) + 1):
-                last = tokens[j - 1]
-                if last[1] - start > 80 or "\n" in text[last[0]:last[1]]:
+            for j, (last, end) in enumerate(coming, i + 1):
+                if end - start > 80 or "\n" in text[last:end]:
                     break
-                if text[last[1] - 1].isalnum() and (found := features(text, start, last[1])):
-                    spans.append((i, j, start, last[1], found))
-    return len(tokens), spans
+                if text[end - 1].isalnum() and (found := features(text, start, end)):
+                    spans.append((i, j, start, end, found))
+        coming.popleft()
+        yield spans
 
 
 Weights = dict[str, dict[str, float]]
 
 
 def best_spans(text: str, weights: Weights) -> list[Span]:
-    """The best set of spans of a stretch; text outside them scores 0."""
-    n, spans = candidates(text)
-    ending: dict[int, list] = {}
-    for i, j, start, end, found in spans:
-        score, kind = max((sum(weights[kind].get(f, 0.0) for f in found), kind) for kind in KINDS)
-        if score > 0:
-            ending.setdefault(j, []).append((i, score, (start, end, kind)))
-    best, chosen = [0.0] * (n + 1), [None] * (n + 1)
-    for j in range(1, n + 1):
-        best[j] = best[j - 1]
-        for i, score, span in ending.get(j, ()):
-            if best[i] + score > best[j]:
-                best[j], chosen[j] = best[i] + score, (i, span)
-    out, j = [], n
-    while j:
-        j, span = chosen[j] or (j - 1, None)
-        if span:
-            out.append(span)
+    """The best set of spans of a stretch; text outside them scores 0.
+
+    Only the best ways to reach the next few tokens are kept, each as its
+    score and its chain of spans.
+    """
+    here, coming = (0.0, None), deque([None] * SPAN_TOKENS)
+    for spans in candidates(text):
+        for i, j, start, end, found in spans:
+            score, kind = max((sum(weights[kind].get(f, 0.0) for f in found), kind) for kind in KINDS)
+            known = coming[j - i - 1]
+            if score > 0 and (known is None or here[0] + score > known[0]):
+                coming[j - i - 1] = here[0] + score, ((start, end, kind), here[1])
+        reached = coming.popleft()
+        coming.append(None)
+        if reached and reached[0] > here[0]:
+            here = reached
+    out, left = [], here[1]
+    while left:
+        span, left = left
+        out.append(span)
     return out[::-1]
 
 
@@ -171,7 +178,7 @@ def trained(number: int = 1000, rounds: int = 8, rate: float = 0.5, decay: float
     """Weights of the random field, by gradient steps on the likelihood of ``number`` made-up stretches."""
     weights: Weights = {kind: {} for kind in KINDS}
     squares: Weights = {kind: {} for kind in KINDS}
-    data = [(*candidates(text), set(gold)) for text, gold in examples(number)]
+    data = [(len(of_token := [*candidates(text)]), [*chain.from_iterable(of_token)], set(gold)) for text, gold in examples(number)]
 
     def log_sum(a: float, b: float) -> float:
         return max(a, b) + math.log1p(math.exp(-abs(a - b)))

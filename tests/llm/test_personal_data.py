@@ -1,9 +1,11 @@
 """Personal data on made-up texts: plain patterns against their direct form, the random field on unseen stretches."""
 
+import math
 import random
 import re
+import tracemalloc
 
-from logsmith.llm.personal_data import all_spans, best_spans, examples, find_personal_data, luhn, mask_documents, plain_spans, trained
+from logsmith.llm.personal_data import KINDS, all_spans, best_spans, candidates, examples, find_personal_data, luhn, mask_documents, plain_spans, trained
 
 DIRECT = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -30,6 +32,7 @@ def test_plain_patterns():
     for _ in range(6000):
         text = "".join(rng.choices(parts, k=rng.randint(0, 25)))
         assert plain_spans(text) == direct(text), text
+    assert plain_spans("0" * 5000 + "1.2.3.4") == [(0, 5007, "ip")]
 
 
 def test_field_on_unseen_stretches():
@@ -40,6 +43,32 @@ def test_field_on_unseen_stretches():
     assert right >= 0.97 * wanted and wrong <= 0.03 * wanted
 
 
+def test_field_equals_search_over_all_sets():
+    """On short stretches, no set of spans without overlap scores more than the one chosen."""
+    weights = trained()
+    for text, _ in examples(60, seed=5):
+        text = text[:40]
+        spans = [(i, j, max(sum(weights[kind].get(f, 0.0) for f in found) for kind in KINDS), (a, b)) for some in candidates(text) for i, j, a, b, found in some]
+
+        def most(first):
+            return max([0.0, *(score + most(j) for i, j, score, _ in spans if i >= first and score > 0)])
+
+        score = {place: score for _, _, score, place in spans}
+        assert math.isclose(sum(score[a, b] for a, b, _ in best_spans(text, weights)), most(0), abs_tol=1e-9), text
+
+
+def test_many_numbers_in_bounded_memory():
+    """Made-up table of numbers in one stretch: the working memory doesn't grow with it."""
+    weights, peaks = trained(), []
+    for lines in (200, 2000):
+        text = "12.5 7719 0.003 441\t9 " * lines
+        tracemalloc.start()
+        best_spans(text, weights)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 2 * peaks[0] + 500_000
+
+
 def test_long_texts_and_neighbours():
     weights = trained()
     assert all_spans("x" * 200_000, weights) == ([], [])
