@@ -17,23 +17,23 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsmith.llm.common import stored
+from logsmith.llm.common import squeezed, stored, unsqueezed
 from logsmith.sources.tables import shuffle_partitions
 
 END = b"\n"  # no word holds a line feed; before a text's first word it stands for the start
 ADDED = 0.1
 MOST_DISCOUNTED = 5
-TEXT_AT_ONCE = 32 << 20
-TOKENS_PER_PART = 1 << 22
+TEXT_AT_ONCE = 12 << 20
+TOKENS_PER_PART = 1 << 21
 BATCH = pa.schema([("source", pa.int64()), ("docs", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("sizes", pa.list_(pa.int64())), ("words", pa.binary()), ("tokens", pa.binary())])
 SHARE = pa.schema([("part", pa.int32()), ("source", pa.int64()), ("keys", pa.binary()), ("amounts", pa.binary()), ("wanted", pa.binary())])
 ANSWER = pa.schema([("part", pa.int32()), ("source", pa.int64()), ("sums", pa.binary()), ("facts", pa.list_(pa.int64()))])
@@ -47,15 +47,6 @@ def spark_columns(schema: pa.Schema) -> str:
     return ", ".join(f"{f.name} " + (f"array<{names[f.type.value_type]}>" if pa.types.is_list(f.type) else names[f.type]) for f in schema)
 
 
-def squeezed(numbers: np.ndarray) -> bytes:
-    """Compressed numbers, all first bytes before all second bytes and so on."""
-    return zstandard.compress(np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
-
-
-def unsqueezed(data: bytes, kind: str) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
-
-
 def tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
@@ -145,11 +136,11 @@ class Batch:
 
 def shares(source: int, keys: np.ndarray, amounts: np.ndarray, wanted: np.ndarray, parts: int) -> Iterator[dict]:
     """A row per part with the sorted ``keys`` in its range, their ``amounts`` (a row per kind) and whether their sums are wanted."""
-    borders = [*np.searchsorted(keys, np.array([(p << 64) // parts for p in range(parts)], np.uint64)), len(keys)]
-    for p in range(parts):
-        own = slice(borders[p], borders[p + 1])
-        if borders[p] < borders[p + 1]:
-            yield {"part": p, "source": source, "keys": squeezed(np.diff(keys[own], prepend=np.uint64(0))), "amounts": squeezed(amounts[:, own].ravel()), "wanted": squeezed(wanted[own])}
+    part = (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
+    for start, end in pairwise([*starts, len(keys)]):
+        own = slice(start, end)
+        yield {"part": int(part[start]), "source": source, "keys": squeezed(np.diff(keys[own], prepend=np.uint64(0))), "amounts": squeezed(amounts[:, own].ravel()), "wanted": squeezed(wanted[own])}
 
 
 def summed(facts: Callable[[np.ndarray, np.ndarray], list[int]] | None = None) -> Callable[[pa.Table], pa.Table]:
