@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from logsmith.llm.common import free_name, stored
 
 PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids:binary>>"
-CACHED_WORDS = 3 << 18
+CACHED_WORDS = 1 << 19
 PIECES_PER_BLOCK = 1 << 15
 END_SIGNS = b".,;:!?%&*$#()"  # of no contraction and no special token
 FIRST_BEYOND_LATIN = "\u0250"  # letters before it are in normal form, and their case doesn't depend on their neighbours
