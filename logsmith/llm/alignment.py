@@ -25,10 +25,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsmith.llm.common import stored
+from logsmith.llm.common import squeezed, stored, unsqueezed
 from logsmith.sources.tables import shuffle_partitions
 
-TOKENS_AT_ONCE = 1 << 21
+TOKENS_AT_ONCE = 1 << 19
 SLICE = 1 << 20
 # Both tokenizers start a token at a blank between two of these letters.
 BORDER = re.compile("(?<=[A-Za-z]) (?=[A-Za-z])")
@@ -185,7 +185,7 @@ class Aligned:
         texts = [(*known, done.hexdigest() if known[3] else "") for known, done in zip(self.texts, self.hashes)]
         texts = pa.StructArray.from_arrays([pa.array(c, f[1]) for c, f in zip(zip(*texts), TEXT)], [f[0] for f in TEXT])
         whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-        return pa.record_batch([pa.array([source]), whole(texts), whole(pa.array(pairs)), whole(pa.array(counts, pa.int64())), pa.array([at.astype(np.uint32).tobytes()])], schema=BATCH)
+        return pa.record_batch([pa.array([source]), whole(texts), whole(pa.array(pairs)), whole(pa.array(counts, pa.int64())), pa.array([squeezed(at.astype(np.uint32))])], schema=BATCH)
 
 
 def align(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
@@ -223,7 +223,7 @@ def align(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
             for texts, links, known in zip(batch["texts"], batch["links"], batch["known"]):
                 texts, n = texts.values, 0
                 sizes = texts.field("n_groups").to_numpy()
-                at = np.frombuffer(links.as_py(), np.uint32)
+                at = unsqueezed(links.as_py(), "u4")
                 best, counts = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
                 if len(at):
                     facts = known.values
