@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import struct
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 
 from logsmith.llm.common import free_name, stored
 
-PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids:binary>>"
-CACHED_WORDS = 1 << 19
+PIECES = "piece int, start long, length long, ids binary"
+CACHED_WORDS = 1 << 18
+BYTES_AT_ONCE = 4 << 20
 PIECES_PER_BLOCK = 1 << 15
 END_SIGNS = b".,;:!?%&*$#()"  # of no contraction and no special token
 FIRST_BEYOND_LATIN = "\u0250"  # letters before it are in normal form, and their case doesn't depend on their neighbours
@@ -88,21 +90,31 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int
     """
     end = struct.pack("<I", end_id)
 
-    @F.arrow_udf(PIECES)
-    def cut(texts: pa.Array) -> pa.Array:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = word_ids(tokenizer)
-        lists, piece, start, length, ids = [0], [], [], [], []
-        for text in texts:
-            found = vocabulary.of(text.as_py() or b"") + end
-            for k, at in enumerate(range(0, len(found), 4 * size)):
-                part = found[at:at + 4 * size]
-                piece.append(k), start.append(at // 4), length.append(len(part) // 4), ids.append(part)
-            lists.append(len(piece))
-        rows = pa.StructArray.from_arrays([pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(ids, pa.binary())],
-                                          ["piece", "start", "length", "ids"])
-        return pa.ListArray.from_arrays(pa.array(lists, pa.int32()), rows)
-
-    return docs.select("doc_id", F.inline(cut(F.col("text").cast("binary"))))
+        rows, held = [], 0
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                found = vocabulary.of(text.as_py() or b"") + end
+                for k, at in enumerate(range(0, len(found), 4 * size)):
+                    part = found[at:at + 4 * size]
+                    rows.append((doc_id.as_py(), k, at // 4, len(part) // 4, part))
+                held += len(found)
+                if held >= BYTES_AT_ONCE:
+                    yield batch_of(rows, batch.schema)
+                    rows, held = [], 0
+            if rows:
+                yield batch_of(rows, batch.schema)
+                rows, held = [], 0
+        vocabulary.clear()  # what the worker does next needs the memory
+
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(cut, f"doc_id {doc_id}, {PIECES}")
+
+
+def batch_of(rows: list[tuple], read: pa.Schema) -> pa.RecordBatch:
+    types = [read.field("doc_id").type, pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+    return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["doc_id", "piece", "start", "length", "ids"])
 
 
 def best_fit(lengths: np.ndarray, capacity: tuple[int, int, int], weights: tuple[float, float, float] = (1.0, 0.1, 0.1),
