@@ -2,7 +2,7 @@
 
 import pytest
 
-from logsmith.plans import alerts, browse, bundles, export, ingest, listing, parsing, search
+from logsmith.plans import activity, alerts, browse, bundles, export, ingest, listing, overlap, parsing, search
 from logsmith.streaming import ingest as stream_ingest
 from tests.oracle import check, connect
 
@@ -78,6 +78,11 @@ CASES = [
     (ingest.detect_format, ingest.DETECT_FORMAT_SQL),
     (ingest.parse_preview, ingest.PARSE_PREVIEW_SQL),
     (ingest.ingest_logs, ingest.INGEST_LOGS_SQL),
+    (activity.explain_failures, activity.EXPLAIN_FAILURES_SQL),
+    (activity.web_visits, activity.WEB_VISITS_SQL),
+    (activity.client_activity, activity.CLIENT_ACTIVITY_SQL),
+    (activity.ftp_sessions, activity.FTP_SESSIONS_SQL),
+    (overlap.upload_overlap, overlap.UPLOAD_OVERLAP_SQL),
     (stream_ingest.ingest_stream, ingest.INGEST_LOGS_SQL),
 ]
 
@@ -91,6 +96,7 @@ ODD = [c for c in CASES if c[0].__name__ in {
     "alert_http", "alert_feed", "text_access", "win_day", "page_access", "table_counts", "panel_share",
     "report_bundle_access", "report_bundle_ftp", "scan_lines", "ftp_sessionize", "admit_files",
     "parse_access", "ts_access", "error_client", "ts_error", "ts_ftp", "parse_xfer", "parse_error", "parse_ftp",
+    "explain_failures", "web_visits", "client_activity", "ftp_sessions", "upload_overlap",
     "detect_format", "detect_score", "fmt_size", "json_page"}]
 
 
