@@ -22,7 +22,7 @@ from logsmith.llm.common import free_name, stored
 BUCKETS = 1 << 14
 TARGET_DOCUMENTS = 20_000
 PRIOR = 1000.0  # n-grams of raw text that smooth the target model
-CACHED_TOKENS = 1 << 18
+CACHED_TOKENS = 1 << 16
 STEPS = 4096
 TOKEN = re.compile(rb"[a-z0-9\x80-\xff]+|[^\sa-z0-9\x80-\xff]+")
 
