@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from logsmith.operators import xferlog as X
 from logsmith.functions.text import WS, clean_line
 from logsmith.operators.lines import cleaned
 from logsmith.plans import bundles
-from logsmith.sources.tables import LINE_TABLES, Warehouse, distinct_lines, read_if_written, read_table, uploads
+from logsmith.sources.tables import CLEARED, LINE_TABLES, Warehouse, current_folder, distinct_lines, read_if_written, read_table, stored_events, uploads
 from logsmith.session import checkpoint_dir
 
 # Event table and parser of each log type.
@@ -50,8 +51,6 @@ def raw_lines(spark: SparkSession, root: str, sources: list[str] | None = None)
     ``_source`` names the table a line came from.  It is a literal per
     union branch, so a filter on it removes whole tables from the scan.
     """
-    from functools import reduce
-
     names = list(LINE_TABLES.values()) if sources is None else sources
     parts = [read_table(spark, root, t).select("file_id", "line_offset", "line", F.lit(t).alias("_source"))
              for t in names]
@@ -117,6 +116,7 @@ def ingest_frames(spark: SparkSession, lines: DataFrame, files: DataFrame, wareh
     admitted file with lines: ``file_id, log_type, n_lines`` (non-empty
     lines) and ``n_rows`` (rows written by this run).
     """
+    warehouse = current_folder(spark, warehouse)
     admitted = D.admission(files).filter("admitted").select("file_id")
     with_lines = lines.select("file_id").distinct().join(admitted, "file_id", "left_semi")
     detected = D.detect_formats(lines.join(with_lines, "file_id", "left_semi"), files)
@@ -154,17 +154,25 @@ def ingest(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
                          lines_of=lambda sources: raw_lines(spark, root, sources))
 
 
-def ingest_files(spark: SparkSession, paths: str | list[str], warehouse: str) -> DataFrame:
-    """Load raw log files (plain, .gz or .bz2) found at ``paths``."""
-    from logsmith.sources.files import read_log_files
+def ingest_files(spark: SparkSession, paths: str | list[str], warehouse: str, files: DataFrame | None = None) -> DataFrame:
+    """Load raw log files (plain, .gz or .bz2) found at ``paths``.
 
-    lines, files = read_log_files(spark, paths)
+    ``files``, if given, tells what each file was when it was uploaded:
+    ``source`` (where it lies now), ``file_id``, ``file_name`` and ``path``.
+    Otherwise all follows from where the file lies.
+    """
+    from logsmith.sources.files import read_log_files
 
-    def lines_of(sources: list[str]) -> DataFrame:
-        # Re-read only the files of one format; their paths are metadata.
-        return read_log_files(spark, sources)[0]
+    def read(sources: str | list[str]) -> tuple[DataFrame, DataFrame]:
+        lines, found = read_log_files(spark, sources)
+        if files is None:
+            return lines, found
+        ids = files.select(F.col("source").alias("_source"), F.col("file_id"))
+        return lines.drop("file_id").join(ids, "_source").select("file_id", "line_offset", "line", "_source"), files
 
-    return ingest_frames(spark, lines, files, warehouse, lines_of=lines_of)
+    lines, found = read(paths)
+    # A format is parsed from its own files alone; their paths are metadata.
+    return ingest_frames(spark, lines, found, warehouse, lines_of=lambda sources: read(sources)[0])
 
 
 def summary(spark: SparkSession, lines: DataFrame, warehouse: str, files: DataFrame,
@@ -177,7 +185,7 @@ def summary(spark: SparkSession, lines: DataFrame, warehouse: str, files: DataFr
     n_lines = ids.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"))
     written = None
     for table in EVENT_TABLES.values():
-        part = read_if_written(spark, os.path.join(warehouse, table))
+        part = stored_events(spark, warehouse, table)
         if part is not None:
             part = part.select("file_id")
             written = part if written is None else written.unionByName(part)
@@ -212,6 +220,46 @@ def ingest_report(spark: SparkSession, root: str, warehouse: str | None = None)
     return bundles.report_bundle_access(spark, Warehouse(warehouse))
 
 
+def report_ingested(spark: SparkSession, root: str, warehouse: str | None = None, **conditions) -> DataFrame:
+    """Load the uploaded files of ``root`` and give every report panel over the events now in the warehouse.
+
+    ``conditions`` are those of the report bundles: ``text``, ``mode``, ``start``, ``end`` and ``as_of``.
+    """
+    warehouse = warehouse or new_warehouse(spark)
+    ingest(spark, root, warehouse)
+    every = (bundles.report_bundle_access, bundles.report_bundle_error, bundles.report_bundle_ftp, bundles.report_bundle_xfer)
+    return reduce(DataFrame.unionByName, [bundle(spark, Warehouse(warehouse), **conditions) for bundle in every])
+
+
+def clear(spark: SparkSession, warehouse: str) -> None:
+    """Empties the event tables of ``warehouse`` and forgets which files were loaded.
+
+    Nothing is deleted: from now on the tables lie in a new folder inside
+    ``warehouse``, and their owner may remove the old ones.
+    """
+    cleared = read_if_written(spark, os.path.join(warehouse, CLEARED))
+    times = 0 if cleared is None else cleared.agg(F.max("times")).first()[0]
+    spark.range(1).select(F.lit(times + 1).alias("times"), F.current_timestamp().alias("cleared_at")).write.mode("append").parquet(os.path.join(warehouse, CLEARED))
+
+
+def clear_tables(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Loads the uploaded files of ``root``, clears the event tables and loads all files again; rows of each table at each step."""
+    warehouse = warehouse or new_warehouse(spark)
+
+    def sizes() -> dict[str, int]:
+        tables = {table: stored_events(spark, warehouse, table) for table in EVENT_TABLES.values()}
+        return {name: 0 if rows is None else rows.count() for name, rows in tables.items()}
+
+    counts = []
+    ingest(spark, root, warehouse)
+    counts.append(sizes())
+    clear(spark, warehouse)
+    counts.append(sizes())
+    ingest(spark, root, warehouse)
+    counts.append(sizes())
+    return spark.createDataFrame([(name, *(c[name] for c in counts)) for name in EVENT_TABLES.values()], "table_name string, n_removed bigint, n_left bigint, n_loaded bigint")
+
+
 def parse_preview(spark: SparkSession, root: str, file_id: int | None = None) -> DataFrame:
     """Detected type, entry count and first five entries of one file.
 

@@ -2,10 +2,8 @@
 
 ``spark.read.text`` splits large files across tasks, inflates ``.gz`` and
 ``.bz2`` files by their extension, and splits lines at LF, CRLF and CR.
-Each line gets an order key that stands in for its byte offset: the start
-of its input split plus its position inside the split.  A line takes at
-least one byte, so keys of one split never reach the next split's start and
-the key orders the lines of a file exactly as they were written.
+Lines are numbered by counting them per input split and adding up, so a
+line's number depends on its file alone.
 """
 
 from __future__ import annotations
@@ -30,11 +28,12 @@ def read_log_files(spark: SparkSession, paths: str | list[str]) -> tuple[DataFra
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),
     )
-    split = Window.partitionBy("path", "_start")
-    keyed = raw.withColumn("line_offset", F.col("_start") + F.col("_row") - F.min("_row").over(split))
-    keyed = keyed.withColumn("file_id", F.xxhash64("path"))
-    lines = keyed.select("file_id", "line_offset", "line", F.col("path").alias("_source"))
-    uploads = keyed.groupBy("file_id", "path", "file_name").agg(F.max("uploaded_at").alias("uploaded_at")).select(
+    splits = raw.groupBy("path", "_start").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy("path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    keyed = raw.join(splits, ["path", "_start"]).withColumn("line_offset", F.col("_before") + F.col("_row") - F.col("_first"))
+    lines = keyed.select(F.xxhash64("path").alias("file_id"), "line_offset", "line", F.col("path").alias("_source"))
+    uploads = raw.groupBy(F.xxhash64("path").alias("file_id"), "path", "file_name").agg(F.max("uploaded_at").alias("uploaded_at")).select(
         "file_id", "file_name", "path", F.lit(None).cast("string").alias("host"), "uploaded_at",
         F.lit(None).cast("string").alias("uploader"))
     return lines, uploads

@@ -35,6 +35,9 @@ LINE_TABLES = {
     "transfer": "xferlog_lines",
 }
 UPLOADS = "upload_files"
+# Small tables beside the event tables: how often they were cleared, and each file's table by stream batch.
+CLEARED = "_cleared"
+VERDICTS = "_verdicts"
 
 # Stored columns of each record table, in table order.
 RECORD_COLUMNS = {
@@ -81,11 +84,34 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def current_folder(spark: SparkSession, warehouse: str) -> str:
+    """Folder of a warehouse's tables since they were last cleared."""
+    cleared = read_if_written(spark, os.path.join(warehouse, CLEARED))
+    times = 0 if cleared is None else cleared.agg(F.max("times")).first()[0] or 0
+    return os.path.join(warehouse, f"cleared-{times}") if times else warehouse
+
+
+def stored_events(spark: SparkSession, warehouse: str, table: str) -> DataFrame | None:
+    """Rows of an event table, or None if it was never written since the last clearing.
+
+    A stream may find late lines that change a file's format.  It keeps a
+    verdict per file and batch; rows in a table that the last verdict doesn't
+    name are no longer part of it.
+    """
+    folder = current_folder(spark, warehouse)
+    events, verdicts = (read_if_written(spark, os.path.join(folder, name)) for name in (table, VERDICTS))
+    if events is None or verdicts is None:
+        return events
+    last = verdicts.groupBy("file_id").agg(F.max("batch_id").alias("batch_id"))
+    here = verdicts.join(last, ["file_id", "batch_id"]).filter(F.col("event_table") == table)
+    return events.join(here.select("file_id"), "file_id", "left_semi")
+
+
 def record_table(spark: SparkSession, root: str, kind: str) -> DataFrame:
     """Stored records as they are (copies included), or a warehouse's events in the same columns."""
     if not isinstance(root, Warehouse):
         return read_table(spark, root, RECORD_TABLES[kind])
-    events = read_if_written(spark, os.path.join(root, EVENT_TABLES[kind]))
+    events = stored_events(spark, root, EVENT_TABLES[kind])
     columns = RECORD_COLUMNS[kind]
     if events is None:
         return spark.createDataFrame([], ", ".join(f"{c} {COLUMN_TYPES.get(c, 'string')}" for c in columns))

@@ -16,7 +16,8 @@ Progress lives in the query's checkpoint folder; stopping and resuming any
 number of times converges to what the batch ingest writes for the same
 lines.  A file's rows are recomputed from all of its staged lines whenever
 new lines of it arrive, so late lines before the 20th change the decision
-as they would in a batch run.
+as they would in a batch run.  Each batch notes the event table of the files
+it touched; readers leave out rows in any other table.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from logsmith.operators import detect as D
 from logsmith.plans.ingest import EVENT_TABLES, _event_columns, parse_by_type, summary, write_events
 from logsmith.session import checkpoint_dir
-from logsmith.sources.tables import LINE_TABLES, uploads
+from logsmith.sources.tables import LINE_TABLES, VERDICTS, current_folder, uploads
 
 LINE_SCHEMA = "file_id bigint, line_offset bigint, line string"
 STAGED = "_staged"
@@ -78,6 +79,10 @@ def batch_writer(spark: SparkSession, root: str, warehouse: str):
         with ThreadPoolExecutor(max_workers=len(EVENT_TABLES)) as pool:
             for job in [pool.submit(load, t) for t in EVENT_TABLES if t in present]:
                 job.result()
+        # From here on, rows that a file has in another table no longer count.
+        table = F.create_map(*[F.lit(x) for pair in EVENT_TABLES.items() for x in pair])[F.col("log_type")]
+        (touched.join(types, "file_id", "left").select("file_id", table.alias("event_table"), F.lit(batch_id).cast("bigint").alias("batch_id"))
+         .distinct().write.mode("append").parquet(os.path.join(warehouse, VERDICTS)))
 
     return write
 
@@ -86,6 +91,7 @@ def run_stream(spark: SparkSession, root: str, warehouse: str, available_now: bo
                files_per_trigger: int = 1000):
     """Start (or resume) the ingest stream; returns the StreamingQuery."""
     checkpoint_dir(spark)
+    warehouse = current_folder(spark, warehouse)
     writer = (line_stream(spark, root, list(LINE_TABLES.values()), files_per_trigger).writeStream
               .foreachBatch(batch_writer(spark, root, warehouse))
               .option("checkpointLocation", os.path.join(warehouse, "_checkpoint")))
@@ -95,6 +101,7 @@ def run_stream(spark: SparkSession, root: str, warehouse: str, available_now: bo
 
 def stream_summary(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
     """Per admitted file with staged lines: type, line and row counts."""
+    warehouse = current_folder(spark, warehouse)
     staged = spark.read.parquet(os.path.join(warehouse, STAGED)).select("file_id", "line_offset", "line")
     admitted = D.admission(uploads(spark, root)).filter("admitted").select("file_id")
     files = staged.select("file_id").distinct().join(admitted, "file_id", "left_semi")

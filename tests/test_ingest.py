@@ -117,3 +117,47 @@ def test_report_on_loaded_logs(spark, sf0001):
     wh = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
     report = {r.panel: r.n for r in I.ingest_report(spark, sf0001, wh).collect() if r.label is None}
     assert report["acc_total"] == spark.read.parquet(os.path.join(wh, "access")).count() > 0
+
+
+def test_cleared_tables_load_afresh(spark, sf0001):
+    wh = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
+    rows = {r.table_name: r for r in I.clear_tables(spark, sf0001, wh).collect()}
+    assert set(rows) == {"access", "error", "ftp_event", "ftp_transfer"}
+    assert all(r.n_left == 0 and r.n_loaded == r.n_removed for r in rows.values()) and rows["access"].n_loaded > 0
+    loaded = Warehouse(wh)
+    assert {r.table_name: r.n for r in listing.table_counts(spark, loaded).collect()}["access"] == rows["access"].n_loaded
+    I.clear(spark, wh)
+    assert {r.n for r in listing.table_counts(spark, loaded).collect()} == {0}
+    assert listing.page_access(spark, loaded).columns == listing.page_access(spark, sf0001).columns
+
+
+def test_every_panel_over_loaded_logs(spark, sf0001):
+    """Totals equal the rows loaded, and loading the same files again changes no panel."""
+    wh = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
+    per_type = {}
+    for r in I.ingest_logs(spark, sf0001).collect():
+        per_type[r.log_type] = per_type.get(r.log_type, 0) + r.n_rows
+    first = sorted(map(str, I.report_ingested(spark, sf0001, wh).collect()))
+    again = I.report_ingested(spark, sf0001, wh).collect()
+    assert sorted(map(str, again)) == first
+    totals = {r.panel: r.n for r in again if r.panel.endswith("_total")}
+    assert totals == {"acc_total": per_type.get("apache_access", 0), "err_total": per_type.get("apache_error", 0), "ftp_total": per_type.get("ftp_log", 0), "xfer_total": per_type.get("ftp_transfer", 0)}
+
+
+def test_late_lines_that_change_the_format(spark, tmp_path):
+    """Made-up file whose first lines arrive last: rows stored under the former format no longer count."""
+    root, wh = str(tmp_path / "tables"), str(tmp_path / "stream")
+    when = "timestamp'2026-03-02 00:00:00'"
+    spark.sql(f"SELECT 1L AS file_id, 'a.log' AS file_name, '/x/a.log' AS path, 'h' AS host, {when} AS uploaded_at, 'u' AS uploader").write.parquet(f"{root}/upload_files.parquet")
+    late = spark.createDataFrame([(1, 10 * k, XFER[k % 2]) for k in range(20)], S.LINE_SCHEMA)
+    early = spark.createDataFrame([(1, 1000 + 10 * k, ACCESS[0]) for k in range(5)], S.LINE_SCHEMA)
+    write = S.batch_writer(spark, root, wh)
+    write(early, 0)
+    counts = lambda: {r.table_name: r.n for r in listing.table_counts(spark, Warehouse(wh)).collect() if r.n}
+    assert counts() == {"access": 5}
+    write(late, 1)
+    assert set(counts()) == {"transfer"}
+    got = S.stream_summary(spark, root, wh).first()
+    both = early.unionByName(late)
+    want = I.ingest_frames(spark, both, spark.read.parquet(f"{root}/upload_files.parquet"), str(tmp_path / "batch")).first()
+    assert tuple(got) == tuple(want) and got.n_lines == 25
