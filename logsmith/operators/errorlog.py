@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsmith.functions.text import WS, evaluate_once, match_groups
+from logsmith.functions.text import WS, ascii_digits, evaluate_once, match_groups
 from logsmith.functions.timestamps import parse_error_time
 
 _WORD = r"[\p{L}\p{N}_]"
@@ -46,7 +46,7 @@ def file_and_line(message: Column) -> tuple[Column, Column]:
     """Leftmost 'in|at <file>:<digits>' of a message: ('', 0) when none."""
     hit = message.rlike(FILE_LINE_PATTERN)
     src = F.when(hit, F.regexp_extract(message, FILE_LINE_PATTERN, 1)).otherwise("")
-    num = F.when(hit, F.regexp_extract(message, FILE_LINE_PATTERN, 2).try_cast("int"))
+    num = F.when(hit, ascii_digits(F.regexp_extract(message, FILE_LINE_PATTERN, 2)).try_cast("int"))
     return src, F.coalesce(num, F.lit(0))
 
 
@@ -74,7 +74,7 @@ def _strict(g: Column) -> dict[str, Column]:
     return {
         "ts": parse_error_time(grp(1)),
         "module": grp(2), "level": grp(3),
-        "pid": F.coalesce(F.when(grp(4) != "", grp(4).try_cast("bigint")), F.lit(0).cast("bigint")),
+        "pid": F.coalesce(F.when(grp(4) != "", ascii_digits(grp(4)).try_cast("bigint")), F.lit(0).cast("bigint")),
         "tid": grp(5),
         "error_code": message_code(msg),
         "message": F.when(client.isNotNull(), without_client_tags(msg)).otherwise(msg),

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsmith.functions.text import NWS, evaluate_once, match_groups, tokens
+from logsmith.functions.text import NWS, ascii_digits, evaluate_once, match_groups, tokens
 from logsmith.functions.timestamps import parse_ftp_time
 
 _W = r"[\p{L}\p{N}_]"
@@ -44,8 +44,8 @@ def _layout1(g: Column) -> dict[str, Column]:
         return g[i - 1]
 
     return {
-        "ts": parse_ftp_time(grp(1)), "duration_s": _int_or_zero(grp(2)),
-        "server": grp(3), "remote_host": grp(3), "size_bytes": _int_or_zero(grp(4)),
+        "ts": parse_ftp_time(grp(1)), "duration_s": _int_or_zero(ascii_digits(grp(2))),
+        "server": grp(3), "remote_host": grp(3), "size_bytes": _int_or_zero(ascii_digits(grp(4))),
         "file_path": grp(5), "transfer_type": F.upper(grp(6)), "special_action": grp(7),
         "direction": _direction(grp(8)), "username": grp(10), "service": grp(11),
         "auth_method": grp(12), "auth_user": grp(10), "parse_path": F.lit("pattern"),
@@ -57,8 +57,8 @@ def _layout2(g: Column) -> dict[str, Column]:
         return g[i - 1]
 
     return {
-        "ts": parse_ftp_time(grp(1)), "duration_s": _int_or_zero(grp(2)),
-        "server": grp(3), "remote_host": grp(4), "size_bytes": _int_or_zero(grp(5)),
+        "ts": parse_ftp_time(grp(1)), "duration_s": _int_or_zero(ascii_digits(grp(2))),
+        "server": grp(3), "remote_host": grp(4), "size_bytes": _int_or_zero(ascii_digits(grp(5))),
         "file_path": grp(6), "transfer_type": grp(7), "special_action": grp(8),
         "direction": grp(9), "username": grp(10), "service": grp(11),
         "auth_method": grp(12), "auth_user": grp(13), "parse_path": F.lit("alt"),

@@ -99,7 +99,9 @@ def export_panels(spark: SparkSession, root: str, table: str = "access", text: s
     """
     folder = export_folder(spark, out)
     export_rows(spark, root, table, text, mode, start, end, as_of, os.path.join(folder, "rows"))
-    df = report_bundle(spark, root, table, text, mode, start, end, as_of).select("panel", "label", "n", "value")
+    is_value = F.col("panel") == "ftp_logins"  # a statistic, though a whole number
+    df = report_bundle(spark, root, table, text, mode, start, end, as_of).select(
+        "panel", "label", F.when(~is_value, F.col("n")).alias("n"), F.when(is_value, F.col("n").cast("double")).otherwise(F.col("value")).alias("value"))
     write_csv(df, os.path.join(folder, "panels"))
     return df
 

@@ -83,3 +83,23 @@ def test_digits_of_other_scripts(spark):
     line = '10.0.0.7 - - [03/Jan/2024:10:20:30 +0000] "GET /p HTTP/1.1" \u0662\u0660\u0660 \u0665\u0661 "-" "agent/1" 12'
     row = parse_access_lines(spark.createDataFrame([(1, 0, line)], "file_id long, line_offset long, line string")).first()
     assert (row.status, row.bytes_sent, row.response_time) == (200, 51, 12.0)
+
+
+def test_logins_are_exported_as_values(spark, sf0001):
+    from logsmith.plans import export
+
+    rows = {r.label: r for r in export.export_panels(spark, sf0001, "ftp").collect() if r.panel == "ftp_logins"}
+    assert set(rows) == {"successful", "failed"} and all(r.n is None and r.value >= 0 for r in rows.values())
+
+
+def test_numbers_in_digits_of_other_scripts(spark):
+    """Made-up lines with Arabic digits where numbers stand."""
+    from logsmith.operators import errorlog, xferlog
+
+    error = "[Mon Mar 02 10:00:00 2026] [core:error] [pid \u0664\u0662] failed in /a.c:\u0661\u0667"
+    moved = "Mon Mar 2 10:00:00 2026 \u0663 10.0.0.1 \u0669\u0660 /a b _ i r ann ftp 0 * c"
+    lines = lambda text: spark.createDataFrame([(1, 0, text)], "file_id long, line_offset long, line string")
+    found = errorlog.parse_error_lines(lines(error)).first()
+    assert (found.pid, found.source_line) == (42, 17)
+    found = xferlog.parse_xfer_lines(lines(moved)).first()
+    assert (found.duration_s, found.size_bytes) == (3, 90)
