@@ -71,6 +71,14 @@ def _prefix_sum(per_block: DataFrame, col: str, group_blocks: int) -> DataFrame:
             .select(FILE, BLOCK, (F.col("_in") + F.col("_gbefore")).alias("_before")))
 
 
+def _final_values(df: DataFrame, keys: list[str], order: str, names: dict[str, str]) -> DataFrame:
+    """One row per ``keys``: the last non-NULL value of each column by ``order``, under its new name."""
+    whole = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    newest = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(order)))
+    out = df.select(*keys, newest.alias("_newest"), *[F.last(old, ignorenulls=True).over(whole).alias(new) for old, new in names.items()])
+    return out.filter("_newest = 1").drop("_newest")
+
+
 def _prefix_last(per_block: DataFrame, names: list[str], group_blocks: int) -> DataFrame:
     """``_e_<name>``: last non-NULL ``_b_<name>`` of the earlier blocks of a file.
 
@@ -78,9 +86,7 @@ def _prefix_last(per_block: DataFrame, names: list[str], group_blocks: int) -> D
     """
     g = per_block.withColumn("_grp", F.floor(F.col(BLOCK) / F.lit(group_blocks)).cast("bigint"))
     inside = Window.partitionBy(FILE, "_grp").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    last_of_group = g.groupBy(FILE, "_grp").agg(*[
-        F.max(F.when(F.col(f"_b_{n}").isNotNull(), F.struct(F.col(BLOCK), F.col(f"_b_{n}").alias("v"))))
-        .getField("v").alias(f"_g_{n}") for n in names])
+    last_of_group = _final_values(g, [FILE, "_grp"], BLOCK, {f"_b_{n}": f"_g_{n}" for n in names})
     groups = Window.partitionBy(FILE).orderBy("_grp").rowsBetween(Window.unboundedPreceding, -1)
     entering = last_of_group.select(
         FILE, "_grp", *[F.last(f"_g_{n}", ignorenulls=True).over(groups).alias(f"_ge_{n}") for n in names])
@@ -126,12 +132,10 @@ def carry_forward(df: DataFrame, values: dict[str, Column], block_bytes: int = B
     for name, cand in values.items():
         src = src.withColumn(f"_c_{name}", cand)
 
-    last_in_block = [
-        F.max(F.when(F.col(f"_c_{n}").isNotNull(), F.struct(F.col(OFFSET), F.col(f"_c_{n}").alias("v"))))
-        .getField("v").alias(f"_b_{n}")
-        for n in values
-    ]
-    per_block = src.groupBy(FILE, BLOCK).agg(*last_in_block)
+    # Values are grouping keys here, not aggregates, so that lines are counted in by hash and never sorted.
+    # Few rows remain per block: one for each combination of values that stands on a line.
+    last_seen = src.groupBy(FILE, BLOCK, *[f"_c_{n}" for n in values]).agg(F.max(OFFSET).alias("_seen"))
+    per_block = _final_values(last_seen, [FILE, BLOCK], "_seen", {f"_c_{n}": f"_b_{n}" for n in values})
     entering = _prefix_last(per_block, list(values), group_blocks)
 
     b = blocked(src.drop(BLOCK), block_bytes)
