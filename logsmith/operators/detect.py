@@ -105,11 +105,9 @@ def scores(head: DataFrame) -> DataFrame:
            .otherwise(0))
     per_file = kept.groupBy("file_id").agg(
         F.sum(err).cast("bigint").alias("error_score"), F.sum(acc).cast("bigint").alias("access_score"),
-        F.max(line.contains("[").cast("int")).alias("_has_open"),
-        F.max(line.contains("]").cast("int")).alias("_has_close"),
         F.max((line.rlike(rf"\[pid {_D}") | line.rlike(r"\[[^\n]*?:[^\n]*?\]")).cast("int")).alias("_hint"))
     e, a = F.col("error_score"), F.col("access_score")
-    structural = (F.col("_has_open") == 1) & (F.col("_has_close") == 1) & (F.col("_hint") == 1)
+    structural = F.col("_hint") == 1
     verdict = (F.when(e > a, F.lit(ERROR)).when(a > e, F.lit(ACCESS)).when(e > 0, F.lit(ERROR))
                .when(structural, F.lit(ERROR)))
     return per_file.select("file_id", "error_score", "access_score", verdict.alias("verdict"))

@@ -4,11 +4,12 @@ Pipeline: admit files by extension, detect each file's format from its
 first lines, parse every line with the parser of that format, and write the
 rows (with load time and event date) into the event table of that type.
 
-Event tables are Parquet, partitioned by ``event_date`` and ``file_id`` and
-written with dynamic partition overwrite: a file's rows always replace that
-file's partitions, so a rerun or a restart after a failure never appends a
-line twice.  A small manifest table records the files already loaded; later
-runs skip them.  The detection result (one row per file) is checkpointed to
+Event tables are Parquet.  Each run writes its rows into a folder of its own
+per table, ``load=<id>``, partitioned by ``event_date`` alone, so the number of
+folders follows the days and not the uploaded files.  A manifest names the
+files of each run once all their rows are written.  Readers take only runs
+that it names: what a failed run left behind never counts, and a rerun never
+adds a line twice, as it skips the files that the manifest has.  The detection result (one row per file) is checkpointed to
 the session's shared checkpoint folder so that the four table writes reuse
 it instead of recomputing it.
 """
@@ -31,7 +32,7 @@ from logsmith.operators import xferlog as X
 from logsmith.functions.text import WS, clean_line
 from logsmith.operators.lines import cleaned
 from logsmith.plans import bundles
-from logsmith.sources.tables import CLEARED, LINE_TABLES, Warehouse, current_folder, distinct_lines, read_if_written, read_table, stored_events, uploads
+from logsmith.sources.tables import CLEARED, LINE_TABLES, MANIFEST, Warehouse, current_folder, distinct_lines, read_if_written, read_table, stored_events, uploads
 from logsmith.session import checkpoint_dir
 
 # Event table and parser of each log type.
@@ -42,7 +43,6 @@ PARSERS = {
     D.FTP_LOG: (V.parse_vsftpd_lines, V.OUTPUT),
     D.FTP_TRANSFER: (X.parse_xfer_lines, X.OUTPUT),
 }
-MANIFEST = "_loaded_files"
 
 
 def raw_lines(spark: SparkSession, root: str, sources: list[str] | None = None) -> DataFrame:
@@ -89,14 +89,13 @@ def parse_by_type(lines: DataFrame, types: DataFrame, log_type: str) -> DataFram
 
 
 def write_events(rows: DataFrame, path: str) -> None:
-    """Write event rows, replacing the partitions of the files they belong to.
+    """Write the event rows of one run, partitioned by date.
 
     The rebalance hint lets adaptive execution size the write tasks by data
-    volume and split a hot (date, file) partition over several tasks, so one
-    large file neither lands in one task nor leaves a file per task and date.
+    volume and split a busy date over several tasks, so one large day neither
+    lands in one task nor leaves a small file per task and date.
     """
-    (rows.hint("rebalance", "event_date", "file_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("event_date", "file_id").parquet(path))
+    rows.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(path)
 
 
 def _event_columns(df: DataFrame) -> DataFrame:
@@ -131,10 +130,12 @@ def ingest_frames(spark: SparkSession, lines: DataFrame, files: DataFrame, wareh
     plan = {}
     for row in todo.filter(F.col("log_type").isNotNull()).select("log_type", "_source").distinct().collect():
         plan.setdefault(row["log_type"], set()).add(row["_source"])
+    run = uuid.uuid4().hex
+
     def load(log_type: str) -> None:
         src = lines if lines_of is None or None in plan[log_type] else lines_of(sorted(plan[log_type]))
         write_events(_event_columns(parse_by_type(src, todo, log_type)),
-                     os.path.join(warehouse, EVENT_TABLES[log_type]))
+                     os.path.join(warehouse, EVENT_TABLES[log_type], f"load={run}"))
 
     # The four formats are independent jobs; submitting them together lets
     # the scheduler fill the cluster while one format's job is small.
@@ -143,9 +144,9 @@ def ingest_frames(spark: SparkSession, lines: DataFrame, files: DataFrame, wareh
             done_job.result()
 
     (todo.filter(F.col("log_type").isNotNull()).select("file_id", "log_type")
-     .withColumn("loaded_at", F.current_timestamp())
+     .withColumn("load", F.lit(run)).withColumn("loaded_at", F.current_timestamp())
      .write.mode("append").parquet(os.path.join(warehouse, MANIFEST)))
-    return summary(spark, lines, warehouse, types, todo)
+    return summary(spark, lines, warehouse, types, todo, run)
 
 
 def ingest(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
@@ -176,8 +177,8 @@ def ingest_files(spark: SparkSession, paths: str | list[str], warehouse: str, fi
 
 
 def summary(spark: SparkSession, lines: DataFrame, warehouse: str, files: DataFrame,
-            loaded: DataFrame) -> DataFrame:
-    """Per-file line counts for ``files`` and rows written for ``loaded``."""
+            loaded: DataFrame, run: str | None = None) -> DataFrame:
+    """Per-file line counts for ``files`` and rows written for ``loaded``, by one run if ``run`` names it."""
     # Only ids travel: copies share their text, so the flag is the same.
     nonempty = clean_line(F.col("line")) != ""
     ids = (lines.filter(nonempty).select("file_id", "line_offset").distinct()
@@ -185,7 +186,7 @@ def summary(spark: SparkSession, lines: DataFrame, warehouse: str, files: DataFr
     n_lines = ids.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"))
     written = None
     for table in EVENT_TABLES.values():
-        part = stored_events(spark, warehouse, table)
+        part = stored_events(spark, warehouse, table, run)
         if part is not None:
             part = part.select("file_id")
             written = part if written is None else written.unionByName(part)
@@ -328,11 +329,11 @@ DETECT_SCORE_SQL = (
     "WHEN contains(line, 'AH') AND regexp_matches(line, 'AH\\p{Nd}') THEN 1 ELSE 0 END ELSE 0 END AS e, "
     f"CASE WHEN {_any_sql('line', D.ACCESS_MARKERS)} THEN 2 WHEN {_any_sql('line', D.STATUS_MARKERS)} THEN 1 "
     "WHEN regexp_matches(line, '\\p{Nd}{1,3}\\.\\p{Nd}{1,3}\\.\\p{Nd}{1,3}\\.\\p{Nd}{1,3}') AND contains(line, '\"') "
-    "THEN 1 ELSE 0 END AS a, contains(line, '[') AS o, contains(line, ']') AS cl, "
+    "THEN 1 ELSE 0 END AS a, "
     "regexp_matches(line, '\\[pid \\p{Nd}') OR regexp_matches(line, '\\[[^\\n]*?:[^\\n]*?\\]') AS hint FROM k) "
     "SELECT file_id, sum(e)::BIGINT AS error_score, sum(a)::BIGINT AS access_score, "
     "CASE WHEN sum(e) > sum(a) THEN 'apache_error' WHEN sum(a) > sum(e) THEN 'apache_access' "
-    "WHEN sum(e) > 0 THEN 'apache_error' WHEN bool_or(o) AND bool_or(cl) AND bool_or(hint) THEN 'apache_error' "
+    "WHEN sum(e) > 0 THEN 'apache_error' WHEN bool_or(hint) THEN 'apache_error' "
     "END AS verdict FROM s GROUP BY file_id"
 )
 

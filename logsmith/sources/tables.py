@@ -38,6 +38,7 @@ UPLOADS = "upload_files"
 # Small tables beside the event tables: how often they were cleared, and each file's table by stream batch.
 CLEARED = "_cleared"
 VERDICTS = "_verdicts"
+MANIFEST = "_loaded_files"
 
 # Stored columns of each record table, in table order.
 RECORD_COLUMNS = {
@@ -91,15 +92,24 @@ def current_folder(spark: SparkSession, warehouse: str) -> str:
     return os.path.join(warehouse, f"cleared-{times}") if times else warehouse
 
 
-def stored_events(spark: SparkSession, warehouse: str, table: str) -> DataFrame | None:
+def stored_events(spark: SparkSession, warehouse: str, table: str, run: str | None = None) -> DataFrame | None:
     """Rows of an event table, or None if it was never written since the last clearing.
 
-    A stream may find late lines that change a file's format.  It keeps a
-    verdict per file and batch; rows in a table that the last verdict doesn't
-    name are no longer part of it.
+    Of batch loads, only runs that the manifest names count (or the one that
+    ``run`` names); others failed on their way.  A stream may find late lines
+    that change a file's format.  It keeps a verdict per file and batch; rows
+    in a table that the last verdict doesn't name are no longer part of it.
     """
     folder = current_folder(spark, warehouse)
-    events, verdicts = (read_if_written(spark, os.path.join(folder, name)) for name in (table, VERDICTS))
+    events = read_if_written(spark, os.path.join(folder, table))
+    if events is not None and "load" in events.columns:
+        if run is not None:
+            return events.filter(F.col("load") == run).drop("load")
+        finished = read_if_written(spark, os.path.join(folder, MANIFEST))
+        if finished is None:
+            return None
+        return events.join(finished.select("load").distinct(), "load", "left_semi").drop("load")
+    verdicts = read_if_written(spark, os.path.join(folder, VERDICTS))
     if events is None or verdicts is None:
         return events
     last = verdicts.groupBy("file_id").agg(F.max("batch_id").alias("batch_id"))

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsmith.operators import detect as D
-from logsmith.plans.ingest import EVENT_TABLES, _event_columns, parse_by_type, summary, write_events
+from logsmith.plans.ingest import EVENT_TABLES, _event_columns, parse_by_type, summary
 from logsmith.session import checkpoint_dir
 from logsmith.sources.tables import LINE_TABLES, VERDICTS, current_folder, uploads
 
@@ -51,6 +51,15 @@ def line_stream(spark: SparkSession, folder: str, names: list[str], files_per_tr
             .parquet(f"{folder.rstrip('/')}/{tables}"))
 
 
+def replace_events(rows: DataFrame, path: str) -> None:
+    """Write event rows in place of those that their files have in the table.
+
+    A file grows over many batches, so each has partitions of its own to replace.
+    """
+    (rows.hint("rebalance", "event_date", "file_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("event_date", "file_id").parquet(path))
+
+
 def batch_writer(spark: SparkSession, root: str, warehouse: str):
     """The ``foreachBatch`` function that stages and loads one micro-batch."""
     staged_path = os.path.join(warehouse, STAGED)
@@ -73,7 +82,7 @@ def batch_writer(spark: SparkSession, root: str, warehouse: str):
         present = {r["log_type"] for r in types.select("log_type").distinct().collect()}
 
         def load(log_type: str) -> None:
-            write_events(_event_columns(parse_by_type(lines, types, log_type)),
+            replace_events(_event_columns(parse_by_type(lines, types, log_type)),
                          os.path.join(warehouse, EVENT_TABLES[log_type]))
 
         with ThreadPoolExecutor(max_workers=len(EVENT_TABLES)) as pool:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logsmith.plans import bundles, listing
 from logsmith.plans import ingest as I
-from logsmith.sources.tables import Warehouse
+from logsmith.sources.tables import Warehouse, stored_events
 from logsmith.streaming import ingest as S
 
 # Made-up log lines: invented addresses, users and paths.
@@ -50,10 +50,10 @@ def test_ingest_files_detects_parses_and_is_idempotent(spark):
     first = {r.file_id: r for r in I.ingest_files(spark, src, wh).collect()}
     by_type = sorted((r.log_type, r.n_lines, r.n_rows) for r in first.values())
     assert by_type == [("apache_access", 2, 2), ("apache_access", 3, 3), ("ftp_log", 4, 4), ("ftp_transfer", 2, 2)]
-    events = spark.read.parquet(os.path.join(wh, "ftp_event"))
+    events = stored_events(spark, wh, "ftp_event")
     users = [r.username for r in events.orderBy("line_offset").collect()]
     assert users == ["anonymous", 'bob"', "bob", "bob"]
-    acc = spark.read.parquet(os.path.join(wh, "access"))
+    acc = stored_events(spark, wh, "access")
     assert sorted(r.path for r in acc.collect()) == ["/login", "/login", "/p/1.html", "/p/1.html", "/p/2.html"]
     assert acc.filter(F.col("event_date").isNull()).count() == 0
 
@@ -65,7 +65,7 @@ def test_ingest_files_detects_parses_and_is_idempotent(spark):
 
     again = I.ingest_files(spark, src, wh).collect()
     assert sorted(r.n_rows for r in again) == [0, 0, 0, 0]
-    assert spark.read.parquet(os.path.join(wh, "access")).count() == 5
+    assert stored_events(spark, wh, "access").count() == 5
 
 
 def test_line_order_survives_many_splits(spark):
@@ -96,8 +96,8 @@ def test_stream_equals_batch_and_replays_cleanly(spark, sf0001):
     lines = I.raw_lines(spark, sf0001)
     S.batch_writer(spark, sf0001, wh_stream)(lines, 0)
     for table in ("access", "ftp_event", "ftp_transfer"):
-        a = spark.read.parquet(os.path.join(wh_batch, table)).drop("ingest_ts")
-        b = spark.read.parquet(os.path.join(wh_stream, table)).drop("ingest_ts")
+        a = stored_events(spark, wh_batch, table).drop("ingest_ts")
+        b = stored_events(spark, wh_stream, table).select(*a.columns)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
 
 
@@ -116,7 +116,7 @@ def test_report_on_loaded_logs(spark, sf0001):
     """The total equals the rows that the access parser gives for the same lines."""
     wh = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
     report = {r.panel: r.n for r in I.ingest_report(spark, sf0001, wh).collect() if r.label is None}
-    assert report["acc_total"] == spark.read.parquet(os.path.join(wh, "access")).count() > 0
+    assert report["acc_total"] == stored_events(spark, wh, "access").count() > 0
 
 
 def test_cleared_tables_load_afresh(spark, sf0001):
@@ -161,3 +161,21 @@ def test_late_lines_that_change_the_format(spark, tmp_path):
     both = early.unionByName(late)
     want = I.ingest_frames(spark, both, spark.read.parquet(f"{root}/upload_files.parquet"), str(tmp_path / "batch")).first()
     assert tuple(got) == tuple(want) and got.n_lines == 25
+
+
+def test_rows_of_a_failed_run_do_not_count(spark, sf0001):
+    wh = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
+    want = sorted(map(tuple, I.ingest_logs(spark, sf0001, wh).collect()))
+    rows = stored_events(spark, wh, "access")
+    n = rows.count()
+    assert n > 0 and {name.split("=")[0] for load in os.scandir(os.path.join(wh, "access")) if load.is_dir() for name in os.listdir(load) if "=" in name} == {"event_date"}
+    I.write_events(rows, os.path.join(wh, "access", "load=stopped"))
+    assert stored_events(spark, wh, "access").count() == n
+    again = I.ingest_logs(spark, sf0001, wh).collect()
+    assert [r.n_rows for r in again] == [0] * len(want) and stored_events(spark, wh, "access").count() == n
+
+    # A warehouse whose only run failed is as good as empty.
+    unfinished = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
+    I.write_events(rows, os.path.join(unfinished, "access", "load=stopped"))
+    assert listing.page_access(spark, Warehouse(unfinished)).count() == 0
+    assert sorted(map(tuple, I.ingest_logs(spark, sf0001, unfinished).collect())) == want

@@ -103,3 +103,8 @@ def test_numbers_in_digits_of_other_scripts(spark):
     assert (found.pid, found.source_line) == (42, 17)
     found = xferlog.parse_xfer_lines(lines(moved)).first()
     assert (found.duration_s, found.size_bytes) == (3, 90)
+
+
+def test_open_pid_tag_tells_an_error_log(spark):
+    head = spark.createDataFrame([(1, 0, "x [pid 5 started", 1), (2, 0, "x [pid five] started", 1)], "file_id long, line_offset long, line string, seq int")
+    assert sorted(map(tuple, detect.scores(head).collect())) == [(1, 0, 0, "apache_error"), (2, 0, 0, None)]
