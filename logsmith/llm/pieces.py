@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -32,6 +32,7 @@ PARTITIONS_PER_GROUP = 2
 # A word starts with the blanks before it.  Where no piece joins letters to other signs, these are words of their own.
 WORD = " +[^ ]*"
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"  # Latin ones
+LONG_WORD = 64  # longer ones are cut wherever no piece joins two neighbouring characters; shorter ones aren't worth the look
 FINE_WORD = f" *[{LETTERS}]+| *[^ {LETTERS}]+| +"
 
 
@@ -62,6 +63,24 @@ def word_pattern(pieces: list[tuple[str, int, float]]) -> re.Pattern:
     return re.compile(WORD if any(mixed.search(p.replace(SPACE, " ")) for p, _, _ in pieces) else FINE_WORD)
 
 
+def word_cutter(pieces: list[tuple[str, int, float]]) -> Callable[[str], list[str]]:
+    """A function that cuts a text into words that no piece reaches across."""
+    pattern = word_pattern(pieces)
+    joined = {a + b for p, _, _ in pieces for a, b in pairwise(p.replace(SPACE, " "))}
+
+    def parts(word: str) -> list[str]:
+        if len(word) <= LONG_WORD:
+            return [word]
+        borders = [0, *(i for i in range(1, len(word)) if word[i - 1:i + 1] not in joined), len(word)]
+        return [word[a:b] for a, b in pairwise(borders)]
+
+    def words(text: str) -> list[str]:
+        found = pattern.findall(text)
+        return found if max(map(len, found), default=0) <= LONG_WORD else [part for word in found for part in parts(word)]
+
+    return words
+
+
 @lru_cache(1)
 def coders() -> tuple[zstandard.ZstdCompressor, zstandard.ZstdDecompressor]:
     return zstandard.ZstdCompressor(level=3), zstandard.ZstdDecompressor()
@@ -107,7 +126,7 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
     """
     spark = docs.sparkSession
     pieces, byte = vocabulary(model)
-    longest, pattern, partitions = max(len(p) for p, _, _ in pieces), word_pattern(pieces), shuffle_partitions(spark)
+    longest, words_of, partitions = max(len(p) for p, _, _ in pieces), word_cutter(pieces), shuffle_partitions(spark)
     groups = -(-partitions // PARTITIONS_PER_GROUP)
     number = {p.replace(SPACE, " "): i for p, i, _ in pieces}
 
@@ -115,7 +134,7 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
         found: dict[int, set[str]] = {}
         for batch in batches:
             for group, text in zip(batch["group"].to_pylist(), batch["text"]):
-                found.setdefault(group, set()).update(pattern.findall(unsqueezed(text)))
+                found.setdefault(group, set()).update(words_of(unsqueezed(text)))
         for group, words in found.items():
             every = pa.array(sorted(words), pa.string())  # neighbours compress well
             for start in range(0, len(every), WORDS_AT_ONCE):
@@ -150,7 +169,7 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
             ids.update(zip(words["word"].to_pylist(), words["ids"].to_pylist()))
         joined, ends = [], [0]
         for text in texts["text"]:
-            joined.append(b"".join(map(ids.__getitem__, pattern.findall(unsqueezed(text)))))
+            joined.append(b"".join(map(ids.__getitem__, words_of(unsqueezed(text)))))
             ends.append(ends[-1] + len(joined[-1]) // 4)
         values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(b"".join(joined))])
         return pa.table({"doc_id": texts["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)})
