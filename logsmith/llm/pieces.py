@@ -10,6 +10,7 @@ than their parts.  The documents are then put together from their words.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from array import array
 from collections.abc import Callable, Iterator
@@ -115,20 +116,22 @@ def packed_table(table: pa.Table) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def encode(docs: DataFrame, model: str) -> DataFrame:
+def encode(docs: DataFrame, model: str, decode: bool = False) -> DataFrame:
     """Piece ids of every row of ``docs`` (``doc_id``, ``text``; others are ignored): ``doc_id`` and ``ids``.
 
     ``model`` is the path of a SentencePiece byte-pair model with single-byte
     pieces and no rewriting of text.  Null and empty texts have no ids;
     repeated rows each give a row.  Documents are dealt into groups, one per
     two shuffle partitions.  A word is encoded once, and its ids go to each group
-    that has it.
+    that has it.  With ``decode``, the ids are also turned back into text, whose
+    SHA-256 is ``decoded_sha256``.
     """
     spark = docs.sparkSession
     pieces, byte = vocabulary(model)
     longest, words_of, partitions = max(len(p) for p, _, _ in pieces), word_cutter(pieces), shuffle_partitions(spark)
     groups = -(-partitions // PARTITIONS_PER_GROUP)
     number = {p.replace(SPACE, " "): i for p, i, _ in pieces}
+    text_of = decoder(pieces, byte)
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, set[str]] = {}
@@ -167,12 +170,15 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
         for packed in answers["words"]:
             words = pa.ipc.open_stream(packed.as_buffer()).read_all()
             ids.update(zip(words["word"].to_pylist(), words["ids"].to_pylist()))
-        joined, ends = [], [0]
+        joined, ends, hashes = [], [0], []
         for text in texts["text"]:
             joined.append(b"".join(map(ids.__getitem__, words_of(unsqueezed(text)))))
             ends.append(ends[-1] + len(joined[-1]) // 4)
+            if decode:
+                hashes.append(hashlib.sha256(text_of(np.frombuffer(joined[-1], np.int32))).hexdigest())
         values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(b"".join(joined))])
-        return pa.table({"doc_id": texts["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)})
+        made = {"doc_id": texts["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)}
+        return pa.table(made | ({"decoded_sha256": pa.array(hashes, pa.string())} if decode else {}))
 
     group = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(groups)).alias("group")
     dealt = docs.select("doc_id", squeezed("text").alias("text"), group).repartition(partitions, "group")
@@ -192,16 +198,30 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
         F.collect_list("edge").alias("edges"), F.min("first_group").alias("first_group"))
     encoded = lattice.filter("first_group is not null").select("word", merged(F.col("word"), F.col("edges")).alias("borders"))
     answers = asked.join(encoded, "word").select("of_group", "word", "borders").mapInArrow(answered, "of_group long, words binary")
-    return dealt.groupBy("group").cogroup(answers.groupBy("of_group")).applyInArrow(assemble, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    columns = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>" + (", decoded_sha256 string" if decode else "")
+    return dealt.groupBy("group").cogroup(answers.groupBy("of_group")).applyInArrow(assemble, columns)
+
+
+def decoder(pieces: list[tuple[str, int, float]], byte: int) -> Callable[[np.ndarray], bytes]:
+    """A function that joins the bytes of an array of ids, without the blank that encoding puts first."""
+    parts = {i: p.replace(SPACE, " ").encode() for p, i, _ in pieces} | {byte + b: bytes([b]) for b in range(256)}
+    table = pa.array([parts.get(i) for i in range(max(parts) + 1)], pa.binary())
+
+    def text(ids: np.ndarray) -> bytes:
+        found = table.take(pa.array(ids))
+        if found.null_count:
+            raise ValueError("an id stands for no text")
+        return found.buffers()[2].to_pybytes().removeprefix(b" ") if len(found) else b""
+
+    return text
 
 
 def decoded(ids: Column, model: str) -> Column:
     """Text of a column of id arrays; bytes that are no UTF-8 become U+FFFD, null stays null."""
-    pieces, byte = vocabulary(model)
-    parts = {i: p.replace(SPACE, " ").encode() for p, i, _ in pieces} | {byte + b: bytes([b]) for b in range(256)}
+    text_of = decoder(*vocabulary(model))
 
     @F.arrow_udf("string")
     def text(rows: pa.Array) -> pa.Array:
-        return pa.array([None if row.as_py() is None else b"".join(map(parts.__getitem__, row.as_py())).decode(errors="replace").removeprefix(" ") for row in rows], pa.string())
+        return pa.array([text_of(row.values.to_numpy(zero_copy_only=False)).decode(errors="replace") if row.is_valid else None for row in rows], pa.string())
 
     return text(ids)

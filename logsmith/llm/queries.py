@@ -63,9 +63,7 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, root: str) -> DataFrame:
     """SentencePiece ids of every document, and the SHA-256 of the text that they decode to."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    encoded = pieces.encode(read_table(spark, root, "documents"), model)
-    return encoded.withColumn("decoded_sha256", F.sha2(F.encode(pieces.decoded(F.col("ids"), model), "UTF-8"), 256))
+    return pieces.encode(read_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"), decode=True)
 
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
