@@ -84,7 +84,8 @@ def links(points: DataFrame, max_bits: int = 2) -> DataFrame:
     at = apart.select("point", F.explode(anchors(F.col("point"))).alias("anchor"))
     left, right = at.withColumnRenamed("point", "a"), at.withColumnRenamed("point", "b")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return left.join(right, (left.anchor == right.anchor) & (F.col("a") < F.col("b")) & near).select("a", "b").distinct()
+    # Spark's size estimate leaves out that each row became up to 32, and would send one side whole through the driver.
+    return left.hint("merge").join(right, (left.anchor == right.anchor) & (F.col("a") < F.col("b")) & near).select("a", "b").distinct()
 
 
 def linked_points(prints: DataFrame, max_bits: int) -> tuple[DataFrame, DataFrame]:

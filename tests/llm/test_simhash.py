@@ -38,6 +38,14 @@ def test_links_match_all_pairs(spark):
         assert set(got) == want and len(got) == len(want)
 
 
+def test_anchors_stay_with_the_executors(spark):
+    points = spark.createDataFrame([(p,) for p in range(50)], "point long")
+    found = links(points)
+    assert found.count() > 0
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_match_search(spark):
     rng = random.Random(7)
     pairs = [(i, i + 1) for i in range(100, 140)] + [(rng.randrange(90), rng.randrange(90)) for _ in range(60)] + [(500, k) for k in range(501, 540)]
