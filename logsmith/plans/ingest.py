@@ -33,7 +33,7 @@ from logsmith.functions.text import WS, clean_line
 from logsmith.operators.lines import cleaned
 from logsmith.plans import bundles
 from logsmith.sources.tables import CLEARED, LINE_TABLES, MANIFEST, Warehouse, current_folder, distinct_lines, read_if_written, read_table, stored_events, uploads
-from logsmith.session import checkpoint_dir
+from logsmith.session import checkpoint_dir, plain_unions
 
 # Event table and parser of each log type.
 EVENT_TABLES = {D.ACCESS: "access", D.ERROR: "error", D.FTP_LOG: "ftp_event", D.FTP_TRANSFER: "ftp_transfer"}
@@ -115,6 +115,7 @@ def ingest_frames(spark: SparkSession, lines: DataFrame, files: DataFrame, wareh
     admitted file with lines: ``file_id, log_type, n_lines`` (non-empty
     lines) and ``n_rows`` (rows written by this run).
     """
+    plain_unions(spark)
     warehouse = current_folder(spark, warehouse)
     admitted = D.admission(files).filter("admitted").select("file_id")
     with_lines = lines.select("file_id").distinct().join(admitted, "file_id", "left_semi")

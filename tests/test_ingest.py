@@ -5,6 +5,7 @@ import gzip
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from logsmith.plans import bundles, listing
@@ -119,6 +120,18 @@ def test_report_on_loaded_logs(spark, sf0001):
     assert report["acc_total"] == stored_events(spark, wh, "access").count() > 0
 
 
+@pytest.mark.parametrize("load", [I.clear_tables])
+def test_load_with_tables_too_large_to_broadcast(spark, sf001, load):
+    """Spark then plans sort-merge joins, and takes some of them back once it knows the sizes."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "3k")
+    spark.conf.set("spark.sql.unionOutputPartitioning", "true")
+    try:
+        assert load(spark, sf001).count() > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
 def test_cleared_tables_load_afresh(spark, sf0001):
     wh = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
     rows = {r.table_name: r for r in I.clear_tables(spark, sf0001, wh).collect()}
