@@ -118,12 +118,12 @@ def ingest_frames(spark: SparkSession, lines: DataFrame, files: DataFrame, wareh
     plain_unions(spark)
     warehouse = current_folder(spark, warehouse)
     admitted = D.admission(files).filter("admitted").select("file_id")
-    with_lines = lines.select("file_id").distinct().join(admitted, "file_id", "left_semi")
-    detected = D.detect_formats(lines.join(with_lines, "file_id", "left_semi"), files)
+    # Files that aren't admitted leave after detection: their first lines cost less than a pass over all lines.
+    detected = D.detect_formats(lines, files)
     if "_source" not in detected.columns:
         detected = detected.withColumn("_source", F.lit(None).cast("string"))
     checkpoint_dir(spark)
-    types = detected.join(with_lines, "file_id", "right").checkpoint(eager=True)
+    types = detected.join(admitted, "file_id", "left_semi").checkpoint(eager=True)
     done = read_if_written(spark, os.path.join(warehouse, MANIFEST))
     todo = types if done is None else types.join(done.select("file_id"), "file_id", "left_anti")
 
