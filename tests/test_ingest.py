@@ -120,7 +120,7 @@ def test_report_on_loaded_logs(spark, sf0001):
     assert report["acc_total"] == stored_events(spark, wh, "access").count() > 0
 
 
-@pytest.mark.parametrize("load", [I.ingest_logs, I.clear_tables, I.ingest_report])
+@pytest.mark.parametrize("load", [I.ingest_logs, I.clear_tables, I.ingest_report, I.report_ingested])
 def test_load_with_tables_too_large_to_broadcast(spark, sf001, load):
     """Spark then plans sort-merge joins, and takes some of them back once it knows the sizes."""
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
