@@ -10,7 +10,6 @@ than their parts.  The documents are then put together from their words.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from array import array
 from collections.abc import Callable, Iterator
@@ -29,6 +28,7 @@ from logsmith.sources.tables import shuffle_partitions
 
 SPACE = "▁"
 WORDS_AT_ONCE = 1 << 16
+TEXTS_AT_ONCE = 500
 PARTITIONS_PER_GROUP = 2
 # A word starts with the blanks before it.  Where no piece joins letters to other signs, these are words of their own.
 WORD = " +[^ ]*"
@@ -123,8 +123,8 @@ def encode(docs: DataFrame, model: str, decode: bool = False) -> DataFrame:
     pieces and no rewriting of text.  Null and empty texts have no ids;
     repeated rows each give a row.  Documents are dealt into groups, one per
     two shuffle partitions.  A word is encoded once, and its ids go to each group
-    that has it.  With ``decode``, the ids are also turned back into text, whose
-    SHA-256 is ``decoded_sha256``.
+    that has it.  With ``decode``, the ids are also turned back into text:
+    ``decoded``.
     """
     spark = docs.sparkSession
     pieces, byte = vocabulary(model)
@@ -170,15 +170,17 @@ def encode(docs: DataFrame, model: str, decode: bool = False) -> DataFrame:
         for packed in answers["words"]:
             words = pa.ipc.open_stream(packed.as_buffer()).read_all()
             ids.update(zip(words["word"].to_pylist(), words["ids"].to_pylist()))
-        joined, ends, hashes = [], [0], []
-        for text in texts["text"]:
-            joined.append(b"".join(map(ids.__getitem__, words_of(unsqueezed(text)))))
-            ends.append(ends[-1] + len(joined[-1]) // 4)
+        names = {"doc_id": texts.schema.field("doc_id").type, "ids": pa.list_(pa.int32())} | ({"decoded": pa.string()} if decode else {})
+        made = []
+        for some in texts.to_batches(max_chunksize=TEXTS_AT_ONCE):
+            joined = [b"".join(map(ids.__getitem__, words_of(unsqueezed(text)))) for text in some["text"]]
+            ends = np.cumsum([0, *(len(j) // 4 for j in joined)])
+            values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(joined))])
+            columns = [some["doc_id"], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)]
             if decode:
-                hashes.append(hashlib.sha256(text_of(np.frombuffer(joined[-1], np.int32))).hexdigest())
-        values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(b"".join(joined))])
-        made = {"doc_id": texts["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)}
-        return pa.table(made | ({"decoded_sha256": pa.array(hashes, pa.string())} if decode else {}))
+                columns.append(pa.array([text_of(np.frombuffer(j, np.int32)).decode() for j in joined], pa.string()))
+            made.append(pa.record_batch(columns, list(names)))
+        return pa.Table.from_batches(made, pa.schema(names))
 
     group = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(groups)).alias("group")
     dealt = docs.select("doc_id", squeezed("text").alias("text"), group).repartition(partitions, "group")
@@ -198,7 +200,7 @@ def encode(docs: DataFrame, model: str, decode: bool = False) -> DataFrame:
         F.collect_list("edge").alias("edges"), F.min("first_group").alias("first_group"))
     encoded = lattice.filter("first_group is not null").select("word", merged(F.col("word"), F.col("edges")).alias("borders"))
     answers = asked.join(encoded, "word").select("of_group", "word", "borders").mapInArrow(answered, "of_group long, words binary")
-    columns = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>" + (", decoded_sha256 string" if decode else "")
+    columns = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>" + (", decoded string" if decode else "")
     return dealt.groupBy("group").cogroup(answers.groupBy("of_group")).applyInArrow(assemble, columns)
 
 

@@ -63,7 +63,8 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, root: str) -> DataFrame:
     """SentencePiece ids of every document, and the SHA-256 of the text that they decode to."""
-    return pieces.encode(read_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"), decode=True)
+    found = pieces.encode(read_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"), decode=True)
+    return found.select("doc_id", "ids", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:

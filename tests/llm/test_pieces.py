@@ -32,6 +32,12 @@ def test_empty_table(spark):
     assert encode(spark.createDataFrame([], "doc_id long, text string"), MODEL).count() == 0
 
 
+def test_decoded_texts(spark):
+    texts = [None, "", "  two  blanks ", "é漢🙂\n", "the▁end"]
+    got = encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), MODEL, decode=True).collect()
+    assert {r.doc_id: r.decoded for r in got} == {i: (t or "").replace("▁", " ") for i, t in enumerate(texts)}
+
+
 def test_query_decodes_every_document(spark):
     """The hash is that of the stored text, with the model's sign for a blank read as one."""
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
