@@ -166,11 +166,9 @@ def ingest_files(spark: SparkSession, paths: str | list[str], warehouse: str, fi
     from logsmith.sources.files import read_log_files
 
     def read(sources: str | list[str]) -> tuple[DataFrame, DataFrame]:
-        lines, found = read_log_files(spark, sources)
-        if files is None:
-            return lines, found
-        ids = files.select(F.col("source").alias("_source"), F.col("file_id"))
-        return lines.drop("file_id").join(ids, "_source").select("file_id", "line_offset", "line", "_source"), files
+        ids = None if files is None else files.select(F.col("source").alias("path"), "file_id")
+        lines, found = read_log_files(spark, sources, ids)
+        return lines, found if files is None else files
 
     lines, found = read(paths)
     # A format is parsed from its own files alone; their paths are metadata.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logsmith.plans import bundles, listing
 from logsmith.plans import ingest as I
+from logsmith.sources.files import read_log_files
 from logsmith.sources.tables import Warehouse, stored_events
 from logsmith.streaming import ingest as S
 
@@ -76,8 +77,6 @@ def test_line_order_survives_many_splits(spark):
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
     try:
-        from logsmith.sources.files import read_log_files
-
         got, _ = read_log_files(spark, src)
         ordered = [r.line for r in got.orderBy("line_offset").collect()]
     finally:
@@ -85,6 +84,21 @@ def test_line_order_survives_many_splits(spark):
     assert ordered == lines
 
 
+def test_numbering_lines_shuffles_no_text(spark):
+    src = tempfile.mkdtemp(prefix="logs-", dir="/tmp")
+    _write(src, "site_access.log", ACCESS)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines, found = read_log_files(spark, src)
+        lines, _ = read_log_files(spark, src, found.select("path", F.lit(7).cast("bigint").alias("file_id")))
+        assert [(r.file_id, r.line_offset, r.line) for r in lines.orderBy("line_offset").collect()] == [(7, i, line) for i, line in enumerate(ACCESS)]
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "BroadcastHashJoin [path" in plan and "SortMergeJoin [path#" not in plan.split("BroadcastHashJoin [path")[0], plan
+
+
 def test_stream_equals_batch_and_replays_cleanly(spark, sf0001):
     wh_batch = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
     wh_stream = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
