@@ -39,7 +39,7 @@ def test_links_match_all_pairs(spark):
 
 
 def test_anchors_stay_with_the_executors(spark):
-    points = spark.createDataFrame([(p,) for p in range(50)], "point long")
+    points = spark.range(50).toDF("point")  # its size is known, and small
     found = links(points)
     assert found.count() > 0
     plan = found._jdf.queryExecution().executedPlan().toString()
