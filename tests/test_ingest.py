@@ -206,3 +206,30 @@ def test_rows_of_a_failed_run_do_not_count(spark, sf0001):
     I.write_events(rows, os.path.join(unfinished, "access", "load=stopped"))
     assert listing.page_access(spark, Warehouse(unfinished)).count() == 0
     assert sorted(map(tuple, I.ingest_logs(spark, sf0001, unfinished).collect())) == want
+
+
+def test_stream_adds_new_lines_without_rewriting_files(spark, tmp_path):
+    """Made-up logs that grow over batches: stored rows stay where they are, in folders by date, and equal a batch load's."""
+    root, wh = str(tmp_path / "tables"), str(tmp_path / "stream")
+    when = "timestamp'2026-03-02 00:00:00'"
+    spark.sql(f"SELECT id AS file_id, concat(id, '.log') AS file_name, concat('/x/', id, '.log') AS path, 'h' AS host, {when} AS uploaded_at, 'u' AS uploader FROM range(1, 4)").write.parquet(f"{root}/upload_files.parquet")
+    logs = {1: [ACCESS[0], ACCESS[1], ACCESS[3]] * 4, 2: VSFTPD * 3, 3: XFER * 6}
+    rows = [(f, 10 * k, line) for f, lines in logs.items() for k, line in enumerate(lines)]
+    write = S.batch_writer(spark, root, wh)
+    lines = lambda keep: spark.createDataFrame([r for r in rows if keep(*r[:2])], S.LINE_SCHEMA)
+    loads = lambda table: {r["load"]: r["count"] for r in spark.read.parquet(f"{wh}/{table}").groupBy("load").count().collect()}
+    write(lines(lambda f, at: at < 60), 0)
+    first = loads("access")
+    write(lines(lambda f, at: 40 <= at < 90 and at != 70), 1)  # some lines come twice
+    write(lines(lambda f, at: 40 <= at < 90 and at != 70), 1)  # the batch is tried again
+    assert loads("access").items() >= first.items() and sorted(loads("access").values()) == [2, 2, 6]
+    assert sorted(loads("ftp_event").values()) == [2, 2, 6]
+    write(lines(lambda f, at: at >= 70), 2)  # one line comes late
+    assert {name for load in os.scandir(f"{wh}/access") if load.is_dir() for name in os.listdir(load) if "=" in name} <= {"event_date=2024-01-03", "event_date=2024-01-04"}
+
+    want = sorted(map(tuple, I.ingest_frames(spark, lines(lambda f, at: True), spark.read.parquet(f"{root}/upload_files.parquet"), str(tmp_path / "batch")).collect()))
+    assert sorted(map(tuple, S.stream_summary(spark, root, wh).collect())) == want and [r[3] for r in want] == [12, 12, 12]
+    for table in ("access", "ftp_event", "ftp_transfer"):
+        a = stored_events(spark, str(tmp_path / "batch"), table).drop("ingest_ts")
+        b = stored_events(spark, wh, table).select(*a.columns)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
