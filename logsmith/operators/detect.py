clear_tables: formats are found in one pass and lines meet them unshuffled

Symptom: Each load scanned all lines three times to find the formats of files, and shuffled the text of most lines once more only to meet those formats.
Evidence: The plan had one scan for the first lines, one for the sources and one for the vote; the checkpointed formats had no known size, so Spark planned sort-merge joins.
Fix: One aggregate over the first lines gives text, source and vote; the formats are stored as a Parquet table, whose size Spark knows.
Effect: at 1 GB of input CPU 3300 -> 2595 s, shuffle 8.21 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 4.12 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 16123 -> 12774 s, shuffle 49.10 -> 26.57 GB, spill 0.00 -> 0.00 GB, read 27.52 -> 24.79 GB, longest task 50 -> 26 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 3412 -> 3060 s, shuffle 8.21 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 4.12 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -79,20 +79,20 @@ def first_lines(lines: DataFrame, n: int) -> DataFrame:
     return head.select("file_id", "line_offset", text.alias("line"), F.col("_r").alias("seq"), *extra).distinct()
 
 
-def _joined(head: DataFrame, n: int, strip: bool = False, skip_empty: bool = False) -> DataFrame:
-    rows = head.filter(F.col("seq") <= n)
-    line = strip_ws(F.col("line")) if strip else F.col("line")
-    if skip_empty:
-        rows = rows.filter(line != "")
-    items = F.array_sort(F.collect_list(F.struct(F.col("seq"), line.alias("line"))))
-    return rows.groupBy("file_id").agg(F.transform(items, lambda x: x["line"]).alias("lines"))
+def _joined(n: int) -> Column:
+    """Text of a file's first ``n`` lines, each ended by a line feed: an aggregate over its rows of ``first_lines``."""
+    items = F.array_sort(F.collect_list(F.when(F.col("seq") <= n, F.struct("seq", "line"))))
+    return F.concat(F.array_join(F.transform(items, lambda x: x["line"]), "\n"), F.lit("\n"))
 
 
-def scores(head: DataFrame) -> DataFrame:
-    """Secondary vote over the first ten lines: error vs access weights."""
+def scores(head: DataFrame, *others: Column) -> DataFrame:
+    """Secondary vote over the first ten lines: error vs access weights.
+
+    ``others`` are further aggregates over all rows of a file in ``head``,
+    returned beside its vote, so that one pass over the lines gives them all.
+    """
     # Blank lines score nothing, but keep their file in the result.
-    kept = head.filter(F.col("seq") <= 10).withColumn("line", strip_ws(F.col("line")))
-    line = F.col("line")
+    line, voting = F.col("_stripped"), F.col("seq") <= 10
     bracketed = line.startswith("[") & line.contains("]")
     err = (F.when(~bracketed, 0)
            .when(line.rlike(r"\[[^\n]*?\] \[[^\n]*?:[^\n]*?\]"), 2)
@@ -103,14 +103,16 @@ def scores(head: DataFrame) -> DataFrame:
            .when(_any_contains(line, STATUS_MARKERS), 1)
            .when(line.rlike(_IPV4_LOOSE) & line.contains('"'), 1)
            .otherwise(0))
-    per_file = kept.groupBy("file_id").agg(
-        F.sum(err).cast("bigint").alias("error_score"), F.sum(acc).cast("bigint").alias("access_score"),
-        F.max((line.rlike(rf"\[pid {_D}") | line.rlike(r"\[[^\n]*?:[^\n]*?\]")).cast("int")).alias("_hint"))
+    hint = (line.rlike(rf"\[pid {_D}") | line.rlike(r"\[[^\n]*?:[^\n]*?\]")).cast("int")
+    per_file = head.withColumn("_stripped", strip_ws(F.col("line"))).groupBy("file_id").agg(
+        F.sum(F.when(voting, err)).cast("bigint").alias("error_score"),
+        F.sum(F.when(voting, acc)).cast("bigint").alias("access_score"),
+        F.max(F.when(voting, hint)).alias("_hint"), *others)
     e, a = F.col("error_score"), F.col("access_score")
     structural = F.col("_hint") == 1
     verdict = (F.when(e > a, F.lit(ERROR)).when(a > e, F.lit(ACCESS)).when(e > 0, F.lit(ERROR))
                .when(structural, F.lit(ERROR)))
-    return per_file.select("file_id", "error_score", "access_score", verdict.alias("verdict"))
+    return per_file.withColumn("verdict", verdict).drop("_hint")
 
 
 def cascade(sample: Column, path: Column) -> Column:
@@ -142,16 +144,12 @@ def detect_formats(lines: DataFrame, uploads: DataFrame) -> DataFrame:
     when it also has ``_source``, each file's source is returned too.
     """
     head = first_lines(lines, 20)
-    sample = _joined(head, 20).select(
-        "file_id", F.concat(F.array_join("lines", "\n"), F.lit("\n")).alias("sample"))
-    if "_source" in head.columns:
-        sources = head.groupBy("file_id").agg(F.min("_source").alias("_source"))
-        sample = sample.join(sources, "file_id")
-    votes = scores(head).select("file_id", "verdict")
-    files = uploads.select("file_id", "path")
-    extra = ["_source"] if "_source" in sample.columns else []
-    decided = (sample.join(files, "file_id", "left").join(votes, "file_id", "left")
-               .select("file_id", F.coalesce(cascade(F.col("sample"), F.coalesce(F.col("path"), F.lit(""))),
-                                             F.col("verdict"), guess_by_name(F.coalesce(F.col("path"), F.lit(""))))
-                       .alias("log_type"), *extra))
-    return decided
+    extra = ["_source"] if "_source" in head.columns else []
+    found = scores(head, _joined(20).alias("sample"), *[F.min(c).alias(c) for c in extra])
+    if extra:
+        found = found.filter(F.col("file_id").isNotNull())
+    path = F.coalesce(F.col("path"), F.lit(""))
+    # Lines without a file id have no vote.
+    vote = F.when(F.col("file_id").isNotNull(), F.col("verdict"))
+    return found.join(uploads.select("file_id", "path"), "file_id", "left").select(
+        "file_id", F.coalesce(cascade(F.col("sample"), path), vote, guess_by_name(path)).alias("log_type"), *extra)

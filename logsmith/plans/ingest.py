@@ -9,7 +9,7 @@ per table, ``load=<id>``, partitioned by ``event_date`` alone, so the number of
 folders follows the days and not the uploaded files.  A manifest names the
 files of each run once all their rows are written.  Readers take only runs
 that it names: what a failed run left behind never counts, and a rerun never
-adds a line twice, as it skips the files that the manifest has.  The detection result (one row per file) is checkpointed to
+adds a line twice, as it skips the files that the manifest has.  The detection result (one row per file) is stored in
 the session's shared checkpoint folder so that the four table writes reuse
 it instead of recomputing it.
 """
@@ -103,6 +103,16 @@ def _event_columns(df: DataFrame) -> DataFrame:
             .withColumn("event_date", F.to_date("ts")))
 
 
+def keep_formats(spark: SparkSession, types: DataFrame) -> DataFrame:
+    """Stores the format of each file in the shared checkpoint folder and reads it from there.
+
+    As a Parquet table it has a known size: if it is small, lines need no shuffle to meet it.
+    """
+    path = os.path.join(checkpoint_dir(spark), f"logsmith-formats-{uuid.uuid4().hex}")
+    types.write.parquet(path)
+    return spark.read.schema(types.schema).parquet(path)
+
+
 def ingest_frames(spark: SparkSession, lines: DataFrame, files: DataFrame, warehouse: str,
                   lines_of=None) -> DataFrame:
     """Load every admitted, not yet loaded file into ``warehouse``.
@@ -122,8 +132,7 @@ def ingest_frames(spark: SparkSession, lines: DataFrame, files: DataFrame, wareh
     detected = D.detect_formats(lines, files)
     if "_source" not in detected.columns:
         detected = detected.withColumn("_source", F.lit(None).cast("string"))
-    checkpoint_dir(spark)
-    types = detected.join(admitted, "file_id", "left_semi").checkpoint(eager=True)
+    types = keep_formats(spark, detected.join(admitted, "file_id", "left_semi"))
     done = read_if_written(spark, os.path.join(warehouse, MANIFEST))
     todo = types if done is None else types.join(done.select("file_id"), "file_id", "left_anti")
 

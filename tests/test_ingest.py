@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from logsmith.operators import detect as D
 from logsmith.plans import bundles, listing
 from logsmith.plans import ingest as I
 from logsmith.sources.files import read_log_files
@@ -233,3 +234,23 @@ def test_stream_adds_new_lines_without_rewriting_files(spark, tmp_path):
         a = stored_events(spark, str(tmp_path / "batch"), table).drop("ingest_ts")
         b = stored_events(spark, wh, table).select(*a.columns)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
+
+
+def test_formats_are_found_in_one_pass(spark):
+    """Made-up files: lines that come twice, a missing text, a file that no upload names, lines of no file."""
+    rows = [(1, 10 * k, line) for k, line in enumerate(ACCESS)] * 2 + [(2, k, line) for k, line in enumerate([None, *XFER])]
+    rows += [(3, k, "[x] a: b") for k in range(12)] + [(4, k, " " if k < 10 else XFER[0]) for k in range(11)] + [(None, 0, ACCESS[0])]
+    lines = spark.createDataFrame(rows, S.LINE_SCHEMA).withColumn("_source", F.lit("made up"))
+    files = spark.createDataFrame([(f, f"/x/{f}.log") for f in (1, 2, 4, 5)], "file_id bigint, path string")
+    found = D.detect_formats(lines, files)
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Scan ExistingRDD[file_id") == 2, plan  # lines and uploads
+    assert sorted(map(tuple, found.collect())) == [(1, D.ACCESS, "made up"), (2, D.FTP_TRANSFER, "made up"), (3, D.ERROR, "made up"), (4, D.FTP_TRANSFER, "made up")]
+    assert {r.file_id for r in D.detect_formats(lines.drop("_source"), files).collect()} == {None, 1, 2, 3, 4}
+
+
+def test_lines_meet_their_formats_without_a_shuffle(spark, sf0001):
+    types = I.keep_formats(spark, I.detect_format(spark, sf0001))
+    mine = I.raw_lines(spark, sf0001).join(types.filter(F.col("log_type") == D.ACCESS).select("file_id"), "file_id", "left_semi")
+    plan = mine._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan, plan
