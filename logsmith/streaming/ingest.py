ingest_stream: each format is parsed from the buckets that hold its files

Symptom: Every micro-batch read all its staged lines again for each of the four formats.
Evidence: The parsers' scans were pruned to the buckets of the batch, not to those with files of the format.
Fix: The buckets of each format are taken with its files, and its scan is pruned to them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2433 -> 2100 s, shuffle 3.55 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 8.59 -> 4.83 GB, longest task 45 -> 34 s, peak JVM execution memory of a task 908 -> 908 MB; at 6 GB of input CPU 9996 -> 10373 s, shuffle 24.66 -> 24.63 GB, spill 0.01 -> 0.01 GB, read 73.39 -> 48.70 GB, longest task 37 -> 41 s, peak JVM execution memory of a task 1612 -> 941 MB; with hot keys, at 1 GB of input CPU 2198 -> 1893 s, shuffle 3.55 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 8.59 -> 4.83 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 908 -> 908 MB.

@@ -70,8 +70,12 @@ def batch_writer(spark: SparkSession, root: str, warehouse: str):
         buckets = [r[0] for r in arrived.select("_bucket").distinct().collect()]
         if not buckets:
             return
-        lines = (staged.filter(F.col("_bucket").isin(buckets) & (F.col("batch_id") <= batch_id))
-                 .select("file_id", "line_offset", "line", "batch_id"))
+
+        def lines_in(some: list[int]) -> DataFrame:
+            return (staged.filter(F.col("_bucket").isin(some) & (F.col("batch_id") <= batch_id))
+                    .select("file_id", "line_offset", "line", "batch_id"))
+
+        lines = lines_in(buckets)
         touched = arrived.select("file_id").distinct().join(admitted, "file_id", "left_semi")
         # Other files leave after detection: their first lines cost less than a pass over all lines.
         types = (D.detect_formats(lines.drop("batch_id"), uploads(spark, root)).join(touched, "file_id", "left_semi")
@@ -90,14 +94,19 @@ def batch_writer(spark: SparkSession, root: str, warehouse: str):
                      .select("file_id", "log_type", "event_table", (~F.coalesce(grown, F.lit(False))).alias("whole")))
         run = uuid.uuid4().hex
         types = keep_formats(spark, types)
-        present = {(r["log_type"], r["whole"]) for r in types.select("log_type", "whole").distinct().collect()}
+        # At most BUCKETS rows per format and value of whole.
+        found = types.select("log_type", "whole", bucket_of(F.col("file_id")).alias("_bucket")).distinct().collect()
+        present = {(r["log_type"], r["whole"]) for r in found}
 
         def load(log_type: str) -> None:
-            source, mine = lines, types.filter(F.col("log_type") == log_type)
+            # A format is parsed from the buckets that hold its files.
+            source = lines_in(sorted({r["_bucket"] for r in found if r["log_type"] == log_type}))
+            mine = types.filter(F.col("log_type") == log_type)
             if (log_type, False) not in present:
                 rows = parse_by_type(source.drop("batch_id"), mine, log_type)
             else:
-                stored = earlier.join(mine.filter(~F.col("whole")), "file_id", "left_semi")
+                stored = (source.filter(F.col("batch_id") < batch_id).select("file_id", "line_offset")
+                          .join(mine.filter(~F.col("whole")), "file_id", "left_semi"))
                 if log_type != D.FTP_LOG:
                     # Only vsftpd lines need the lines before them.
                     source = source.join(mine.select("file_id", "whole"), "file_id").filter(F.col("whole") | (F.col("batch_id") == batch_id))

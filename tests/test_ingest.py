@@ -254,3 +254,22 @@ def test_lines_meet_their_formats_without_a_shuffle(spark, sf0001):
     mine = I.raw_lines(spark, sf0001).join(types.filter(F.col("log_type") == D.ACCESS).select("file_id"), "file_id", "left_semi")
     plan = mine._jdf.queryExecution().sparkPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan, plan
+
+
+def test_stream_parses_each_format_from_its_own_buckets(spark, tmp_path, monkeypatch):
+    """Made-up logs of three formats, in two batches: no parser is given the lines of the other files."""
+    root, wh, given = str(tmp_path / "tables"), str(tmp_path / "stream"), []
+    when = "timestamp'2026-03-02 00:00:00'"
+    spark.sql(f"SELECT id AS file_id, concat(id, '.log') AS file_name, concat('/x/', id, '.log') AS path, 'h' AS host, {when} AS uploaded_at, 'u' AS uploader FROM range(1, 4)").write.parquet(f"{root}/upload_files.parquet")
+
+    def parse(lines, types, log_type):
+        given.append((log_type, {r.file_id for r in lines.select("file_id").distinct().collect()}))
+        return I.parse_by_type(lines, types, log_type)
+
+    monkeypatch.setattr(S, "parse_by_type", parse)
+    logs = {1: [ACCESS[0]] * 4, 2: VSFTPD, 3: XFER * 2}
+    write = S.batch_writer(spark, root, wh)
+    for batch in range(2):
+        write(spark.createDataFrame([(f, k, line) for f, lines in logs.items() for k, line in enumerate(lines) if k // 2 == batch], S.LINE_SCHEMA), batch)
+    assert sorted(given, key=str) == sorted([(D.ACCESS, {1}), (D.FTP_LOG, {2}), (D.FTP_TRANSFER, {3})] * 2, key=str)
+    assert {r.table_name: r.n for r in listing.table_counts(spark, Warehouse(wh)).collect()} == {"access": 4, "error": 0, "ftp": 4, "transfer": 4}
